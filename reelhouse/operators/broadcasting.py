@@ -1,0 +1,23 @@
+"""Broadcast hints behind a size check.
+
+A side is hinted for broadcast only after counting at most ``max_rows + 1`` of its rows; beyond that
+the join is left to Catalyst and AQE, which pick a sort-merge or shuffled hash join and still
+switch to broadcast at run time when the shuffled side turns out small.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 2_000_000
+
+
+def fits(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads no more than ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when its row count is within ``max_rows``, else ``df`` unchanged."""
+    return F.broadcast(df) if fits(df, max_rows) else df
