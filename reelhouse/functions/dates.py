@@ -54,3 +54,9 @@ def wall_clock_micros_utc(col: Column | str) -> Column:
     """
     return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
                             _c(col))
+
+
+def wall_clock_literal(value) -> Column:
+    """A zone-less timestamp literal for a ``datetime`` or ``date``, independent of time zones."""
+    text = value.isoformat(sep=" ") if hasattr(value, "hour") else f"{value.isoformat()} 00:00:00"
+    return F.lit(text).cast("timestamp_ntz")

@@ -10,10 +10,19 @@ can run unattended; the underlying operators take them explicitly.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import changes as Ch
+from ..operators import graph as G
+from ..operators import integrity as I
+from ..operators import quality as Q
 from ..operators import reports as Rp
+from ..operators import routines as Rt
+from ..operators import sales as Sa
+from ..operators import source_views as SV
+from ..sources.landing import read_source
 from .star import source_for, star_for
 
 
@@ -111,3 +120,215 @@ def top_films(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return Rp.table_row_counts(star_for(spark, root).tables())
+
+
+# ---- listings over the source model --------------------------------------------------------
+
+def customer_list(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return SV.customer_list(s.patron, s.address)
+
+
+def staff_list(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return SV.staff_list(s.staff, s.address)
+
+
+def film_list(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return SV.film_list(s.film, s.film_category, s.film_actor, s.actor)
+
+
+def film_list_proper_case(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return SV.film_list(s.film, s.film_category, s.film_actor, s.actor, proper_case=True)
+
+
+def sales_by_store(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return SV.sales_by_store(s.payment, s.rental, s.inventory, s.store, s.address, s.staff)
+
+
+def sales_by_film_category(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return SV.sales_by_film_category(s.payment, s.rental, s.inventory, s.film, s.film_category)
+
+
+def actor_info(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return SV.actor_info(s.actor, s.film_actor, s.film_category, s.film)
+
+
+# ---- routines ------------------------------------------------------------------------------
+
+# Default parameters for unattended runs of the parameterised routines.
+REWARDS_MIN_PURCHASES = 2
+REWARDS_MIN_AMOUNT = Decimal("10.00")
+REWARDS_TODAY = dt.date(2024, 12, 15)
+BALANCE_AS_OF = dt.datetime(2024, 6, 30)
+OVERDUE_AS_OF = dt.datetime(2024, 12, 31)
+SEARCH_TERMS = ("ka", "lomi", "dar")
+
+
+def rewards_report(spark: SparkSession, root: str, min_purchases: int = REWARDS_MIN_PURCHASES,
+                   min_amount: Decimal = REWARDS_MIN_AMOUNT,
+                   today: dt.date = REWARDS_TODAY) -> DataFrame:
+    s = source_for(spark, root)
+    return Rt.rewards_report(s.payment, s.patron, min_purchases, min_amount, today)
+
+
+def rewards_every_month(spark: SparkSession, root: str,
+                        min_purchases: int = REWARDS_MIN_PURCHASES,
+                        min_amount: Decimal = REWARDS_MIN_AMOUNT) -> DataFrame:
+    return Rt.rewards_every_month(source_for(spark, root).payment, min_purchases, min_amount)
+
+
+def customer_balance(spark: SparkSession, root: str,
+                     as_of: dt.datetime = BALANCE_AS_OF) -> DataFrame:
+    s = source_for(spark, root)
+    return Rt.customer_balance(s.patron, s.rental, s.inventory, s.film, s.payment, as_of)
+
+
+def inventory_in_stock(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return Rt.inventory_in_stock(s.inventory, s.rental)
+
+
+def inventory_held_by_customer(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return Rt.inventory_held_by_customer(s.inventory, s.rental)
+
+
+def film_in_stock(spark: SparkSession, root: str, film_id: int | None = None,
+                  store_id: int | None = None) -> DataFrame:
+    s = source_for(spark, root)
+    return Rt.film_in_stock(s.inventory, s.rental, film_id, store_id)
+
+
+def film_not_in_stock(spark: SparkSession, root: str, film_id: int | None = None,
+                      store_id: int | None = None) -> DataFrame:
+    s = source_for(spark, root)
+    return Rt.film_not_in_stock(s.inventory, s.rental, film_id, store_id)
+
+
+def stock_by_film_store(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return Rt.stock_by_film_store(s.inventory, s.rental)
+
+
+def overdue_open_rentals(spark: SparkSession, root: str,
+                         as_of: dt.datetime = OVERDUE_AS_OF) -> DataFrame:
+    s = source_for(spark, root)
+    return Rt.overdue_open_rentals(s.rental, s.inventory, s.film, as_of)
+
+
+# ---- revenue -------------------------------------------------------------------------------
+
+def monthly_store_revenue(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return Sa.monthly_store_revenue(s.payment, s.rental, s.inventory)
+
+
+def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return Sa.monthly_category_revenue(s.payment, s.rental, s.inventory, s.film, s.film_category)
+
+
+def actor_revenue(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return Sa.actor_revenue(s.actor, s.film_actor, s.film, s.inventory, s.rental, s.payment)
+
+
+# ---- data quality and reconciliation -------------------------------------------------------
+
+def films_never_rented(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return Q.films_never_rented(s.film, s.inventory, s.rental)
+
+
+def copies_never_rented(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return Q.copies_never_rented(s.inventory, s.rental)
+
+
+def customers_without_rentals(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return Q.customers_without_rentals(s.patron, s.rental, s.payment)
+
+
+def copies_with_several_open_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return Q.copies_with_several_open_rentals(source_for(spark, root).rental)
+
+
+def late_arriving_rentals(spark: SparkSession, root: str) -> DataFrame:
+    return Q.late_arriving_rentals(source_for(spark, root).rental)
+
+
+def off_calendar_facts(spark: SparkSession, root: str) -> DataFrame:
+    s = star_for(spark, root)
+    return Q.off_calendar_facts(s.fact_rental, s.fact_payment, s.dim_date)
+
+
+def reconcile_store_revenue(spark: SparkSession, root: str) -> DataFrame:
+    s = star_for(spark, root)
+    perf = Rp.store_performance(s.dim_store, s.fact_rental, s.fact_payment)
+    src = source_for(spark, root)
+    sales = SV.sales_by_store_id(src.payment, src.rental, src.inventory, src.store, src.address,
+                                 src.staff)
+    return Q.reconcile_store_revenue(perf, sales)
+
+
+def reconcile_payment_rollup(spark: SparkSession, root: str) -> DataFrame:
+    s = star_for(spark, root)
+    return Q.reconcile_payment_rollup(source_for(spark, root).payment, s.fact_payment,
+                                      s.agg_payment_by_customer_month, s.dim_date)
+
+
+# ---- audits --------------------------------------------------------------------------------
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    raw = read_source(spark, root, dedupe=False)
+    return I.check_unique(raw.tables)
+
+
+def check_references(spark: SparkSession, root: str) -> DataFrame:
+    return I.check_references(source_for(spark, root).tables)
+
+
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    return I.check_domains(source_for(spark, root).tables)
+
+
+# ---- film search copy ----------------------------------------------------------------------
+
+def film_text_insert(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return Ch.film_text_insert(Ch.film_text_from_film(s.film), s.film_change)
+
+
+def film_text_update(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return Ch.film_text_update(Ch.film_text_from_film(s.film), s.film_change)
+
+
+def film_text_delete(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return Ch.film_text_delete(Ch.film_text_from_film(s.film), s.film_change)
+
+
+def film_text_search(spark: SparkSession, root: str,
+                     terms: tuple[str, ...] = SEARCH_TERMS) -> DataFrame:
+    s = source_for(spark, root)
+    return Ch.film_text_search(Ch.film_text_from_film(s.film), list(terms))
+
+
+# ---- co-star graph -------------------------------------------------------------------------
+
+def actor_costar_components(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return G.costar_components(s.actor, s.film_actor)
+
+
+def actor_costar_distance(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return G.costar_distance(s.actor, s.film_actor)

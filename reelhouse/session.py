@@ -7,6 +7,7 @@ exist for the command-line entry points and for tests.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,8 +46,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     The setting is read from the session (``spark.checkpoint.dir``) or from the context where a
-    checkpoint folder was set programmatically. There is deliberately no machine-local fallback:
-    on a cluster every executor must see the folder.
+    checkpoint folder was set programmatically. Only a single-machine session (``local`` master),
+    whose executors share one file system, falls back to a fresh folder of its own; on a cluster a
+    missing setting is an error, because a machine-local folder would not be shared.
     """
     found = spark.conf.get("spark.checkpoint.dir", None)
     if not found:
@@ -56,8 +58,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if jdir.isDefined():
             found = jdir.get()
     if not found:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder that every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a folder that every executor can reach")
+        found = tempfile.mkdtemp(prefix="reelhouse-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", found)
     spark.sparkContext.setCheckpointDir(found)
     return found.rstrip("/")
 
