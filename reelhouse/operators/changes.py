@@ -99,11 +99,14 @@ def apply_film_changes(film_text: DataFrame, film_change: DataFrame,
                .filter(F.col("node").isNotNull()).distinct())
     lineage = min_label_components(touched, moves)
     keyed_events = (events.withColumn("node", F.coalesce("old_film_id", "new_film_id"))
-                    .join(lineage, "node").drop("node"))
+                    .join(lineage.select(F.col("node").alias("node"),
+                                         F.col("component").alias("grp")), "node")
+                    .drop("node"))
     rows = film_text.select("film_id", "title", "description")
-    touched_rows = rows.join(lineage.withColumnRenamed("node", "film_id"), "film_id")
-    untouched = rows.join(lineage.withColumnRenamed("node", "film_id"), "film_id", "left_anti")
-    replayed = (touched_rows.groupBy("component").cogroup(keyed_events.groupBy("component"))
+    row_lineage = lineage.select(F.col("node").alias("film_id"), F.col("component").alias("grp"))
+    touched_rows = rows.join(row_lineage, "film_id")
+    untouched = rows.join(lineage.select(F.col("node").alias("film_id")), "film_id", "left_anti")
+    replayed = (touched_rows.groupBy("grp").cogroup(keyed_events.groupBy("grp"))
                 .applyInPandas(_replay_group, FILM_TEXT_SCHEMA))
     return untouched.unionByName(replayed)
 

@@ -14,14 +14,17 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import analytics as An
 from ..operators import changes as Ch
 from ..operators import graph as G
 from ..operators import integrity as I
+from ..operators import models as M
 from ..operators import quality as Q
 from ..operators import reports as Rp
 from ..operators import routines as Rt
 from ..operators import sales as Sa
 from ..operators import source_views as SV
+from ..session import scratch_path
 from ..sources.landing import read_source
 from .star import source_for, star_for
 
@@ -332,3 +335,61 @@ def actor_costar_components(spark: SparkSession, root: str) -> DataFrame:
 def actor_costar_distance(spark: SparkSession, root: str) -> DataFrame:
     s = source_for(spark, root)
     return G.costar_distance(s.actor, s.film_actor)
+
+
+# ---- approximate dashboards, sampling, behaviour ------------------------------------------
+
+def approx_distinct_customers_by_store_month(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return An.approx_distinct_customers_by_store_month(s.rental, s.inventory)
+
+
+def approx_rental_hours_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return An.approx_rental_hours_quantiles(s.rental, s.inventory)
+
+
+def approx_frequent_films(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return An.frequent_films(s.rental, s.inventory)
+
+
+def sample_rentals_by_store(spark: SparkSession, root: str, fraction: float = 0.01,
+                            seed: int = 42) -> DataFrame:
+    s = source_for(spark, root)
+    return An.sample_rentals_by_store(s.rental, s.inventory, fraction, seed)
+
+
+def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return An.customer_rfm(s.patron, s.rental, s.payment)
+
+
+# ---- models ------------------------------------------------------------------------------
+
+def patron_churn_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Fit the churn model on patrons outside the held-out fifth, save it and the scores of every
+    patron under ``out`` (a fresh folder under the checkpoint folder by default)."""
+    from pyspark.sql import functions as F
+    s = source_for(spark, root)
+    features = M.patron_features(s.patron, s.rental, s.payment)
+    model = M.fit_churn_model(features, F.col("customer_id") % 5 != 0)
+    target = out or scratch_path(spark, "patron-churn")
+    model.write().save(f"{target}/model")
+    M.score_churn(model, features).write.parquet(f"{target}/scores")
+    return spark.read.parquet(f"{target}/scores")
+
+
+def patron_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    s = source_for(spark, root)
+    return M.patron_segments(M.patron_features(s.patron, s.rental, s.payment), k)
+
+
+def film_recommendations(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    s = source_for(spark, root)
+    return M.film_recommendations(s.rental, s.inventory, n)
+
+
+def monthly_rental_forecast(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
+    s = source_for(spark, root)
+    return M.monthly_rental_forecast(s.rental, s.inventory, horizon)
