@@ -38,13 +38,12 @@ def costar_components(actor: DataFrame, film_actor: DataFrame,
                       .groupBy("film_id").agg(F.min("label").alias("film_label")))
         offered = (links.join(film_label, "film_id")
                    .groupBy("actor_id").agg(F.min("film_label").alias("offered")))
-        updated = (labels.join(offered, "actor_id", "left")
-                   .select("actor_id", F.least("label", "offered").alias("label")))
-        updated = _cut(updated, round_no)
-        changed = (updated.join(labels.withColumnRenamed("label", "_old"), "actor_id")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
+        updated = _cut(labels.join(offered, "actor_id", "left")
+                       .select("actor_id", F.least("label", "offered").alias("label"),
+                               F.coalesce(F.col("offered") < F.col("label"), F.lit(False))
+                               .alias("_moved")), round_no)
+        labels = updated.select("actor_id", "label")
+        if updated.filter("_moved").limit(1).count() == 0:
             break
     return (actor.select("actor_id").join(labels, "actor_id", "left")
             .select("actor_id", F.coalesce("label", "actor_id").alias("component_id")))
@@ -102,12 +101,11 @@ def min_label_components(nodes: DataFrame, edges: DataFrame,
         offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
                    .groupBy(F.col("dst").alias("node"))
                    .agg(F.min("component").alias("offered")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("component", "offered").alias("component")))
-        updated = _cut(updated, round_no)
-        changed = (updated.join(labels.withColumnRenamed("component", "_old"), "node")
-                   .filter(F.col("component") != F.col("_old")).limit(1).count())
-        labels = updated
-        if changed == 0:
+        updated = _cut(labels.join(offered, "node", "left")
+                       .select("node", F.least("component", "offered").alias("component"),
+                               F.coalesce(F.col("offered") < F.col("component"), F.lit(False))
+                               .alias("_moved")), round_no)
+        labels = updated.select("node", "component")
+        if updated.filter("_moved").limit(1).count() == 0:
             break
     return labels

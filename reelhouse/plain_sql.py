@@ -32,3 +32,8 @@ def statement(name: str) -> str:
     if first.strip() == "-- star":
         return files[_STAR].read_text().rstrip() + "\n" + rest
     return text
+
+
+def star_prelude() -> str:
+    """The star tables as common table expressions, for statements that continue them."""
+    return _files()[_STAR].read_text().rstrip()

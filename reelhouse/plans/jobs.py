@@ -18,6 +18,7 @@ from ..operators import analytics as An
 from ..operators import changes as Ch
 from ..operators import graph as G
 from ..operators import integrity as I
+from ..operators import keys as K
 from ..operators import models as M
 from ..operators import quality as Q
 from ..operators import reports as Rp
@@ -25,7 +26,11 @@ from ..operators import routines as Rt
 from ..operators import sales as Sa
 from ..operators import source_views as SV
 from ..session import scratch_path
+from ..sources import ingest as Ing
+from ..streaming import feeds as St
 from ..sources.landing import read_source
+from . import audit as Au
+from . import warehouse as W
 from .star import source_for, star_for
 
 
@@ -393,3 +398,68 @@ def film_recommendations(spark: SparkSession, root: str, n: int = 10) -> DataFra
 def monthly_rental_forecast(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
     s = source_for(spark, root)
     return M.monthly_rental_forecast(s.rental, s.inventory, horizon)
+
+
+# ---- storage-facing jobs -------------------------------------------------------------------
+# Each writes under ``out`` (a fresh folder under the checkpoint folder by default) and returns
+# its report read back from what was written.
+
+def build_warehouse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return W.build_warehouse(spark, root, out or scratch_path(spark, "warehouse"))
+
+
+def export_facts_by_month(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    s = star_for(spark, root)
+    return W.export_facts_by_month(spark, s.fact_rental, s.fact_payment,
+                                   out or scratch_path(spark, "facts-by-month"))
+
+
+def ingest_source_tables(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return Ing.ingest_source_tables(spark, root, out or scratch_path(spark, "landed"))
+
+
+def deduplicate_landed_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return Ing.deduplicate_landed_rows(spark, root, out or scratch_path(spark, "deduplicated"))
+
+
+def audit_source_integrity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    return Au.audit_source_integrity(spark, root, out or scratch_path(spark, "audit"))
+
+
+def register_report_views(spark: SparkSession, root: str) -> DataFrame:
+    return W.register_views(spark, source_for(spark, root), star_for(spark, root))
+
+
+def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
+    patron = source_for(spark, root).patron.select("customer_id")
+    return K.assign_surrogate_keys(patron, "customer_id", "customer_key")
+
+
+# ---- streaming ---------------------------------------------------------------------------
+# Each reads the landed table as a file stream to the end of what is available, then returns
+# the table the stream maintains.
+
+def stream_store_daily_revenue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    run = St.StreamRun(out or scratch_path(spark, "stream-store-daily-revenue"))
+    return St.store_daily_revenue(spark, root, root, run)
+
+
+def stream_open_rentals_by_store(spark: SparkSession, root: str,
+                                 out: str | None = None) -> DataFrame:
+    run = St.StreamRun(out or scratch_path(spark, "stream-open-rentals"))
+    return St.open_rentals_by_store(spark, root, root, run)
+
+
+def stream_rental_dedup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    run = St.StreamRun(out or scratch_path(spark, "stream-rental-dedup"))
+    return St.rental_dedup(spark, root, run)
+
+
+def stream_payment_rollup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    run = St.StreamRun(out or scratch_path(spark, "stream-payment-rollup"))
+    return St.payment_rollup(spark, root, run)
+
+
+def sync_film_text_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    run = St.StreamRun(out or scratch_path(spark, "stream-film-text"))
+    return St.sync_film_text(spark, root, root, run)
