@@ -2,8 +2,8 @@
 
 Every dimension is keyed 1..n in natural-key order by :func:`assign_surrogate_keys`. Geography is
 flattened with left joins so members without an address are kept. The calendar is generated from
-three scalars (first rental day, last return day, last payment day), so its size is known on the
-driver before it is used, which is what lets later joins broadcast it safely.
+three scalars (first rental day, last return day, last payment day) and has at most one row per
+day, which is what lets later joins broadcast it safely.
 """
 
 from __future__ import annotations
@@ -21,31 +21,40 @@ DIM_DATE_COLUMNS = ["date_id", "full_date", "date_day", "date_month", "date_quar
                     "date_year", "day_name", "month_name", "is_weekend"]
 
 
+# A calendar holds at most one row per day of the date type's range (years 1 to 9999), so its size
+# is bounded whatever the data volume, and joins may broadcast it without counting it first.
+MAX_CALENDAR_DAYS = 3_652_059
+
+
+def calendar_side(calendar: DataFrame) -> DataFrame:
+    """A calendar (or a projection of one) marked for broadcast; see ``MAX_CALENDAR_DAYS``."""
+    return F.broadcast(calendar)
+
+
 def calendar_bounds(rental: DataFrame, payment: DataFrame) -> tuple[dt.date | None, dt.date | None]:
     """First rental day and last return day, or last payment day when nothing was returned.
 
-    One aggregation over both tables; only three values reach the driver.
+    One aggregation over both tables; only two values reach the driver. Repeated rows cannot
+    move a minimum or maximum, so the tables need not be deduplicated first.
     """
+    row = _bounds(rental, payment).first()
+    return row["start"], row["end"]
+
+
+def _bounds(rental: DataFrame, payment: DataFrame) -> DataFrame:
+    """One row: ``start`` and ``end`` of the calendar, as a lazy aggregate."""
     dates = (rental.select(F.to_date("rental_date").alias("start"),
                            F.to_date("return_date").alias("ret"),
                            F.lit(None).cast("date").alias("paid"))
              .unionByName(payment.select(F.lit(None).cast("date").alias("start"),
                                          F.lit(None).cast("date").alias("ret"),
                                          F.to_date("payment_date").alias("paid"))))
-    row = dates.agg(F.min("start"), F.max("ret"), F.max("paid")).first()
-    start, last_return, last_paid = row[0], row[1], row[2]
-    end = last_return if last_return is not None else last_paid
-    return start, end
+    return dates.agg(F.min("start").alias("start"),
+                     F.coalesce(F.max("ret"), F.max("paid")).alias("end"))
 
 
-def calendar_between(spark: SparkSession, start: dt.date | None,
-                     end: dt.date | None) -> DataFrame:
-    """One row per day from ``start`` to ``end`` inclusive; empty when either is missing or
-    ``end`` precedes ``start`` (a reversed range would otherwise count backwards)."""
-    days = 0 if start is None or end is None or end < start else (end - start).days + 1
-    base = spark.range(0, days, numPartitions=max(1, min(days // 4096 + 1, 64)))
-    d = F.date_add(F.lit(start or dt.date(1970, 1, 1)), F.col("id").cast("int"))
-    return base.select(
+def _calendar_columns(d: F.Column) -> list[F.Column]:
+    return [
         day_key(d).alias("date_id"),
         d.alias("full_date"),
         F.dayofmonth(d).cast("smallint").alias("date_day"),
@@ -55,13 +64,28 @@ def calendar_between(spark: SparkSession, start: dt.date | None,
         english_day_name(d).alias("day_name"),
         english_month_name(d).alias("month_name"),
         is_weekend(d).alias("is_weekend"),
-    )
+    ]
+
+
+def calendar_between(spark: SparkSession, start: dt.date | None,
+                     end: dt.date | None) -> DataFrame:
+    """One row per day from ``start`` to ``end`` inclusive; empty when either is missing or
+    ``end`` precedes ``start`` (a reversed range would otherwise count backwards)."""
+    days = 0 if start is None or end is None or end < start else (end - start).days + 1
+    base = spark.range(0, days, numPartitions=max(1, min(days // 4096 + 1, 64)))
+    d = F.date_add(F.lit(start or dt.date(1970, 1, 1)), F.col("id").cast("int"))
+    return base.select(*_calendar_columns(d))
 
 
 def dim_date(rental: DataFrame, payment: DataFrame) -> DataFrame:
-    """Calendar from the first rental day to the last return day (see :func:`calendar_bounds`)."""
-    start, end = calendar_bounds(rental, payment)
-    return calendar_between(rental.sparkSession, start, end)
+    """Calendar from the first rental day to the last return day (the last payment day when
+    nothing was returned). Lazy: the bounds are a one-row aggregate whose day sequence is
+    exploded in place, at most ``MAX_CALENDAR_DAYS`` rows; no job runs until it is used."""
+    span = F.when(F.col("end") >= F.col("start"),
+                  F.sequence(F.col("start"), F.col("end"), F.expr("INTERVAL 1 DAY")))
+    days = (_bounds(rental, payment)
+            .select(F.explode(F.coalesce(span, F.array().cast("array<date>"))).alias("d")))
+    return days.select(*_calendar_columns(F.col("d")))
 
 
 def dim_customer(patron: DataFrame, address: DataFrame) -> DataFrame:
@@ -73,7 +97,8 @@ def dim_customer(patron: DataFrame, address: DataFrame) -> DataFrame:
                     .alias("customer_status"),
                     "address", "city", "postal_code", "country", "store_id",
                     F.col("create_date").alias("date_created")))
-    keyed = assign_surrogate_keys(rows, "customer_id", "customer_key")
+    keyed = assign_surrogate_keys(rows, "customer_id", "customer_key",
+                                  key_values=patron.select("customer_id"))
     return keyed.select("customer_key", *[c for c in rows.columns])
 
 
@@ -99,7 +124,7 @@ def dim_film(film: DataFrame, film_category: DataFrame) -> DataFrame:
     rows = (film.join(film_category_labels(film_category), "film_id", "left")
             .select("film_id", "title", "description", "release_year", "language_id", "rating",
                     "length", "rental_duration", "rental_rate", "replacement_cost", "category"))
-    keyed = assign_surrogate_keys(rows, "film_id", "film_key")
+    keyed = assign_surrogate_keys(rows, "film_id", "film_key", key_values=film.select("film_id"))
     return keyed.select("film_key", *rows.columns)
 
 
@@ -118,5 +143,6 @@ def dim_store(store: DataFrame, address: DataFrame, staff: DataFrame) -> DataFra
     rows = (store.join(addr, "address_id", "left")
             .join(manager, "manager_staff_id", "left")
             .select("store_id", "address", "city", "country", "manager_name"))
-    keyed = assign_surrogate_keys(rows, "store_id", "store_key")
+    keyed = assign_surrogate_keys(rows, "store_id", "store_key",
+                                  key_values=store.select("store_id"))
     return keyed.select("store_key", "store_id", "address", "city", "country", "manager_name")

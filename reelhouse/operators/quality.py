@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import wall_clock_micros_utc
-from .broadcasting import bounded_broadcast
 
 HOUR_MICROS = 3_600_000_000
+from .dimensions import calendar_side
 
 
 def films_never_rented(film: DataFrame, inventory: DataFrame, rental: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def late_arriving_rentals(rental: DataFrame, threshold_hours: int = 48) -> DataF
 def off_calendar_facts(fact_rental: DataFrame, fact_payment: DataFrame,
                        dim_date: DataFrame) -> DataFrame:
     """Fact rows whose non-NULL day key has no calendar row, per fact and date role."""
-    days = bounded_broadcast(dim_date.select(F.col("date_id").alias("_day")))
+    days = calendar_side(dim_date.select(F.col("date_id").alias("_day")))
 
     def missing(df: DataFrame, fact: str, id_col: str, role: str, key: str) -> DataFrame:
         return (df.filter(F.col(key).isNotNull())
@@ -102,7 +102,7 @@ def reconcile_payment_rollup(payment: DataFrame, fact_payment: DataFrame,
     The four amounts are tagged and summed in one aggregation (no joins between the sums);
     ``rollup_total + off_calendar = star_payments``.
     """
-    days = bounded_broadcast(dim_date.select(F.col("date_id").alias("payment_date_id"),
+    days = calendar_side(dim_date.select(F.col("date_id").alias("payment_date_id"),
                                              F.lit(True).alias("_on")))
     off = fact_payment.join(days, "payment_date_id", "left").filter(F.col("_on").isNull())
     tagged = (payment.select(F.lit("all_payments").alias("_k"), F.col("amount").alias("_v"))

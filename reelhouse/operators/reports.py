@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import full_name
-from .broadcasting import bounded_broadcast
+from .dimensions import calendar_side
 from .rollups import exact_mean, payments_per_rental, rentals_with_payments
 
 
 def _calendar(dim_date: DataFrame, key: str, date_name: str) -> DataFrame:
-    return bounded_broadcast(dim_date.select(F.col("date_id").alias(key),
+    return calendar_side(dim_date.select(F.col("date_id").alias(key),
                                              F.col("full_date").alias(date_name)))
 
 

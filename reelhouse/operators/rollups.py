@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_of_day_key
-from .broadcasting import bounded_broadcast
+from .dimensions import calendar_side
 
 
 def payments_per_rental(fact_payment: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def exact_mean(total: Column, count: Column, places: int) -> Column:
 
 def in_calendar(df: DataFrame, key: str, dim_date: DataFrame) -> DataFrame:
     """Rows whose ``key`` is a calendar day."""
-    days = bounded_broadcast(dim_date.select(F.col("date_id").alias(key)))
+    days = calendar_side(dim_date.select(F.col("date_id").alias(key)))
     return df.join(days, key, "left_semi")
 
 

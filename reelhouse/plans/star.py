@@ -51,7 +51,7 @@ def build_star(src: Source, persist: bool = False) -> Star:
     def keep(df: DataFrame) -> DataFrame:
         return df.persist(StorageLevel.MEMORY_AND_DISK) if persist else df
 
-    dim_date = keep(D.dim_date(src.rental, src.payment))
+    dim_date = keep(D.dim_date(src.raw["rental"], src.raw["payment"]))
     dim_customer = keep(D.dim_customer(src.patron, src.address))
     dim_category = keep(D.dim_category(src.film_category))
     dim_film = keep(D.dim_film(src.film, src.film_category))
@@ -83,7 +83,7 @@ def source_for(spark: SparkSession, root: str) -> Source:
     """The source model for ``root``, shared by every job in this session."""
     token = _token(spark, root)
     if token not in _sources:
-        _sources[token] = read_source(spark, root)
+        _sources[token] = read_source(spark, root, persist_feeds=True)
     return _sources[token]
 
 

@@ -63,7 +63,7 @@ def build_warehouse(spark: SparkSession, source_root: str, target_root: str) ->
         return written[name]
 
     dims = {
-        "dim_date": D.dim_date(src.rental, src.payment),
+        "dim_date": D.dim_date(src.raw["rental"], src.raw["payment"]),
         "dim_customer": D.dim_customer(src.patron, src.address),
         "dim_category": D.dim_category(src.film_category),
         "dim_film": D.dim_film(src.film, src.film_category),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from .schemas import REDELIVERY_KEYS, SOURCE_SCHEMAS, SOURCE_TABLES
@@ -33,10 +34,12 @@ def drop_redeliveries(df: DataFrame, name: str) -> DataFrame:
 
 @dataclass
 class Source:
-    """The source model: one DataFrame per landed table, redeliveries removed."""
+    """The source model: one DataFrame per landed table, redeliveries removed, plus the tables
+    exactly as delivered (``raw``) for work that repeats cannot change, such as minima."""
 
     tables: dict[str, DataFrame]
     root: str
+    raw: dict[str, DataFrame]
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -48,10 +51,19 @@ class Source:
             raise AttributeError(name) from exc
 
 
-def read_source(spark: SparkSession, root: str, dedupe: bool = True) -> Source:
-    """Typed scan of the twelve source tables under ``root``."""
-    tables = {}
+def read_source(spark: SparkSession, root: str, dedupe: bool = True,
+                persist_feeds: bool = False) -> Source:
+    """Typed scan of the twelve source tables under ``root``.
+
+    With ``persist_feeds`` the deduplicated feeds are persisted (memory, spilling to disk), so
+    every job of a session shares one deduplication shuffle per feed.
+    """
+    tables, raw = {}, {}
     for name in SOURCE_TABLES:
         df = read_raw(spark, root, name)
-        tables[name] = drop_redeliveries(df, name) if dedupe else df
-    return Source(tables=tables, root=root)
+        raw[name] = df
+        clean = drop_redeliveries(df, name) if dedupe else df
+        if persist_feeds and name in REDELIVERY_KEYS and dedupe:
+            clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+        tables[name] = clean
+    return Source(tables=tables, root=root, raw=raw)
