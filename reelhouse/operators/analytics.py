@@ -23,7 +23,7 @@ def rentals_at_stores(rental: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def approx_distinct_customers_by_store_month(rental: DataFrame, inventory: DataFrame,
-                                             rsd: float = 0.01) -> DataFrame:
+                                             rsd: float = 0.005) -> DataFrame:
     """Per rental month and store of the copy: estimated distinct customers (HyperLogLog++,
     relative standard deviation ``rsd``)."""
     return (rentals_at_stores(rental.select("inventory_id", "customer_id", "rental_date"),
