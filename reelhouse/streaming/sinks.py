@@ -56,15 +56,16 @@ class SummedTable:
     def _merged(self, deltas: DataFrame) -> DataFrame:
         spark = deltas.sparkSession
         part = F.col(self.partition) if self.partition else F.lit(0)
-        batch = (deltas.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.sums])
-                 .withColumn(_PART, part))
+        # Sums keep the type of their delta column, so every batch writes the same schema.
+        types = {c: deltas.schema[c].dataType for c in self.sums}
+        summed = [F.sum(c).cast(types[c]).alias(c) for c in self.sums]
+        batch = deltas.groupBy(*self.keys).agg(*summed).withColumn(_PART, part)
         current = committed(spark, self.data_path)
         if current is None:
             return batch
         touched = current.join(batch.select(_PART).distinct(), _PART, "left_semi")
         both = touched.select(*self.keys, *self.sums).unionByName(batch.drop(_PART))
-        return (both.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.sums])
-                .withColumn(_PART, part))
+        return both.groupBy(*self.keys).agg(*summed).withColumn(_PART, part)
 
 
 class VersionedTable:
