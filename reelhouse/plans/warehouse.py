@@ -22,6 +22,7 @@ from ..operators import rollups as R
 from ..operators import source_views as SV
 from ..sources.landing import Source, read_source
 from . import tables as T
+from .sql_functions import register_routines
 from .star import DIMENSIONS, FACTS, ROLLUPS, STAR_TABLES, Star
 
 # Month partition column of each partitioned star table, derived from its day key.
@@ -167,8 +168,8 @@ def report_frames(src: Source, star: Star) -> dict[str, DataFrame]:
 
 
 def register_views(spark: SparkSession, src: Source, star: Star) -> DataFrame:
-    """Expose the source tables, the star tables and the twelve reports as temporary views;
-    returns ``name, kind, columns`` for each registered view."""
+    """Expose the source tables, the star tables and the twelve reports as temporary views, and
+    the routines as SQL functions; returns ``name, kind, columns`` for each registered name."""
     listed = []
     for name, df in src.tables.items():
         df.createOrReplaceTempView(name)
@@ -179,4 +180,6 @@ def register_views(spark: SparkSession, src: Source, star: Star) -> DataFrame:
     for name, df in report_frames(src, star).items():
         df.createOrReplaceTempView(name)
         listed.append((name, "report", ", ".join(df.columns)))
+    for name in register_routines(spark):
+        listed.append((name, "function", ""))
     return spark.createDataFrame(listed, "name string, kind string, columns string")

@@ -148,3 +148,11 @@ DECLARED_RULES: tuple[Rule, ...] = (
     Rule("film", "replacement_cost", "range", ("0", "999.99")),
     Rule("payment", "amount", "range", ("-999.99", "999.99")),
 )
+
+# Declared column defaults, applied only when an insert omits the column.
+DECLARED_DEFAULTS: dict[str, dict[str, object]] = {
+    "patron": {"active": True},
+    "staff": {"active": True},
+    "film": {"rental_duration": 3, "rental_rate": "4.99", "replacement_cost": "19.99",
+             "rating": "G"},
+}

@@ -129,3 +129,27 @@ def test_parameterised_routines_reject_zero_thresholds(spark, sf0001, name):
     else:
         assert jobs.customer_balance(spark, sf0001).count() == \
             jobs.source_for(spark, sf0001).patron.count()
+
+
+def test_sql_routines_agree_with_the_dataframe_forms(spark, sf0001):
+    jobs.register_report_views(spark, sf0001)
+    in_stock = dict(jobs.inventory_in_stock(spark, sf0001).collect())
+    by_sql = dict(spark.sql("SELECT inventory_id, inventory_in_stock(inventory_id) "
+                            "FROM inventory").collect())
+    assert by_sql == in_stock
+    held = {r.inventory_id: r.customer_id
+            for r in jobs.inventory_held_by_customer(spark, sf0001).collect()}
+    assert dict(spark.sql("SELECT inventory_id, inventory_held_by_customer(inventory_id) "
+                          "FROM inventory").collect()) == held
+    balance = dict(jobs.customer_balance(spark, sf0001).collect())
+    by_sql = dict(spark.sql("SELECT customer_id, get_customer_balance(customer_id, "
+                            "TIMESTAMP_NTZ'2024-06-30 00:00:00') FROM patron").collect())
+    assert by_sql == balance
+    rewarded = {r.customer_id for r in jobs.rewards_report(spark, sf0001).collect()}
+    assert {r.customer_id for r in spark.sql(
+        "SELECT * FROM rewards_report(2, 10.00, DATE'2024-12-15')").collect()} == rewarded
+    copy = jobs.source_for(spark, sf0001).inventory.first()
+    ins = {r.inventory_id for r in jobs.film_in_stock(spark, sf0001, copy.film_id,
+                                                      copy.store_id).collect()}
+    assert {r.inventory_id for r in spark.sql(
+        f"SELECT * FROM film_in_stock({copy.film_id}, {copy.store_id})").collect()} == ins
