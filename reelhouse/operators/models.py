@@ -28,7 +28,7 @@ def patron_features(patron: DataFrame, rental: DataFrame, payment: DataFrame) ->
     """One row per patron of behaviour features, measured against the last activity in the data
     (not the wall clock), so reruns on the same input give the same features.
 
-    The reference moment is a scalar subquery over the facts; every other feature is an
+    The measuring moment is a scalar subquery over the facts; every other feature is an
     aggregate per customer, joined to the patron table.
     """
     as_of = rental.agg(F.max("rental_date")).scalar()
