@@ -63,3 +63,52 @@ def actor_revenue(actor: DataFrame, film_actor: DataFrame, film: DataFrame,
                     F.coalesce(F.col("films"), F.lit(0)).cast("long").alias("films"),
                     F.coalesce(F.col("rentals"), F.lit(0)).cast("long").alias("rentals"),
                     F.col("revenue").cast("decimal(15,2)").alias("revenue")))
+
+
+def store_daily_activity(rental: DataFrame, inventory: DataFrame,
+                         payment: DataFrame) -> DataFrame:
+    """Per store of the copy and day: rentals started, rentals returned, payments taken for its
+    rentals and their amount. Each measure is tagged with its own day (start, return, payment),
+    the three are stacked and summed in one grouped aggregate, so rentals are never paired with
+    payments row by row."""
+    copies = rental.select("rental_id", "inventory_id", "rental_date", "return_date") \
+        .join(inventory.select("inventory_id", "store_id"), "inventory_id")
+    zero = F.lit(0).cast("long")
+    started = copies.select("store_id", F.to_date("rental_date").alias("day"),
+                            F.lit(1).cast("long").alias("rentals"), zero.alias("returns"),
+                            zero.alias("payments"),
+                            F.lit(None).cast("decimal(15,2)").alias("amount"))
+    returned = (copies.filter(F.col("return_date").isNotNull())
+                .select("store_id", F.to_date("return_date").alias("day"), zero.alias("rentals"),
+                        F.lit(1).cast("long").alias("returns"), zero.alias("payments"),
+                        F.lit(None).cast("decimal(15,2)").alias("amount")))
+    paid = (paid_rentals(payment, rental, inventory)
+            .select("store_id", F.to_date("payment_date").alias("day"), zero.alias("rentals"),
+                    zero.alias("returns"), F.lit(1).cast("long").alias("payments"),
+                    F.col("amount").cast("decimal(15,2)").alias("amount")))
+    return (started.unionByName(returned).unionByName(paid)
+            .groupBy("store_id", "day")
+            .agg(F.sum("rentals").alias("rentals"), F.sum("returns").alias("returns"),
+                 F.sum("payments").alias("payments"),
+                 F.sum("amount").cast("decimal(15,2)").alias("amount")))
+
+
+def film_category_mix_by_store(rental: DataFrame, inventory: DataFrame, film: DataFrame,
+                               film_category: DataFrame) -> DataFrame:
+    """Per store of the copy and category name: rentals of films in that category and their share
+    of the store's rentals (a film in two categories counts in both; shares can sum above 1).
+
+    Rentals are counted per store and film first, then spread over the film's category names."""
+    per_film = (rental.select("inventory_id")
+                .join(inventory.select("inventory_id", "film_id", "store_id"), "inventory_id")
+                .join(film.select("film_id"), "film_id", "left_semi")
+                .groupBy("store_id", "film_id").agg(F.count(F.lit(1)).alias("rentals")))
+    totals = per_film.groupBy("store_id").agg(F.sum("rentals").alias("store_rentals"))
+    names = film_category.select("film_id", F.col("name").alias("category")).distinct()
+    return (per_film.join(names, "film_id")
+            .groupBy("store_id", "category").agg(F.sum("rentals").alias("rentals"))
+            .join(totals, "store_id")
+            .select("store_id", "category", F.col("rentals").cast("long").alias("rentals"),
+                    F.round(F.col("rentals").cast("decimal(20,0)")
+                            / F.col("store_rentals").cast("decimal(20,0)"), 4)
+                    .cast("decimal(7,4)").alias("share")))

@@ -463,3 +463,13 @@ def stream_payment_rollup(spark: SparkSession, root: str, out: str | None = None
 def sync_film_text_stream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     run = St.StreamRun(out or scratch_path(spark, "stream-film-text"))
     return St.sync_film_text(spark, root, root, run)
+
+
+def store_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return Sa.store_daily_activity(s.rental, s.inventory, s.payment)
+
+
+def film_category_mix_by_store(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return Sa.film_category_mix_by_store(s.rental, s.inventory, s.film, s.film_category)
