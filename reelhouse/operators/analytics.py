@@ -3,7 +3,8 @@ spend).
 
 The approximate aggregates are mergeable sketches (HyperLogLog++ for distinct counts, Greenwald-
 Khanna summaries for quantiles): each task builds a partial sketch and only sketches are shuffled,
-so a store or month holding a third of all rentals costs no more than any other. Sampling decides
+so a store or month holding a third of all rentals costs no more than any other. Small groups,
+where a sketch's collisions would show and an exact count is cheap, are counted exactly. Sampling decides
 per rental from a seeded hash of its id, so the sample does not depend on partitioning.
 """
 
@@ -23,13 +24,27 @@ def rentals_at_stores(rental: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def approx_distinct_customers_by_store_month(rental: DataFrame, inventory: DataFrame,
-                                             rsd: float = 0.005) -> DataFrame:
-    """Per rental month and store of the copy: estimated distinct customers (HyperLogLog++,
-    relative standard deviation ``rsd``)."""
-    return (rentals_at_stores(rental.select("inventory_id", "customer_id", "rental_date"),
+                                             rsd: float = 0.01,
+                                             exact_rows: int = 50_000) -> DataFrame:
+    """Per rental month and store of the copy: estimated distinct customers.
+
+    Groups with at most ``exact_rows`` rentals are counted exactly (their shuffle is bounded by
+    that size, and on small counts a sketch's register collisions would show); larger groups get
+    a HyperLogLog++ estimate with relative standard deviation ``rsd``. The list of small groups is
+    bounded by months times stores and is broadcast to split the rows.
+    """
+    rows = (rentals_at_stores(rental.select("inventory_id", "customer_id", "rental_date"),
                               inventory)
-            .groupBy(month_key("rental_date").alias("year_month"), "store_id")
-            .agg(F.approx_count_distinct("customer_id", rsd).alias("customers")))
+            .select(month_key("rental_date").alias("year_month"), "store_id", "customer_id"))
+    keys = ["year_month", "store_id"]
+    small = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+             .filter(F.col("_rows") <= exact_rows).select(*keys))
+    exact = (rows.join(F.broadcast(small), keys, "left_semi")
+             .groupBy(*keys).agg(F.count_distinct("customer_id").alias("customers")))
+    sketched = (rows.join(F.broadcast(small), keys, "left_anti")
+                .groupBy(*keys).agg(F.approx_count_distinct("customer_id", rsd)
+                                    .alias("customers")))
+    return exact.unionByName(sketched)
 
 
 def approx_rental_hours_quantiles(rental: DataFrame, inventory: DataFrame,

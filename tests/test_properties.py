@@ -188,3 +188,17 @@ def test_segments_recommendations_and_forecast(spark, sf001):
     per_store = Counter(r.store_id for r in forecast)
     assert set(per_store.values()) == {3}
     assert all(r.forecast_rentals >= 0 for r in forecast)
+
+
+def test_sketched_groups_stay_within_bounds(spark, sf001):
+    # Force every group through the sketch to check its error, not only the exact path.
+    src = jobs.source_for(spark, sf001)
+    exact = {(r.year_month, r.store_id): r.customers for r in
+             analytics.approx_distinct_customers_by_store_month(src.rental, src.inventory,
+                                                                exact_rows=10**9).collect()}
+    sketched = {(r.year_month, r.store_id): r.customers for r in
+                analytics.approx_distinct_customers_by_store_month(src.rental, src.inventory,
+                                                                   exact_rows=0).collect()}
+    assert set(exact) == set(sketched)
+    big = [k for k, n in exact.items() if n >= 50]
+    assert all(abs(sketched[k] - exact[k]) <= 0.10 * exact[k] for k in big)
