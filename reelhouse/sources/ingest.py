@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..operators.integrity import rule_broken
 from ..plans import tables as T
 from .landing import read_raw
-from .schemas import DECLARED_RULES, REDELIVERY_KEYS, SOURCE_TABLES, Rule
+from .schemas import DECLARED_RULES, REDELIVERY_KEYS, SOURCE_SCHEMAS, SOURCE_TABLES, Rule
 
 
 def broken_rules(table: str, rules: tuple[Rule, ...] = DECLARED_RULES) -> F.Column:
@@ -89,3 +89,20 @@ def deduplicate_landed_rows(spark: SparkSession, root: str, target_root: str) ->
          .write.mode("errorifexists").parquet(f"{target_root}/{version}/{name}"))
     T.mark_published(spark, target_root, version)
     return redelivered_keys(spark, root)
+
+
+def clean_source(spark: SparkSession, target_root: str):
+    """The source model from the newest published ingestion under ``target_root``.
+
+    Those tables hold each distinct row once already, so no deduplication shuffle is planned;
+    this is the reader to use for repeated jobs over very large extracts.
+    """
+    from .landing import Source
+
+    version = T.latest_version(spark, target_root)
+    if version is None:
+        raise FileNotFoundError(f"no published ingestion under {target_root}")
+    tables = {name: spark.read.schema(SOURCE_SCHEMAS[name])
+              .parquet(f"{target_root}/{version}/source/{name}")
+              for name in SOURCE_TABLES}
+    return Source(tables=tables, root=target_root, raw=tables)

@@ -153,3 +153,17 @@ def test_sql_routines_agree_with_the_dataframe_forms(spark, sf0001):
                                                       copy.store_id).collect()}
     assert {r.inventory_id for r in spark.sql(
         f"SELECT * FROM film_in_stock({copy.film_id}, {copy.store_id})").collect()} == ins
+
+
+def test_clean_source_builds_the_same_star(spark, sf0001, tmp_path):
+    from reelhouse.plans.star import build_star
+
+    out = str(tmp_path / "landed")
+    ingest.ingest_source_tables(spark, sf0001, out)
+    clean = ingest.clean_source(spark, out)
+    assert "Deduplicate" not in clean.rental._jdf.queryExecution().optimizedPlan().toString()
+    star = build_star(clean)
+    report = {r.table_name: r for r in ingest.ingest_source_tables(spark, sf0001, out).collect()}
+    if all(r.rows_quarantined == 0 for r in report.values()):
+        assert star.fact_rental.count() == star_for(spark, sf0001).fact_rental.count()
+    assert star.fact_payment.count() > 0
