@@ -46,7 +46,7 @@ def customers_without_rentals(patron: DataFrame, rental: DataFrame,
 
 def copies_with_several_open_rentals(rental: DataFrame) -> DataFrame:
     """Copies claimed by two or more open rentals, with the first and last open rental time."""
-    return (rental.filter(F.col("return_date").isNull())
+    return (rental.filter(F.col("return_date").isNull()).dropDuplicates(["rental_id"])
             .groupBy("inventory_id")
             .agg(F.count(F.lit(1)).alias("open_rentals"),
                  F.min("rental_date").alias("first_open"), F.max("rental_date").alias("last_open"))

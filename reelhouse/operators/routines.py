@@ -17,8 +17,12 @@ from ..functions.dates import calendar_days_between, month_key, wall_clock_liter
 
 
 def open_rentals(rental: DataFrame) -> DataFrame:
-    """Rentals still out (no return date)."""
-    return rental.filter(F.col("return_date").isNull())
+    """Rentals still out (no return date), each once.
+
+    ``rental`` may hold redelivered copies: they are identical rows, so filtering first and
+    removing repeats afterwards is exact, and lets the filter reach the Parquet scan.
+    """
+    return rental.filter(F.col("return_date").isNull()).dropDuplicates(["rental_id"])
 
 
 def open_copies(rental: DataFrame) -> DataFrame:
@@ -107,8 +111,11 @@ def customer_balance(patron: DataFrame, rental: DataFrame, inventory: DataFrame,
                      film: DataFrame, payment: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Per patron: rental fees plus late days on rentals begun by ``as_of``, minus payments made
     by then. An open rental earns no late fee; a late return after ``as_of`` is charged in full;
-    replacement cost is never charged."""
+    replacement cost is never charged. Repeated deliveries of a rental or payment are removed
+    after the cut-off filter, which therefore reaches the scan."""
     cutoff = wall_clock_literal(as_of)
+    rental = rental.filter(F.col("rental_date") <= cutoff).dropDuplicates(["rental_id"])
+    payment = payment.filter(F.col("payment_date") <= cutoff).dropDuplicates(["payment_id"])
     late_days = F.greatest(
         calendar_days_between(F.col("rental_date"), F.col("return_date"))
         - F.col("rental_duration"), F.lit(0))
@@ -142,6 +149,7 @@ def rewards_report(payment: DataFrame, patron: DataFrame, min_purchases: int,
     number more than ``min_purchases`` and total more than ``min_amount`` (both strict).
 
     A zero threshold is rejected before any data is read. The number of rows is the reward count.
+    Redelivered payments are removed after the month filter, which therefore reaches the scan.
     """
     if min_purchases == 0:
         raise ValueError("min_purchases must not be zero")
@@ -152,7 +160,7 @@ def rewards_report(payment: DataFrame, patron: DataFrame, min_purchases: int,
     # A half-open range on the raw timestamp reaches the Parquet scan as pushed filters.
     window = ((F.col("payment_date") >= wall_clock_literal(start))
               & (F.col("payment_date") < wall_clock_literal(end)))
-    winners = (payment.filter(window).groupBy("customer_id")
+    winners = (payment.filter(window).dropDuplicates(["payment_id"]).groupBy("customer_id")
                .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("total"))
                .filter((F.col("n") > F.lit(min_purchases)) & (F.col("total") > F.lit(amount)))
                .select("customer_id"))

@@ -182,7 +182,7 @@ def rewards_report(spark: SparkSession, root: str, min_purchases: int = REWARDS_
                    min_amount: Decimal = REWARDS_MIN_AMOUNT,
                    today: dt.date = REWARDS_TODAY) -> DataFrame:
     s = source_for(spark, root)
-    return Rt.rewards_report(s.payment, s.patron, min_purchases, min_amount, today)
+    return Rt.rewards_report(s.raw["payment"], s.patron, min_purchases, min_amount, today)
 
 
 def rewards_every_month(spark: SparkSession, root: str,
@@ -194,40 +194,41 @@ def rewards_every_month(spark: SparkSession, root: str,
 def customer_balance(spark: SparkSession, root: str,
                      as_of: dt.datetime = BALANCE_AS_OF) -> DataFrame:
     s = source_for(spark, root)
-    return Rt.customer_balance(s.patron, s.rental, s.inventory, s.film, s.payment, as_of)
+    return Rt.customer_balance(s.patron, s.raw["rental"], s.inventory, s.film, s.raw["payment"],
+                               as_of)
 
 
 def inventory_in_stock(spark: SparkSession, root: str) -> DataFrame:
     s = source_for(spark, root)
-    return Rt.inventory_in_stock(s.inventory, s.rental)
+    return Rt.inventory_in_stock(s.inventory, s.raw["rental"])
 
 
 def inventory_held_by_customer(spark: SparkSession, root: str) -> DataFrame:
     s = source_for(spark, root)
-    return Rt.inventory_held_by_customer(s.inventory, s.rental)
+    return Rt.inventory_held_by_customer(s.inventory, s.raw["rental"])
 
 
 def film_in_stock(spark: SparkSession, root: str, film_id: int | None = None,
                   store_id: int | None = None) -> DataFrame:
     s = source_for(spark, root)
-    return Rt.film_in_stock(s.inventory, s.rental, film_id, store_id)
+    return Rt.film_in_stock(s.inventory, s.raw["rental"], film_id, store_id)
 
 
 def film_not_in_stock(spark: SparkSession, root: str, film_id: int | None = None,
                       store_id: int | None = None) -> DataFrame:
     s = source_for(spark, root)
-    return Rt.film_not_in_stock(s.inventory, s.rental, film_id, store_id)
+    return Rt.film_not_in_stock(s.inventory, s.raw["rental"], film_id, store_id)
 
 
 def stock_by_film_store(spark: SparkSession, root: str) -> DataFrame:
     s = source_for(spark, root)
-    return Rt.stock_by_film_store(s.inventory, s.rental)
+    return Rt.stock_by_film_store(s.inventory, s.raw["rental"])
 
 
 def overdue_open_rentals(spark: SparkSession, root: str,
                          as_of: dt.datetime = OVERDUE_AS_OF) -> DataFrame:
     s = source_for(spark, root)
-    return Rt.overdue_open_rentals(s.rental, s.inventory, s.film, as_of)
+    return Rt.overdue_open_rentals(s.raw["rental"], s.inventory, s.film, as_of)
 
 
 # ---- revenue -------------------------------------------------------------------------------
@@ -265,7 +266,7 @@ def customers_without_rentals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def copies_with_several_open_rentals(spark: SparkSession, root: str) -> DataFrame:
-    return Q.copies_with_several_open_rentals(source_for(spark, root).rental)
+    return Q.copies_with_several_open_rentals(source_for(spark, root).raw["rental"])
 
 
 def late_arriving_rentals(spark: SparkSession, root: str) -> DataFrame:
