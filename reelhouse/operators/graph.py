@@ -97,6 +97,8 @@ def min_label_components(nodes: DataFrame, edges: DataFrame,
             .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
             .filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
     labels = nodes.select("node", F.col("node").alias("component"))
+    if both.limit(1).count() == 0:
+        return labels
     for round_no in range(1, max_rounds + 1):
         offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
                    .groupBy(F.col("dst").alias("node"))

@@ -13,8 +13,8 @@ from pyspark.sql import SparkSession
 ROUTINES = {
     "inventory_in_stock": """
 CREATE OR REPLACE TEMPORARY FUNCTION inventory_in_stock(copy_id BIGINT) RETURNS BOOLEAN
-RETURN NOT EXISTS (SELECT 1 FROM rental r
-                   WHERE r.inventory_id = copy_id AND r.return_date IS NULL)""",
+RETURN (SELECT count(*) = 0 FROM rental r
+        WHERE r.inventory_id = copy_id AND r.return_date IS NULL)""",
     "inventory_held_by_customer": """
 CREATE OR REPLACE TEMPORARY FUNCTION inventory_held_by_customer(copy_id BIGINT) RETURNS BIGINT
 RETURN (SELECT CASE WHEN count(*) = 1 THEN min(r.customer_id) END FROM rental r
@@ -41,16 +41,16 @@ RETURN CAST(
 CREATE OR REPLACE TEMPORARY FUNCTION film_in_stock(wanted_film BIGINT, wanted_store BIGINT)
 RETURNS TABLE (inventory_id BIGINT)
 RETURN SELECT i.inventory_id FROM inventory i
-       WHERE i.film_id = wanted_film AND i.store_id = wanted_store
-         AND NOT EXISTS (SELECT 1 FROM rental r
-                         WHERE r.inventory_id = i.inventory_id AND r.return_date IS NULL)""",
+       LEFT ANTI JOIN (SELECT inventory_id FROM rental WHERE return_date IS NULL) o
+         ON o.inventory_id = i.inventory_id
+       WHERE i.film_id = wanted_film AND i.store_id = wanted_store""",
     "film_not_in_stock": """
 CREATE OR REPLACE TEMPORARY FUNCTION film_not_in_stock(wanted_film BIGINT, wanted_store BIGINT)
 RETURNS TABLE (inventory_id BIGINT)
 RETURN SELECT i.inventory_id FROM inventory i
-       WHERE i.film_id = wanted_film AND i.store_id = wanted_store
-         AND EXISTS (SELECT 1 FROM rental r
-                     WHERE r.inventory_id = i.inventory_id AND r.return_date IS NULL)""",
+       LEFT SEMI JOIN (SELECT inventory_id FROM rental WHERE return_date IS NULL) o
+         ON o.inventory_id = i.inventory_id
+       WHERE i.film_id = wanted_film AND i.store_id = wanted_store""",
     "rewards_report": """
 CREATE OR REPLACE TEMPORARY FUNCTION rewards_report(min_purchases INT,
                                                     min_amount DECIMAL(10,2), today DATE)

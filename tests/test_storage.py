@@ -167,3 +167,14 @@ def test_clean_source_builds_the_same_star(spark, sf0001, tmp_path):
     if all(r.rows_quarantined == 0 for r in report.values()):
         assert star.fact_rental.count() == star_for(spark, sf0001).fact_rental.count()
     assert star.fact_payment.count() > 0
+
+
+def test_sql_stock_table_functions_split_a_films_copies(spark, sf0001):
+    jobs.register_report_views(spark, sf0001)
+    for copy in jobs.source_for(spark, sf0001).inventory.limit(5).collect():
+        args = f"{copy.film_id}, {copy.store_id}"
+        ins = {r[0] for r in spark.sql(f"SELECT * FROM film_in_stock({args})").collect()}
+        outs = {r[0] for r in spark.sql(f"SELECT * FROM film_not_in_stock({args})").collect()}
+        expected_out = {r.inventory_id for r in jobs.film_not_in_stock(
+            spark, sf0001, copy.film_id, copy.store_id).collect()}
+        assert outs == expected_out and not ins & outs and copy.inventory_id in ins | outs
