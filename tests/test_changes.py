@@ -4,6 +4,7 @@ import os
 import unicodedata
 
 import pyarrow.parquet as pq
+import pytest
 
 from reelhouse.operators import changes as Ch
 from reelhouse.plans import jobs
@@ -90,14 +91,16 @@ def test_hand_built_feed(spark):
     assert 4 not in full and full[6] == ("ZETA", "newer") and full[5] == ("ÉPSILON", "five")
 
 
-def test_update_job_matches_replay(spark, sf001):
-    film = pq.read_table(os.path.join(sf001, "film.parquet")).to_pylist()
-    events = pq.read_table(os.path.join(sf001, "film_change.parquet")).to_pylist()
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_update_job_matches_replay(spark, folder):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    film = pq.read_table(os.path.join(root, "film.parquet")).to_pylist()
+    events = pq.read_table(os.path.join(root, "film_change.parquet")).to_pylist()
     rows = [(f["film_id"], f["title"], f["description"]) for f in film]
-    got = sorted(tuple(r) for r in jobs.film_text_update(spark, sf001).collect())
+    got = sorted(tuple(r) for r in jobs.film_text_update(spark, root).collect())
     assert got == replay(rows, events, ("U",))
-    full = Ch.apply_film_changes(Ch.film_text_from_film(jobs.source_for(spark, sf001).film),
-                                 jobs.source_for(spark, sf001).film_change)
+    full = Ch.apply_film_changes(Ch.film_text_from_film(jobs.source_for(spark, root).film),
+                                 jobs.source_for(spark, root).film_change)
     assert sorted(tuple(r) for r in full.collect()) == replay(rows, events, ("I", "U", "D"))
 
 
