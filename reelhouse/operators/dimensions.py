@@ -8,19 +8,13 @@ day, which is what lets later joins broadcast it safely.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import day_key, english_day_name, english_month_name, is_weekend
 from ..functions.text import full_name
 from .keys import assign_surrogate_keys
 
-DIM_DATE_COLUMNS = ["date_id", "full_date", "date_day", "date_month", "date_quarter",
-                    "date_year", "day_name", "month_name", "is_weekend"]
-
-
 # A calendar holds at most one row per day of the date type's range (years 1 to 9999), so its size
 # is bounded whatever the data volume, and joins may broadcast it without counting it first.
 MAX_CALENDAR_DAYS = 3_652_059
@@ -31,18 +25,10 @@ def calendar_side(calendar: DataFrame) -> DataFrame:
     return F.broadcast(calendar)
 
 
-def calendar_bounds(rental: DataFrame, payment: DataFrame) -> tuple[dt.date | None, dt.date | None]:
-    """First rental day and last return day, or last payment day when nothing was returned.
-
-    One aggregation over both tables; only two values reach the driver. Repeated rows cannot
-    move a minimum or maximum, so the tables need not be deduplicated first.
-    """
-    row = _bounds(rental, payment).first()
-    return row["start"], row["end"]
-
-
 def _bounds(rental: DataFrame, payment: DataFrame) -> DataFrame:
-    """One row: ``start`` and ``end`` of the calendar, as a lazy aggregate."""
+    """One row: the calendar's ``start`` (first rental day) and ``end`` (last return day, or
+    last payment day when nothing was returned), as a lazy aggregate. Repeated rows cannot move
+    a minimum or maximum, so the tables need not be deduplicated first."""
     dates = (rental.select(F.to_date("rental_date").alias("start"),
                            F.to_date("return_date").alias("ret"),
                            F.lit(None).cast("date").alias("paid"))
@@ -67,16 +53,6 @@ def _calendar_columns(d: F.Column) -> list[F.Column]:
     ]
 
 
-def calendar_between(spark: SparkSession, start: dt.date | None,
-                     end: dt.date | None) -> DataFrame:
-    """One row per day from ``start`` to ``end`` inclusive; empty when either is missing or
-    ``end`` precedes ``start`` (a reversed range would otherwise count backwards)."""
-    days = 0 if start is None or end is None or end < start else (end - start).days + 1
-    base = spark.range(0, days, numPartitions=max(1, min(days // 4096 + 1, 64)))
-    d = F.date_add(F.lit(start or dt.date(1970, 1, 1)), F.col("id").cast("int"))
-    return base.select(*_calendar_columns(d))
-
-
 def dim_date(rental: DataFrame, payment: DataFrame) -> DataFrame:
     """Calendar from the first rental day to the last return day (the last payment day when
     nothing was returned). Lazy: the bounds are a one-row aggregate whose day sequence is

@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import calendar_days_between, day_key
 
-FACT_RENTAL_COLUMNS = ["rental_key", "rental_id", "rental_date_id", "return_date_id",
-                       "customer_key", "film_key", "store_key", "days_rented", "rental_rate"]
-FACT_PAYMENT_COLUMNS = ["payment_key", "payment_id", "payment_date_id", "customer_key",
-                        "rental_key", "amount"]
-
 
 def copy_lookup(inventory: DataFrame, dim_film: DataFrame, dim_store: DataFrame) -> DataFrame:
     """Per copy: its film and store keys and the film's current rate; unknown films or stores drop."""

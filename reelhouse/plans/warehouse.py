@@ -25,11 +25,7 @@ from . import tables as T
 from .sql_functions import register_routines
 from .star import DIMENSIONS, FACTS, ROLLUPS, STAR_TABLES, Star
 
-# Month partition column of each partitioned star table, derived from its day key.
-PARTITION_SOURCE = {
-    "fact_rental": "rental_date_id",
-    "fact_payment": "payment_date_id",
-}
+# Month partition column of the facts (derived from their day key) and of the rollups.
 PARTITION_COLUMN = "year_month"
 
 
@@ -135,14 +131,8 @@ def export_facts_by_month(spark: SparkSession, fact_rental: DataFrame, fact_paym
                                  "amount_total")))
 
 
-# Names under which the reports are exposed to SQL users, with the star views first.
-REPORT_VIEWS = ("vw_rental_summary", "vw_payment_summary", "vw_film_performance",
-                "vw_customer_lifetime_value", "vw_store_performance", "customer_list",
-                "film_list", "nicer_but_slower_film_list", "staff_list", "sales_by_store",
-                "sales_by_film_category", "actor_info")
-
-
 def report_frames(src: Source, star: Star) -> dict[str, DataFrame]:
+    """The twelve reports under the names SQL users query them by, star reports first."""
     s = star
     return {
         "vw_rental_summary": Rp.rental_summary(s.fact_rental, s.dim_customer, s.dim_film,

@@ -62,11 +62,6 @@ def ingest_source_tables(spark: SparkSession, root: str, target_root: str,
                                          "rows_written long")
 
 
-def read_ingested(spark: SparkSession, target_root: str, name: str) -> DataFrame:
-    """A clean source table from the newest published ingestion."""
-    return T.read_latest(spark, target_root, f"source/{name}")
-
-
 def redelivered_keys(spark: SparkSession, root: str) -> DataFrame:
     """Per feed that can repeat: each identifying value carried by more than one row, with its
     number of copies."""

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.operators import analytics, keys, models, routines
+from reelhouse.operators import analytics, keys, routines
 from reelhouse.plans import jobs
 
 
