@@ -50,11 +50,11 @@ def publish_new_version(df: DataFrame, base: str, name: str,
     spark = df.sparkSession
     version = new_version()
     path = f"{base}/{version}/{name}"
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = df.hint("rebalance", *partition_by).write.mode("errorifexists") \
-            .partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("errorifexists") \
+            .partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
     mark_published(spark, base, version)
     return path
 
