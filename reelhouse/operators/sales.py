@@ -112,3 +112,41 @@ def film_category_mix_by_store(rental: DataFrame, inventory: DataFrame, film: Da
                     F.round(F.col("rentals").cast("decimal(20,0)")
                             / F.col("store_rentals").cast("decimal(20,0)"), 4)
                     .cast("decimal(7,4)").alias("share")))
+
+
+def staff_activity(staff: DataFrame, rental: DataFrame, payment: DataFrame) -> DataFrame:
+    """Per staff member: rentals processed, payments taken, their amount and distinct customers
+    served. Rentals and payments are aggregated per staff id separately, then joined to the
+    (fixed-size) staff table, so the two facts are never paired."""
+    rentals = (rental.groupBy("staff_id")
+               .agg(F.count(F.lit(1)).alias("rentals"),
+                    F.count_distinct("customer_id").alias("customers")))
+    payments = (payment.groupBy("staff_id")
+                .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("amount")))
+    return (staff.select("staff_id", "first_name", "last_name", "store_id")
+            .join(rentals, "staff_id", "left")
+            .join(payments, "staff_id", "left")
+            .select("staff_id", "first_name", "last_name", "store_id",
+                    F.coalesce("rentals", F.lit(0)).cast("long").alias("rentals"),
+                    F.coalesce("payments", F.lit(0)).cast("long").alias("payments"),
+                    F.col("amount").cast("decimal(15,2)").alias("amount"),
+                    F.coalesce("customers", F.lit(0)).cast("long").alias("customers")))
+
+
+def patron_cohort_retention(patron: DataFrame, rental: DataFrame) -> DataFrame:
+    """Per sign-up month cohort and later rental month: cohort size, patrons of the cohort who
+    rented in that month, and their share (4 places). Distinct (customer, month) pairs are formed
+    first, then joined to the patron's cohort, so a heavy renter counts once per month."""
+    cohort = patron.select("customer_id", month_key("create_date").alias("cohort_month"))
+    sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (rental.select("customer_id", month_key("rental_date").alias("rental_month"))
+              .distinct())
+    return (active.join(cohort, "customer_id")
+            .filter(F.col("rental_month") >= F.col("cohort_month"))
+            .groupBy("cohort_month", "rental_month").agg(F.count(F.lit(1)).alias("active"))
+            .join(sizes, "cohort_month")
+            .select("cohort_month", "rental_month", F.col("cohort_size").cast("long"),
+                    F.col("active").cast("long"),
+                    F.round(F.col("active").cast("decimal(20,0)")
+                            / F.col("cohort_size").cast("decimal(20,0)"), 4)
+                    .cast("decimal(7,4)").alias("share")))

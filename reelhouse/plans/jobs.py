@@ -474,3 +474,13 @@ def store_daily_activity(spark: SparkSession, root: str) -> DataFrame:
 def film_category_mix_by_store(spark: SparkSession, root: str) -> DataFrame:
     s = source_for(spark, root)
     return Sa.film_category_mix_by_store(s.rental, s.inventory, s.film, s.film_category)
+
+
+def staff_activity(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return Sa.staff_activity(s.staff, s.rental, s.payment)
+
+
+def patron_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    s = source_for(spark, root)
+    return Sa.patron_cohort_retention(s.patron, s.raw["rental"])

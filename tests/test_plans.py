@@ -17,7 +17,8 @@ JOBS = ["top_films", "top_customers", "film_performance", "customer_lifetime_val
         "approx_distinct_customers_by_store_month", "approx_rental_hours_quantiles",
         "approx_frequent_films", "sample_rentals_by_store", "off_calendar_facts",
         "reconcile_payment_rollup", "reconcile_store_revenue", "late_arriving_rentals",
-        "store_daily_activity", "film_category_mix_by_store", "film_text_search"]
+        "store_daily_activity", "film_category_mix_by_store", "film_text_search",
+        "staff_activity", "patron_cohort_retention"]
 
 
 def _plan(df) -> str:
