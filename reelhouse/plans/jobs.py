@@ -2,7 +2,9 @@
 folder holding the landed source tables.
 
 Each job reads the source model (redeliveries removed) and, where it reports on the star, the star
-built from it. Within one session the source and the star are built once and shared (see
+built from it. Routines with a selective filter (a month, a cut-off moment, open rentals) are
+given the landed table instead and remove repeats after filtering, so the filter reaches the
+Parquet scan. Within one session the source and the star are built once and shared (see
 :func:`reelhouse.plans.star.star_for`). Parameters of the routines have defaults so that the jobs
 can run unattended; the underlying operators take them explicitly.
 """
@@ -27,8 +29,8 @@ from ..operators import sales as Sa
 from ..operators import source_views as SV
 from ..session import scratch_path
 from ..sources import ingest as Ing
-from ..streaming import feeds as St
 from ..sources.landing import read_source
+from ..streaming import feeds as St
 from . import audit as Au
 from . import warehouse as W
 from .star import source_for, star_for
