@@ -17,8 +17,9 @@ from .dimensions import calendar_side
 def films_never_rented(film: DataFrame, inventory: DataFrame, rental: DataFrame) -> DataFrame:
     """Films with no rental of any copy, with their number of copies (0 when none)."""
     copies = inventory.select("inventory_id", "film_id")
-    rented = (copies.join(rental.select("inventory_id").distinct(), "inventory_id", "left_semi")
-              .select("film_id").distinct())
+    # Semi and anti joins only test existence, so neither side needs de-duplicating first.
+    rented = copies.join(rental.select("inventory_id"), "inventory_id", "left_semi") \
+        .select("film_id")
     per_film = copies.groupBy("film_id").agg(F.count(F.lit(1)).alias("copies"))
     return (film.select("film_id", "title")
             .join(rented, "film_id", "left_anti")

@@ -27,7 +27,13 @@ def open_rentals(rental: DataFrame) -> DataFrame:
 
 def open_copies(rental: DataFrame) -> DataFrame:
     """Distinct copy ids with at least one open rental."""
-    return open_rentals(rental).select("inventory_id").distinct()
+    return rental.filter(F.col("return_date").isNull()).select("inventory_id").distinct()
+
+
+def _claimed_copies(rental: DataFrame) -> DataFrame:
+    """Copy ids of open rentals, repeats allowed: enough for semi and anti joins, which only
+    test existence."""
+    return rental.filter(F.col("return_date").isNull()).select("inventory_id")
 
 
 def inventory_in_stock(inventory: DataFrame, rental: DataFrame) -> DataFrame:
@@ -70,14 +76,14 @@ def _for(inventory: DataFrame, film_id: int | None, store_id: int | None) -> Dat
 def film_in_stock(inventory: DataFrame, rental: DataFrame, film_id: int | None = None,
                   store_id: int | None = None) -> DataFrame:
     """Copies (of one film at one store, or all) with no open rental."""
-    return _for(inventory, film_id, store_id).join(open_copies(rental), "inventory_id",
+    return _for(inventory, film_id, store_id).join(_claimed_copies(rental), "inventory_id",
                                                    "left_anti")
 
 
 def film_not_in_stock(inventory: DataFrame, rental: DataFrame, film_id: int | None = None,
                       store_id: int | None = None) -> DataFrame:
     """Copies (of one film at one store, or all) with at least one open rental."""
-    return _for(inventory, film_id, store_id).join(open_copies(rental), "inventory_id",
+    return _for(inventory, film_id, store_id).join(_claimed_copies(rental), "inventory_id",
                                                    "left_semi")
 
 
