@@ -44,5 +44,9 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     plan = _plan(jobs.stock_by_film_store(spark, sf0001))
     rental_scans = [line for line in plan.splitlines() if "rental.parquet" in line]
     assert rental_scans
-    assert all("ReadSchema: struct<rental_id:bigint,inventory_id:bigint,return_date" in s
-               for s in rental_scans)
+    for scan in rental_scans:
+        schema = scan.split("ReadSchema: struct<", 1)[1]
+        assert "inventory_id" in schema and "return_date" in schema
+        assert not any(c in schema for c in ("customer_id", "staff_id", "last_update",
+                                             "rental_date"))
+        assert "PushedFilters: [IsNull(return_date)" in scan
