@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import insensitive, word_tokens
-from .graph import min_label_components
+from .graph import connected_components
 
 FILM_TEXT_SCHEMA = "film_id long, title string, description string"
 
@@ -97,7 +97,8 @@ def apply_film_changes(film_text: DataFrame, film_change: DataFrame,
     touched = (events.select(F.col("old_film_id").alias("node"))
                .unionByName(events.select(F.col("new_film_id").alias("node")))
                .filter(F.col("node").isNotNull()).distinct())
-    lineage = min_label_components(touched, moves)
+    lineage = touched.join(connected_components(moves), "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
     keyed_events = (events.withColumn("node", F.coalesce("old_film_id", "new_film_id"))
                     .join(lineage.select(F.col("node").alias("node"),
                                          F.col("component").alias("grp")), "node")

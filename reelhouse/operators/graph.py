@@ -25,28 +25,58 @@ def _cut(df: DataFrame, round_no: int) -> DataFrame:
     return df
 
 
-def costar_components(actor: DataFrame, film_actor: DataFrame,
-                      max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Connected components of the undirected graph with the edges (src, dst).
+
+    Returns for every ``node`` with an edge to another node its ``component``, the smallest node
+    id it is connected to. Null ends and loops are ignored.
+
+    Each round points every node to its smallest neighbour, follows the pointers to their ends by
+    doubling, and merges the nodes that end at the same one. The number of nodes shrinks by a
+    constant factor or more each time, so long chains take a logarithmic number of joins. Nodes
+    with very many edges are reduced by map-side minima; no list of neighbours is collected.
+    """
+    checkpoint_dir(edges.sparkSession)
+    low, high = F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")
+    links = edges.filter("src != dst").select(low, high).distinct().checkpoint()
+    labels = links.select(F.explode(F.array("low", "high")).alias("node")).distinct() \
+        .withColumn("component", F.col("node"))
+    while not links.isEmpty():
+        target = links.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("target"))
+        target = target.checkpoint()
+        while True:
+            onward = target.select(F.col("node").alias("target"), F.col("target").alias("next"))
+            target = target.join(onward, "target", "left").select(
+                "node", F.coalesce("next", "target").alias("target"),
+                F.col("next").isNotNull().alias("moved")).checkpoint()
+            moved = not target.filter("moved").isEmpty()
+            target = target.drop("moved")
+            if not moved:
+                break
+        ends = [target.select(F.col("node").alias(side), F.col("target").alias(f"{side}_end"))
+                for side in ("low", "high")]
+        links = links.join(ends[0], "low", "left").join(ends[1], "high", "left").select(
+            F.coalesce("low_end", "low").alias("src"), F.coalesce("high_end", "high").alias("dst"))
+        links = links.filter("src != dst").select(low, high).distinct().checkpoint()
+        labels = labels.join(target.withColumnRenamed("node", "component"), "component", "left") \
+            .select("node", F.coalesce("target", "component").alias("component")).checkpoint()
+    return labels
+
+
+def costar_components(actor: DataFrame, film_actor: DataFrame) -> DataFrame:
     """Per actor: ``component_id``, the smallest actor id among actors reachable through shared
-    films (an actor in no film is alone). The film need not exist in the catalogue."""
-    links = film_actor.select("actor_id", "film_id").filter(
-        F.col("actor_id").isNotNull() & F.col("film_id").isNotNull()).distinct()
-    nodes = actor.select("actor_id").unionByName(links.select("actor_id")).distinct()
-    labels = nodes.select("actor_id", F.col("actor_id").alias("label"))
-    for round_no in range(1, max_rounds + 1):
-        film_label = (links.join(labels, "actor_id")
-                      .groupBy("film_id").agg(F.min("label").alias("film_label")))
-        offered = (links.join(film_label, "film_id")
-                   .groupBy("actor_id").agg(F.min("film_label").alias("offered")))
-        updated = _cut(labels.join(offered, "actor_id", "left")
-                       .select("actor_id", F.least("label", "offered").alias("label"),
-                               F.coalesce(F.col("offered") < F.col("label"), F.lit(False))
-                               .alias("_moved")), round_no)
-        labels = updated.select("actor_id", "label")
-        if updated.filter("_moved").limit(1).count() == 0:
-            break
+    films (an actor in no film is alone). The film need not exist in the catalogue.
+
+    A film links each of its actors with the smallest of them, which connects the cast without
+    naming all pairs.
+    """
+    cast = film_actor.select("actor_id", "film_id").filter(
+        F.col("actor_id").isNotNull() & F.col("film_id").isNotNull())
+    first = cast.groupBy("film_id").agg(F.min("actor_id").alias("dst"))
+    links = cast.join(first, "film_id").select(F.col("actor_id").alias("src"), "dst")
+    labels = connected_components(links).withColumnRenamed("node", "actor_id")
     return (actor.select("actor_id").join(labels, "actor_id", "left")
-            .select("actor_id", F.coalesce("label", "actor_id").alias("component_id")))
+            .select("actor_id", F.coalesce("component", "actor_id").alias("component_id")))
 
 
 def most_prolific_actor(film_actor: DataFrame) -> DataFrame:
@@ -87,27 +117,3 @@ def costar_distance(actor: DataFrame, film_actor: DataFrame, source: int | None
                        hop)
         frontier = nxt
     return actor.select("actor_id").join(reached, "actor_id", "left")
-
-
-def min_label_components(nodes: DataFrame, edges: DataFrame,
-                         max_rounds: int = 10_000) -> DataFrame:
-    """Connected components of an undirected graph: per ``node``, ``component`` = the smallest
-    node id it is connected to. ``nodes`` has a ``node`` column, ``edges`` ``src`` and ``dst``."""
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .filter(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct())
-    labels = nodes.select("node", F.col("node").alias("component"))
-    if both.limit(1).count() == 0:
-        return labels
-    for round_no in range(1, max_rounds + 1):
-        offered = (both.join(labels.withColumnRenamed("node", "src"), "src")
-                   .groupBy(F.col("dst").alias("node"))
-                   .agg(F.min("component").alias("offered")))
-        updated = _cut(labels.join(offered, "node", "left")
-                       .select("node", F.least("component", "offered").alias("component"),
-                               F.coalesce(F.col("offered") < F.col("component"), F.lit(False))
-                               .alias("_moved")), round_no)
-        labels = updated.select("node", "component")
-        if updated.filter("_moved").limit(1).count() == 0:
-            break
-    return labels

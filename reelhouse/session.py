@@ -10,7 +10,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. AQE is on by default in current Spark; it is stated here so
 # that a cluster profile that turned it off gets it back for these jobs.
@@ -72,5 +72,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(checkpoint_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a table under the checkpoint folder and read it back.
+
+    Unlike ``checkpoint()``, later reads take only the columns they need.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
