@@ -131,8 +131,8 @@ def recount_edited(counted: DataFrame, edits: Column, tokenizer_file: str) -> Da
 
     ``edits`` is an array of (start, end, replacement), in characters of the old text, that do not
     overlap; positions past the end count as the end. Rows without edits keep their trees. Returns
-    the columns of ``counted`` for the new texts, with n_edits and encoded_letters, the
-    characters that had to be encoded.
+    the columns of ``counted`` for the new texts, with tokens_before (the count of the old text),
+    n_edits and encoded_letters, the characters that had to be encoded.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = counted.sparkSession.sparkContext.broadcast(file.read())
@@ -147,6 +147,7 @@ def recount_edited(counted: DataFrame, edits: Column, tokenizer_file: str) -> Da
         for batch in batches:
             rows = batch.to_pylist()
             for row in rows:
+                row["tokens_before"] = row["tokens"][1]
                 row["n_edits"], row["encoded_letters"] = len(row["edits"]), 0
                 if row["edits"]:
                     trees = [np.array(row[name]) for name in ("letters", "tokens")]
@@ -156,12 +157,12 @@ def recount_edited(counted: DataFrame, edits: Column, tokenizer_file: str) -> Da
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
                 ("doc_id", pa.int64()), ("text", pa.string()),
                 ("letters", pa.list_(pa.int64())), ("tokens", pa.list_(pa.int64())),
-                ("n_edits", pa.int32()), ("encoded_letters", pa.int64())]))
+                ("tokens_before", pa.int64()), ("n_edits", pa.int32()), ("encoded_letters", pa.int64())]))
 
     known = F.coalesce(edits.cast(EDITS), F.array().cast(EDITS))
     rows = counted.select("doc_id", "text", "letters", "tokens", known.alias("edits"))
-    schema = ("doc_id long, text string, letters array<long>, tokens array<long>, n_edits int, "
-              "encoded_letters long")
+    schema = ("doc_id long, text string, letters array<long>, tokens array<long>, "
+              "tokens_before long, n_edits int, encoded_letters long")
     return rows.mapInArrow(update, schema)
 
 
