@@ -26,34 +26,39 @@ UNITS = ("kg|mg|g|lbs?|oz|tons?|km|cm|mm|m|mi|miles?|ft|feet|in|inch|inches|yard
          "dollars?|euros?|cents?|percent|degrees?")
 
 
-def marked_words(text: Column) -> Column:
-    """The words of a text in lower case, with a mark before names, numbers and units."""
-    text = F.regexp_replace(text, r"(?<=[\p{L}\p{N},;] )(?=\p{Lu}\p{Ll})", NAME)
+def marked(text: Column) -> Column:
+    """A text in lower case, with a mark before each name, number and unit."""
+    text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{L}\p{N},;] .)(?=\p{Ll})", f"{NAME}$0")
     text = F.regexp_replace(text, r"(?<=\d)[.,](?=\d)", "")
     text = F.regexp_replace(text, r"\d+", f" {NUMBER}$0 ")
-    text = F.regexp_replace(F.lower(text), rf"({NUMBER}\d+) +(?=(?:{UNITS})\b)", f"$1 {UNIT}")
-    return F.split(F.trim(F.regexp_replace(text, rf"[^\p{{L}}\p{{N}}{NAME}-{UNIT}]+", " ")), " ")
+    return F.regexp_replace(F.lower(text), rf"({NUMBER}\d+) +(?=(?:{UNITS})\b)", f"$1 {UNIT}")
 
 
-def template(words: Column) -> Column:
-    """Words with only the marks left of placeholders."""
-    return F.split(F.regexp_replace(F.array_join(words, " "), rf"([{NAME}-{UNIT}])\S+", "$1"), " ")
+def words(marked_text: Column) -> Column:
+    """The words of a marked text, placeholders with their values."""
+    return F.array_remove(F.split(marked_text, rf"[^\p{{L}}\p{{N}}{NAME}-{UNIT}]+"), "")
 
 
-def windows(words: Column) -> Column:
+def template(marked_text: Column) -> Column:
+    """The words of a marked text, with only the marks left of placeholders."""
+    return words(F.regexp_replace(marked_text, rf"([{NAME}-{UNIT}])[\p{{L}}\p{{N}}]+", "$1"))
+
+
+def windows(template_words: Column) -> Column:
     """A hash of each run of five words; fewer words are one run, no words give none.
 
-    ``words`` should be a plain column: every window reads it again.
+    Pass a plain column: every window reads it again.
     """
-    runs = F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW),
-                       lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)]))
-    short = F.when(F.get(words, F.lit(0)) != "", F.array(F.xxhash64(words))).otherwise(F.array())
-    return F.when(F.size(words) >= WINDOW, runs).otherwise(short)
+    runs = F.transform(template_words, lambda word, i: F.xxhash64(
+        word, *[F.get(template_words, i + k) for k in range(1, WINDOW)]))
+    size = F.size(template_words)
+    short = F.when(size > 0, F.array(F.xxhash64(template_words))).otherwise(F.array())
+    return F.when(size >= WINDOW, F.slice(runs, 1, size - (WINDOW - 1))).otherwise(short)
 
 
-def _placeholders(words: Column, at: Column) -> Column:
+def _placeholders(all_words: Column, at: Column) -> Column:
     """The placeholders among the five words from ``at``."""
-    return F.filter(F.slice(words, at + 1, WINDOW), lambda w: w.rlike(f"^[{NAME}-{UNIT}]"))
+    return F.filter(F.slice(all_words, at + 1, WINDOW), lambda w: w.rlike(f"^[{NAME}-{UNIT}]"))
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame,
@@ -66,8 +71,9 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame,
     nothing; an item of fewer than five words matches only a text of just those words. Rows with
     equal ids count as one document or item. Other columns are ignored.
     """
-    items = benchmark.select("item_id", marked_words(F.col("text")).alias("item_words"))
-    items = items.select("*", template(F.col("item_words")).alias("item_template"))
+    items = benchmark.select("item_id", marked(F.col("text")).alias("item_text")) \
+        .select("item_id", words(F.col("item_text")).alias("item_words"),
+                template(F.col("item_text")).alias("item_template"))
     items = items.select("*", F.posexplode(windows(F.col("item_template")))
                          .alias("item_at", "window"))
     items = stored(items.select("item_id", "item_at", "window", _placeholders(
@@ -81,17 +87,17 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame,
             .filter(F.col("found_share") >= share)
 
     known = broadcast_if_small(items.select("item_id", "window").distinct(), BROADCAST_WINDOWS)
-    seen = documents.select("doc_id", template(marked_words(F.col("text"))).alias("template")) \
+    seen = documents.select("doc_id", template(marked(F.col("text"))).alias("template")) \
         .select("doc_id", F.explode(windows(F.col("template"))).alias("window")) \
         .join(known, "window")
     likely = stored(shares(seen).select("doc_id", "item_id"), "likely-items")
 
     # Only likely documents are read again for the values behind their placeholders.
     ids = broadcast_if_small(likely.select("doc_id").distinct(), BROADCAST_DOCUMENTS)
-    words = documents.join(ids, "doc_id", "left_semi") \
-        .select("doc_id", marked_words(F.col("text")).alias("words")) \
-        .select("*", template(F.col("words")).alias("template"))
-    places = words.select("doc_id", "words", F.posexplode(windows(F.col("template")))
+    texts = documents.join(ids, "doc_id", "left_semi") \
+        .select("doc_id", marked(F.col("text")).alias("text"))
+    places = texts.select("doc_id", words(F.col("text")).alias("words"),
+                          template(F.col("text")).alias("template")).select("doc_id", "words", F.posexplode(windows(F.col("template")))
                           .alias("at", "window"))
     values = places.select("doc_id", "at", "window",
                            _placeholders(F.col("words"), F.col("at")).alias("values"))

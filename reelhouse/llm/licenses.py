@@ -23,7 +23,7 @@ SPELLINGS = (
     ("fulfilment", "fulfillment"), ("initialise", "initialize"), ("judgement", "judgment"),
     ("labelling", "labeling"), ("labour", "labor"), ("licence", "license"),
     ("licenced", "licensed"), ("licences", "licenses"), ("maximise", "maximize"),
-    ("modelled", "modeled"), ("modelling", "modeling"), ("noncommercial", "non commercial"),
+    ("modelled", "modeled"), ("modelling", "modeling"),
     ("offence", "offense"), ("optimise", "optimize"), ("organisation", "organization"),
     ("organise", "organize"), ("practise", "practice"), ("programme", "program"),
     ("realise", "realize"), ("recognise", "recognize"), ("signalling", "signaling"),
@@ -35,18 +35,27 @@ SPELLINGS = (
 BROADCAST_TEXTS = 100_000
 
 
-def canonical(text: Column) -> Column:
-    """The form that equivalent licence texts share; empty for a text without letters or digits.
+def plain(text: Column) -> Column:
+    """Lower-case words with single spaces, without punctuation, "http(s)://" and lines that only
+    state a copyright; empty for a text without letters or digits."""
+    text = F.regexp_replace(
+        F.lower(text), r"(?m)^[^\p{L}\p{N}©(\n]*(?:copyright\b|\(c\)|©).*$", " ")
+    return F.trim(F.regexp_replace(text, r"https?://|[^\p{L}\p{N}]+", " "))
 
-    Lines that only state a copyright are dropped, as are "http" and "https" before addresses.
-    """
-    plain = F.regexp_replace(F.lower(text), r"(?m)^\W*(?:copyright\b|\(c\)|©).*$", " ")
-    words = F.concat(F.lit(" "), F.regexp_replace(plain, r"https?://|[^\p{L}\p{N}]+", "  "),
-                     F.lit(" "))
-    # Words are two spaces apart, so that each can be replaced with its own two spaces.
+
+def respelled(form: Column) -> Column:
+    """A plain form with one spelling for words that have several."""
+    # Words are set two spaces apart, so that each can be replaced with spaces of its own.
+    words = F.concat(F.lit(" "), F.replace(form, F.lit(" "), F.lit("  ")), F.lit(" "))
     for found, same in SPELLINGS:
         words = F.replace(words, F.lit(f" {found} "), F.lit(f" {same} "))
-    return F.trim(F.regexp_replace(words, r" +", " "))
+    return words
+
+
+def _shape(form: Column) -> list[Column]:
+    """What no respelling changes: the first letter and the number of words."""
+    return [F.left(form, F.lit(1)).alias("initial"),
+            (F.length(form) - F.length(F.replace(form, F.lit(" ")))).alias("spaces")]
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -66,16 +75,23 @@ def find_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
     form all match. A document that is one line is reported as a whole document only. Repeated
     rows are each scanned; other columns are ignored.
     """
-    digests = known.select("license_id", canonical(F.col("text")).alias("form")) \
-        .filter("form != ''").select("license_id", F.sha2("form", 256).alias("digest")).distinct()
-    digests = broadcast_if_small(digests, BROADCAST_TEXTS)
-    text = F.col("text")
-    several = F.filter(F.split(text, r"\r?\n"), lambda line: F.length(line) > 0)
-    lines = F.when(F.size(several) > 1, F.split(text, r"\r?\n")).otherwise(F.array())
-    whole = documents.select("doc_id", F.lit(None).cast("int").alias("line"), "text")
-    parts = documents.select("doc_id", F.posexplode(lines).alias("line", "text"))
-    return whole.unionByName(parts).filter("text is not null") \
-        .select("doc_id", "line", canonical(F.col("text")).alias("form")).filter("form != ''") \
-        .select("doc_id", "line", F.sha2("form", 256).alias("digest")) \
-        .join(digests, "digest") \
-        .select("doc_id", "license_id", F.isnull("line").alias("whole_document"), "line")
+    forms = known.select("license_id", plain(F.col("text")).alias("form")).filter("form != ''")
+    # Never null, so that no check for null makes Spark hash texts of other shapes as well.
+    digest = F.coalesce(F.sha2(respelled(F.col("form")), 256), F.lit("")).alias("digest")
+    digests = broadcast_if_small(forms.select("license_id", digest).distinct(), BROADCAST_TEXTS)
+    shapes = broadcast_if_small(forms.select(*_shape(F.col("form"))).distinct(), BROADCAST_TEXTS)
+
+    lines = documents.select("doc_id", F.transform(F.split("text", r"\r?\n"), plain)
+                             .alias("lines"))
+    # The form of a whole text is that of its lines together, so each is worked out once.
+    filled = F.filter("lines", lambda form: form != "")
+    units = lines.select("doc_id", "lines", filled.alias("filled")).select(
+        "doc_id", F.posexplode(F.concat(
+            F.array(F.array_join("filled", " ")),
+            F.when(F.size("filled") > 1, F.col("lines")).otherwise(F.array()))).alias("at", "form"))
+    # Only the few texts with the shape of a known one are respelled and hashed.
+    known_shape = units.select("doc_id", "at", "form", *_shape(F.col("form"))) \
+        .join(shapes, ["initial", "spaces"], "left_semi")
+    found = known_shape.select("doc_id", "at", digest).join(digests, "digest")
+    return found.select("doc_id", "license_id", (F.col("at") == 0).alias("whole_document"),
+                        F.when(F.col("at") > 0, F.col("at") - 1).alias("line"))
