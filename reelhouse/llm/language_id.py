@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.labelled import held_out, text_rows, training_rows
-from reelhouse.llm.textbatch import LETTERS, SPACES, lower_ascii, utf8, words
+from reelhouse.llm.textbatch import CHUNK, LETTERS, SPACES, lower_ascii, slices, utf8, words
 
 TRAINING_TEXTS = 4000  # bound of the labelled rows that the counts are taken from
 BUCKETS = 1 << 15
@@ -75,7 +75,7 @@ def learn_languages(documents: DataFrame, labels: DataFrame) -> Languages:
     ``labels`` has doc_id and label, the language.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole)):
             texts, names = batch.column(0), batch.column(1).to_pylist()
             for name in set(names):
                 data, offsets = utf8(texts.filter(pa.array([n == name for n in names])))
@@ -147,7 +147,7 @@ def identify_languages(documents: DataFrame, model: Languages,
         names, table, uses = shared.value
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()),
                                    ("lang", pa.string())]))
-        for batch in (w.slice(at, 5000) for w in batches for at in range(0, w.num_rows, 5000)):
+        for batch in (part for whole in batches for part in slices(whole, 4 * CHUNK)):
             data, offsets = utf8(batch.column(1))
             starts, ends, first = words(data, offsets)
             scripts = _word_scripts(data, starts, ends)

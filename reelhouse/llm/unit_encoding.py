@@ -14,8 +14,9 @@ import numpy as np
 
 from reelhouse.llm.textbatch import hash_runs, spread
 
-CACHED_UNITS = 2_000_000
-STEP = 500_000
+CACHED_UNITS = 1_000_000
+STEP = 250_000
+AT_ONCE = 10_000
 
 
 class UnitEncoder:
@@ -44,7 +45,8 @@ class UnitEncoder:
         raw = data.tobytes() if len(keys) > len(data) // 64 else None
         texts = [(raw[a:b] if raw else data[a:b].tobytes()).decode("utf-8", "replace")
                  for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        codes = self._encode(texts)
+        codes = [code for at in range(0, len(texts), AT_ONCE)
+                 for code in self._encode(texts[at:at + AT_ONCE])]
         sizes = np.fromiter(map(len, codes), np.int64, len(codes))
         ids = np.fromiter((i for code in codes for i in code), np.uint32, int(sizes.sum()))
         first = len(self._ids) + np.cumsum(sizes) - sizes
