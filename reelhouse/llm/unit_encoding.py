@@ -14,9 +14,9 @@ import numpy as np
 
 from reelhouse.llm.textbatch import hash_runs, spread
 
-CACHED_UNITS = 1_000_000
-STEP = 250_000
-AT_ONCE = 10_000
+CACHED_UNITS = 600_000
+STEP = 150_000
+AT_ONCE = 5_000
 
 
 class UnitEncoder:
@@ -92,7 +92,7 @@ def encode_texts(encoder: UnitEncoder, data: np.ndarray, starts: np.ndarray, end
     return np.concatenate(ids), np.cumsum(np.concatenate(sizes))[first_units]
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def byte_level_encoder(definition: str) -> UnitEncoder:
     """A worker's encoder for a byte-level BPE tokenizer given as the text of its JSON file.
 
