@@ -37,6 +37,9 @@ def insensitive(col: Column | str) -> Column:
 
 
 def word_tokens(col: Column | str) -> Column:
-    """Lower-cased word tokens of a text; an empty array for NULL text."""
-    return F.coalesce(F.regexp_extract_all(F.lower(_c(col)), F.lit(WORD_PATTERN), 0),
+    """Lower-cased word tokens of a text; an empty array for NULL text.
+
+    The text is split first, as lower case can add characters that are no letters.
+    """
+    return F.coalesce(F.transform(F.regexp_extract_all(_c(col), F.lit(WORD_PATTERN), 0), F.lower),
                       F.array().cast("array<string>"))

@@ -24,27 +24,16 @@ def rentals_at_stores(rental: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def approx_distinct_customers_by_store_month(rental: DataFrame, inventory: DataFrame,
-                                             rsd: float = 0.01,
-                                             exact_rows: int = 50_000) -> DataFrame:
+                                             bits: int = 14) -> DataFrame:
     """Per rental month and store of the copy: estimated distinct customers.
 
-    Groups with at most ``exact_rows`` rentals are counted exactly (their shuffle is bounded by
-    that size, and on small counts a sketch's register collisions would show); larger groups get
-    a HyperLogLog++ estimate with relative standard deviation ``rsd``. The list of small groups is
-    bounded by months times stores and is broadcast to split the rows.
+    Every group is summed up in a HyperLogLog sketch of at most 2**``bits`` registers, which stays
+    small and exact while a group has few customers. With 14 bits the relative standard error of
+    large groups is below 1 %.
     """
-    rows = (rentals_at_stores(rental.select("inventory_id", "customer_id", "rental_date"),
-                              inventory)
-            .select(month_key("rental_date").alias("year_month"), "store_id", "customer_id"))
-    keys = ["year_month", "store_id"]
-    small = (rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-             .filter(F.col("_rows") <= exact_rows).select(*keys))
-    exact = (rows.join(F.broadcast(small), keys, "left_semi")
-             .groupBy(*keys).agg(F.count_distinct("customer_id").alias("customers")))
-    sketched = (rows.join(F.broadcast(small), keys, "left_anti")
-                .groupBy(*keys).agg(F.approx_count_distinct("customer_id", rsd)
-                                    .alias("customers")))
-    return exact.unionByName(sketched)
+    rows = rentals_at_stores(rental.select("inventory_id", "customer_id", "rental_date"), inventory)
+    return rows.groupBy(month_key("rental_date").alias("year_month"), "store_id").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", bits)).alias("customers"))
 
 
 def approx_rental_hours_quantiles(rental: DataFrame, inventory: DataFrame,

@@ -1,6 +1,6 @@
 """Dimension builds: calendar, customer, category, film, actor and store.
 
-Every dimension is keyed 1..n in natural-key order by :func:`assign_surrogate_keys`. Geography is
+Every dimension is keyed by its natural id, which needs no numbering pass. Geography is
 flattened with left joins so members without an address are kept. The calendar is generated from
 three scalars (first rental day, last return day, last payment day) and has at most one row per
 day, which is what lets later joins broadcast it safely.
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import day_key, english_day_name, english_month_name, is_weekend
 from ..functions.text import full_name
-from .keys import assign_surrogate_keys
 
 # A calendar holds at most one row per day of the date type's range (years 1 to 9999), so its size
 # is bounded whatever the data volume, and joins may broadcast it without counting it first.
@@ -73,15 +72,14 @@ def dim_customer(patron: DataFrame, address: DataFrame) -> DataFrame:
                     .alias("customer_status"),
                     "address", "city", "postal_code", "country", "store_id",
                     F.col("create_date").alias("date_created")))
-    keyed = assign_surrogate_keys(rows, "customer_id", "customer_key",
-                                  key_values=patron.select("customer_id"))
+    keyed = rows.withColumn("customer_key", F.col("customer_id").cast("long"))
     return keyed.select("customer_key", *[c for c in rows.columns])
 
 
 def dim_category(film_category: DataFrame) -> DataFrame:
     """One row per category id; the smallest name in byte order when an id carries several."""
     rows = film_category.groupBy("category_id").agg(F.min("name").alias("category_name"))
-    keyed = assign_surrogate_keys(rows, "category_id", "category_key")
+    keyed = rows.withColumn("category_key", F.col("category_id").cast("long"))
     return keyed.select("category_key", "category_id", "category_name")
 
 
@@ -100,14 +98,14 @@ def dim_film(film: DataFrame, film_category: DataFrame) -> DataFrame:
     rows = (film.join(film_category_labels(film_category), "film_id", "left")
             .select("film_id", "title", "description", "release_year", "language_id", "rating",
                     "length", "rental_duration", "rental_rate", "replacement_cost", "category"))
-    keyed = assign_surrogate_keys(rows, "film_id", "film_key", key_values=film.select("film_id"))
+    keyed = rows.withColumn("film_key", F.col("film_id").cast("long"))
     return keyed.select("film_key", *rows.columns)
 
 
 def dim_actor(actor: DataFrame) -> DataFrame:
     """One row per actor, names exactly as given."""
     rows = actor.select("actor_id", "first_name", "last_name")
-    keyed = assign_surrogate_keys(rows, "actor_id", "actor_key")
+    keyed = rows.withColumn("actor_key", F.col("actor_id").cast("long"))
     return keyed.select("actor_key", "actor_id", "first_name", "last_name")
 
 
@@ -119,6 +117,5 @@ def dim_store(store: DataFrame, address: DataFrame, staff: DataFrame) -> DataFra
     rows = (store.join(addr, "address_id", "left")
             .join(manager, "manager_staff_id", "left")
             .select("store_id", "address", "city", "country", "manager_name"))
-    keyed = assign_surrogate_keys(rows, "store_id", "store_key",
-                                  key_values=store.select("store_id"))
+    keyed = rows.withColumn("store_key", F.col("store_id").cast("long"))
     return keyed.select("store_key", "store_id", "address", "city", "country", "manager_name")

@@ -12,12 +12,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_key
+from .keys import assign_surrogate_keys
 
 CHURN_FEATURES = ["recency_days", "tenure_days", "log_rentals", "log_spend", "open_share",
                   "active_span_days", "rentals_per_month", "late_share", "avg_payment",
@@ -54,6 +55,8 @@ def patron_features(patron: DataFrame, rental: DataFrame, payment: DataFrame) ->
                            F.datediff(as_of, "create_date")).cast("double").alias("recency_days"),
                 F.greatest(F.datediff(as_of, "create_date"), F.lit(0)).cast("double")
                 .alias("tenure_days"),
+                F.coalesce("rentals", F.lit(0)).alias("rentals"),
+                F.coalesce("spend", F.lit(0.0)).alias("spend"),
                 F.log1p(n).alias("log_rentals"),
                 F.log1p(F.greatest(F.coalesce("spend", F.lit(0.0)), F.lit(0.0)))
                 .alias("log_spend"),
@@ -113,53 +116,65 @@ def patron_segments(features: DataFrame, k: int = 4, seed: int = 7) -> DataFrame
     model = pipeline.fit(features)
     return model.transform(features).select(
         "customer_id", F.col("segment").cast("int").alias("segment"), "recency_days",
-        F.expm1("log_rentals").cast("long").alias("rentals"),
-        F.expm1("log_spend").alias("spend"))
+        "rentals", "spend")
 
 
-def film_recommendations(rental: DataFrame, inventory: DataFrame, n: int = 10,
-                         heavy_threshold: int = 200, seed: int = 7) -> DataFrame:
-    """Top ``n`` films per patron among films the patron has not rented, from implicit-feedback
-    ALS on rental counts.
+def film_recommendations(patron: DataFrame, film: DataFrame, rental: DataFrame,
+                         inventory: DataFrame, n: int = 10, tastes: int = 50,
+                         seed: int = 7) -> DataFrame:
+    """Top ``n`` films per patron among films the patron has not rented, learned from rental
+    counts by implicit-feedback ALS.
 
-    Exclusion is exact: patrons with fewer than ``heavy_threshold`` rented films get their top
-    ``n + heavy_threshold`` candidates, enough to keep ``n`` after removing what they rented;
-    the few heavier patrons are scored against every film.
+    Patrons are clustered by their ALS factors into ``tastes``, and the films ranked once for each
+    taste. A patron takes as many films from the top of that ranking as they have rented, and
+    ``n`` more, so that ``n`` are left when the rented ones are taken out. The work grows with
+    the rentals, not with patrons times films. Only patrons and films in their tables take part.
     """
     plays = (rental.select("customer_id", "inventory_id")
              .join(inventory.select("inventory_id", "film_id"), "inventory_id")
-             .groupBy("customer_id", "film_id").agg(F.count(F.lit(1)).cast("float")
-                                                    .alias("plays")))
-    als = ALS(userCol="customer_id", itemCol="film_id", ratingCol="plays", implicitPrefs=True,
-              rank=16, maxIter=10, regParam=0.05, alpha=10.0, seed=seed,
-              coldStartStrategy="drop", nonnegative=True)
-    model = als.fit(plays.withColumn("customer_id", F.col("customer_id").cast("int"))
-                    .withColumn("film_id", F.col("film_id").cast("int")))
-    rented_count = plays.groupBy("customer_id").agg(F.count(F.lit(1)).alias("seen"))
-    light = model.recommendForAllUsers(n + heavy_threshold)
-    heavy_users = (rented_count.filter(F.col("seen") >= heavy_threshold)
-                   .select(F.col("customer_id").cast("int").alias("customer_id")))
-    n_films = model.itemFactors.count()
-    heavy = model.recommendForUserSubset(heavy_users, max(n_films, 1))
-    candidates = (light.join(heavy_users, "customer_id", "left_anti").unionByName(heavy)
-                  .select(F.col("customer_id").cast("long").alias("customer_id"),
-                          F.explode("recommendations").alias("r"))
-                  .select("customer_id", F.col("r.film_id").cast("long").alias("film_id"),
-                          F.col("r.rating").cast("double").alias("score")))
-    unseen = candidates.join(plays.select("customer_id", "film_id"), ["customer_id", "film_id"],
-                             "left_anti")
-    rank = F.row_number().over(Window.partitionBy("customer_id")
-                               .orderBy(F.col("score").desc(), F.col("film_id")))
+             .join(patron.select("customer_id"), "customer_id", "left_semi")
+             .join(film.select("film_id"), "film_id", "left_semi")
+             .groupBy("customer_id", "film_id").agg(F.count(F.lit(1)).alias("plays")))
+    # ALS wants ids in the int range, whatever the ids of the tables are.
+    users = assign_surrogate_keys(plays.select("customer_id").distinct(), "customer_id", "user")
+    items = assign_surrogate_keys(film.select("film_id").distinct(), "film_id", "item")
+    numbered = plays.join(users, "customer_id").join(items, "film_id").select(
+        F.col("user").cast("int"), F.col("item").cast("int"), F.col("plays").cast("float"))
+    if numbered.isEmpty():
+        return plays.select("customer_id", "film_id", F.lit(1).alias("rank"),
+                            F.lit(0.0).alias("score")).limit(0)
+    model = ALS(userCol="user", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=16,
+                maxIter=10, regParam=0.05, alpha=10.0, seed=seed, nonnegative=True).fit(numbered)
+    factors = model.userFactors.select("id", array_to_vector("features").alias("features"))
+    clusters = KMeans(k=tastes, seed=seed, maxIter=20, predictionCol="taste").fit(factors)
+    centres = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("taste"), F.array(*map(F.lit, map(float, c))).alias("centre"))
+        for i, c in enumerate(clusters.clusterCenters())])).alias("t")
+    liking = F.aggregate(F.zip_with("t.centre", "features", lambda a, b: a * b), F.lit(0.0),
+                         lambda total, x: total + x)
+    ranked = model.itemFactors.select("id", "features", centres).select(
+        F.col("id").alias("item"), "t.taste", liking.alias("score"))
+    order = Window.partitionBy("taste").orderBy(F.col("score").desc(), "item")
+    ranked = ranked.withColumn("place", F.row_number().over(order))
+    seen = plays.groupBy("customer_id").agg(F.count(F.lit(1)).cast("int").alias("seen"))
+    places = clusters.transform(factors).select(F.col("id").alias("user"), "taste") \
+        .join(users, "user").join(seen, "customer_id") \
+        .select("customer_id", "taste", F.explode(F.sequence(F.lit(1), F.col("seen") + n))
+                .alias("place"))
+    unseen = places.join(ranked, ["taste", "place"]).join(items, "item") \
+        .join(plays.select("customer_id", "film_id"), ["customer_id", "film_id"], "left_anti")
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
     return (unseen.withColumn("rank", rank).filter(F.col("rank") <= n)
             .select("customer_id", "film_id", F.col("rank").cast("int"), "score"))
 
 
 def monthly_rental_forecast(rental: DataFrame, inventory: DataFrame,
-                            horizon: int = 3, history_months: int = 24) -> DataFrame:
+                            horizon: int = 3, half_life: float = 12.0) -> DataFrame:
     """Rentals per store for the ``horizon`` months after the last month in the data.
 
-    Per store, a least-squares trend over the last ``history_months`` months (closed form from
-    grouped sums) times a month-of-year seasonal index (the month's mean over the store's mean).
+    Per store, a least-squares trend over all months (closed form from grouped sums), in which a
+    month weighs half as much as one ``half_life`` months later, times a month-of-year seasonal
+    index (the month's mean over the store's mean).
     Everything is grouped aggregates over a table of one row per store and month.
     """
     monthly = (rental.select("inventory_id", "rental_date")
@@ -169,13 +184,14 @@ def monthly_rental_forecast(rental: DataFrame, inventory: DataFrame,
     t = (F.floor(F.col("year_month") / 100) * 12 + F.col("year_month") % 100 - 1)
     monthly = monthly.withColumn("t", t.cast("long")).withColumn("moy", F.col("year_month") % 100)
     last_t = monthly.agg(F.max("t")).scalar()
-    recent = monthly.filter(F.col("t") > last_t - history_months)
-    fit = (recent.groupBy("store_id")
-           .agg(F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("rentals").alias("sy"),
-                F.sum(F.col("t") * F.col("t")).alias("stt"),
-                F.sum(F.col("t") * F.col("rentals")).alias("sty"), F.avg("rentals").alias("mean")))
+    w = F.pow(F.lit(0.5), (last_t - F.col("t")) / F.lit(half_life))
+    fit = (monthly.withColumn("w", w).groupBy("store_id")
+           .agg(F.sum("w").alias("n"), F.sum(F.col("w") * F.col("t")).alias("st"),
+                F.sum(F.col("w") * F.col("rentals")).alias("sy"),
+                F.sum(F.col("w") * F.col("t") * F.col("t")).alias("stt"),
+                F.sum(F.col("w") * F.col("t") * F.col("rentals")).alias("sty")))
     denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom) \
+    slope = F.when(F.abs(denom) > 1e-6, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom) \
         .otherwise(F.lit(0.0))
     fit = (fit.withColumn("slope", slope)
            .withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n")))

@@ -1,5 +1,5 @@
--- The star tables in plain SQL over the landed tables: redeliveries removed, dimensions numbered
--- 1..n by natural key, facts keyed by their own id. Other statements in this folder that start
+-- The star tables in plain SQL over the landed tables: redeliveries removed, dimensions and
+-- facts keyed by their own ids. Other statements in this folder that start
 -- with the line "-- star" are appended to this one.
 WITH
 r AS (SELECT DISTINCT * FROM rental),
@@ -22,14 +22,14 @@ dim_date AS (
   FROM days
 ),
 dim_customer AS (
-  SELECT row_number() OVER (ORDER BY c.customer_id)::BIGINT AS customer_key, c.customer_id,
+  SELECT c.customer_id AS customer_key, c.customer_id,
          c.first_name, c.last_name, c.email,
          CASE WHEN c.active THEN 'active' ELSE 'inactive' END AS customer_status,
          a.address, a.city, a.postal_code, a.country, c.store_id, c.create_date AS date_created
   FROM patron c LEFT JOIN address a ON a.address_id = c.address_id
 ),
 dim_category AS (
-  SELECT row_number() OVER (ORDER BY category_id)::BIGINT AS category_key, category_id,
+  SELECT category_id AS category_key, category_id,
          category_name
   FROM (SELECT category_id, min(name) AS category_name FROM film_category GROUP BY category_id)
 ),
@@ -38,18 +38,18 @@ film_labels AS (
   FROM film_category WHERE name IS NOT NULL GROUP BY film_id
 ),
 dim_film AS (
-  SELECT row_number() OVER (ORDER BY f.film_id)::BIGINT AS film_key, f.film_id, f.title,
+  SELECT f.film_id AS film_key, f.film_id, f.title,
          f.description, f.release_year, f.language_id, f.rating, f.length, f.rental_duration,
          f.rental_rate, f.replacement_cost, l.category
   FROM film f LEFT JOIN film_labels l ON l.film_id = f.film_id
 ),
 dim_actor AS (
-  SELECT row_number() OVER (ORDER BY actor_id)::BIGINT AS actor_key, actor_id, first_name,
+  SELECT actor_id AS actor_key, actor_id, first_name,
          last_name
   FROM actor
 ),
 dim_store AS (
-  SELECT row_number() OVER (ORDER BY s.store_id)::BIGINT AS store_key, s.store_id, a.address,
+  SELECT s.store_id AS store_key, s.store_id, a.address,
          a.city, a.country, m.first_name || ' ' || m.last_name AS manager_name
   FROM store s LEFT JOIN address a ON a.address_id = s.address_id
                LEFT JOIN staff m ON m.staff_id = s.manager_staff_id

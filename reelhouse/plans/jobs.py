@@ -458,7 +458,7 @@ def patron_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
 def film_recommendations(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Top ``n`` unrented films per patron from implicit ALS."""
     s = source_for(spark, root)
-    return M.film_recommendations(s.rental, s.inventory, n)
+    return M.film_recommendations(s.patron, s.film, s.rental, s.inventory, n)
 
 
 def monthly_rental_forecast(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:

@@ -62,6 +62,8 @@ RETURN SELECT c.customer_id, c.store_id, c.first_name, c.last_name, c.email, c.a
        FROM patron c JOIN payment p ON p.customer_id = c.customer_id
        WHERE p.payment_date >= add_months(trunc(today, 'MM'), -1)
          AND p.payment_date < trunc(today, 'MM')
+         AND assert_true(min_purchases <> 0 AND min_amount <> 0,
+                         'the reward thresholds must not be zero') IS NULL
        GROUP BY c.customer_id, c.store_id, c.first_name, c.last_name, c.email, c.address_id,
                 c.active, c.create_date, c.last_update
        HAVING count(*) > min_purchases AND sum(p.amount) > min_amount""",

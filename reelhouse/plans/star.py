@@ -1,11 +1,9 @@
 """The star schema as a set of DataFrames built from the source model.
 
 :func:`build_star` wires the dimension, fact and rollup builders in dependency order and returns
-lazy DataFrames. :func:`star_for` memoizes one star per session and source folder and persists its
-tables, so several reports in one session share one load instead of each re-running it; persisted
-blocks lost with an executor are recomputed from their lineage. For a durable, lineage-free star,
-write it with :func:`reelhouse.plans.warehouse.build_warehouse` and read it back with
-:func:`reelhouse.plans.warehouse.read_star`.
+lazy DataFrames. Reports take the star of :func:`star_for`, which reads a published warehouse where
+there is one, so that many reports share one load (see
+:func:`reelhouse.plans.warehouse.build_warehouse`).
 """
 
 from __future__ import annotations
@@ -18,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators import dimensions as D
 from ..operators import facts as Fa
 from ..operators import rollups as R
+from ..sources.ingest import clean_source
 from ..sources.landing import Source, read_source
+from . import tables
 
 
 @dataclass
@@ -71,25 +71,35 @@ def build_star(src: Source, persist: bool = False) -> Star:
     )
 
 
-_sources: dict[tuple[int, str], Source] = {}
-_stars: dict[tuple[int, str], Star] = {}
-
-
-def _token(spark: SparkSession, root: str) -> tuple[int, str]:
-    return (id(spark._jsparkSession), root.rstrip("/"))
-
-
 def source_for(spark: SparkSession, root: str) -> Source:
-    """The source model for ``root``, shared by every job in this session."""
-    token = _token(spark, root)
-    if token not in _sources:
-        _sources[token] = read_source(spark, root)
-    return _sources[token]
+    """The source model for ``root``: its newest published ingestion, or the landed tables."""
+    version = tables.latest_version(spark, root)
+    if version and tables.has_table(spark, f"{root}/{version}/source/rental"):
+        return clean_source(spark, root)
+    return read_source(spark, root)
 
 
 def star_for(spark: SparkSession, root: str) -> Star:
-    """The star built from the source tables under ``root``, shared within this session."""
-    token = _token(spark, root)
-    if token not in _stars:
-        _stars[token] = build_star(source_for(spark, root), persist=True)
-    return _stars[token]
+    """The star for ``root``: its newest published warehouse, or one built from the source.
+
+    It is looked up anew for each call, so rows that another process lands or publishes are seen.
+    """
+    version = tables.latest_version(spark, root)
+    if version and tables.has_table(spark, f"{root}/{version}/dim_date"):
+        return read_star(spark, root)
+    return build_star(source_for(spark, root))
+
+
+def read_star(spark: SparkSession, target_root: str) -> Star:
+    """The newest published star under ``target_root``, with each table's own columns."""
+    version = tables.latest_version(spark, target_root)
+    if version is None:
+        raise FileNotFoundError(f"no published star under {target_root}")
+    read = {}
+    for name in STAR_TABLES:
+        df = spark.read.parquet(f"{target_root}/{version}/{name}")
+        read[name] = df.drop(tables.PARTITION_COLUMN) if name in FACTS else df
+    for name in ROLLUPS:
+        cols = [c for c in read[name].columns if c != tables.PARTITION_COLUMN]
+        read[name] = read[name].select(tables.PARTITION_COLUMN, *cols)
+    return Star(**read)

@@ -17,6 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Facts and rollups are stored in one folder per month.
+PARTITION_COLUMN = "year_month"
+
+
 def new_version() -> str:
     """A version name that sorts after every earlier one."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
@@ -43,6 +47,22 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     return found[-1] if found else None
 
 
+def has_table(spark: SparkSession, path: str) -> bool:
+    """Whether there is a Parquet table at ``path``."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
+def committed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write was completed, by their ``_SUCCESS`` marker."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return sorted(f.getPath().getParent().toString() for f in files.globStatus(path) or [])
+
+
 def publish_new_version(df: DataFrame, base: str, name: str,
                         partition_by: list[str] | None = None) -> str:
     """Write ``df`` as a new version of table ``name`` under ``base`` and publish it; returns the

@@ -23,10 +23,10 @@ from ..operators import source_views as SV
 from ..sources.landing import Source, read_source
 from . import tables as T
 from .sql_functions import register_routines
-from .star import DIMENSIONS, FACTS, ROLLUPS, STAR_TABLES, Star
+from .star import DIMENSIONS, FACTS, ROLLUPS, Star, read_star
+from .tables import PARTITION_COLUMN
 
 # Month partition column of the facts (derived from their day key) and of the rollups.
-PARTITION_COLUMN = "year_month"
 
 
 def _write(df: DataFrame, path: str, partition: str | None) -> None:
@@ -93,21 +93,6 @@ def load_report(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def read_star(spark: SparkSession, target_root: str) -> Star:
-    """The newest published star under ``target_root``, with each table's own columns."""
-    version = T.latest_version(spark, target_root)
-    if version is None:
-        raise FileNotFoundError(f"no published star under {target_root}")
-    tables = {}
-    for name in STAR_TABLES:
-        df = spark.read.parquet(f"{target_root}/{version}/{name}")
-        tables[name] = df.drop(PARTITION_COLUMN) if name in FACTS else df
-    for name in ROLLUPS:
-        cols = [c for c in tables[name].columns if c != PARTITION_COLUMN]
-        tables[name] = tables[name].select(PARTITION_COLUMN, *cols)
-    return Star(**tables)
-
-
 def export_facts_by_month(spark: SparkSession, fact_rental: DataFrame, fact_payment: DataFrame,
                           target_root: str) -> DataFrame:
     """Write the facts as ``fact=…/year_month=…`` folders, replacing only the months being

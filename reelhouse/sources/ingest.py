@@ -90,7 +90,8 @@ def clean_source(spark: SparkSession, target_root: str):
     """The source model from the newest published ingestion under ``target_root``.
 
     Those tables hold each distinct row once already, so no deduplication shuffle is planned;
-    this is the reader to use for repeated jobs over very large extracts.
+    this is the reader to use for repeated jobs over very large extracts. Rows that were set aside
+    for breaking a rule are part of the source all the same: reports must not lose them.
     """
     from .landing import Source
 
@@ -98,6 +99,7 @@ def clean_source(spark: SparkSession, target_root: str):
     if version is None:
         raise FileNotFoundError(f"no published ingestion under {target_root}")
     tables = {name: spark.read.schema(SOURCE_SCHEMAS[name])
-              .parquet(f"{target_root}/{version}/source/{name}")
+              .parquet(*(f"{target_root}/{version}/{part}/{name}"
+                         for part in ("source", "quarantine")))
               for name in SOURCE_TABLES}
     return Source(tables=tables, root=target_root, raw=tables)

@@ -24,12 +24,12 @@ from .sinks import SummedTable, VersionedTable
 
 def read_feed(spark: SparkSession, folder: str, name: str,
               files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` (``name*.parquet``) arriving in ``folder``."""
-    reader = (spark.readStream.schema(SOURCE_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    """Stream the table ``name`` arriving in ``folder``: files ``name*.parquet``, or folders of
+    part files with such names."""
+    reader = spark.readStream.schema(SOURCE_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{name}*.parquet")
 
 
 @dataclass

@@ -10,19 +10,17 @@ replace-by-key write. A replay therefore rewrites identical rows.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..plans.tables import committed_folders
+
 _PART = "_part"
 
 
 def committed(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path`` if a write to it was committed, else None."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    """The table at ``path`` if a write to it was completed, else None."""
+    return spark.read.parquet(path) if committed_folders(spark, path) else None
 
 
 class SummedTable:
@@ -48,7 +46,11 @@ class SummedTable:
         staged_path = f"{self.path}/_staging/batch={batch_id}"
         staged = committed(spark, staged_path)
         if staged is None:
-            self._merged(deltas).write.mode("overwrite").parquet(staged_path)
+            deltas = deltas.persist()
+            try:
+                self._merged(deltas).write.mode("overwrite").parquet(staged_path)
+            finally:
+                deltas.unpersist()
             staged = spark.read.parquet(staged_path)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(_PART).parquet(self.data_path))
@@ -77,26 +79,24 @@ class VersionedTable:
         self.start = start
 
     def latest(self, spark: SparkSession) -> DataFrame:
-        versions = committed(spark, f"{self.path}/versions")
-        if versions is None:
-            return self.start(spark)
-        last = versions.agg(F.max("batch")).first()[0]
-        return versions.filter(F.col("batch") == last).drop("batch")
+        return self._before(spark, None)
 
     def apply(self, rows: DataFrame, batch_id: int, step) -> None:
         spark = rows.sparkSession
         target = f"{self.path}/versions/batch={batch_id}"
         if committed(spark, target) is not None:
             return
-        previous = self._before(spark, batch_id)
-        step(previous, rows).write.mode("overwrite").parquet(target)
-
-    def _before(self, spark: SparkSession, batch_id: int) -> DataFrame:
-        versions = committed(spark, f"{self.path}/versions")
-        if versions is None:
-            return self.start(spark)
-        earlier = versions.filter(F.col("batch") < batch_id)
-        last = earlier.agg(F.max("batch")).first()[0]
-        if last is None:
+        rows = rows.persist()
+        try:
+            step(self._before(spark, batch_id), rows).write.mode("overwrite").parquet(target)
+        finally:
+            rows.unpersist()
+
+    def _before(self, spark: SparkSession, batch_id: int | None) -> DataFrame:
+        """The newest completed version, of those before ``batch_id`` if it is given."""
+        folders = committed_folders(spark, f"{self.path}/versions/batch=*")
+        batches = [n for n in (int(f.rpartition("=")[2]) for f in folders)
+                   if batch_id is None or n < batch_id]
+        if not batches:
             return self.start(spark)
-        return earlier.filter(F.col("batch") == last).drop("batch")
+        return spark.read.parquet(f"{self.path}/versions/batch={max(batches)}")

@@ -179,11 +179,16 @@ def test_segments_recommendations_and_forecast(spark, sf001):
     segments = jobs.patron_segments(spark, sf001, k=4).collect()
     assert len(segments) == src.patron.count()
     assert {r.segment for r in segments} <= {0, 1, 2, 3}
+    rented_by = {r.customer_id: r["count"]
+                 for r in src.rental.groupBy("customer_id").count().collect()}
+    assert all(r.rentals == rented_by.get(r.customer_id, 0) for r in segments)
     recs = jobs.film_recommendations(spark, sf001, n=5)
     rented = (src.rental.join(src.inventory, "inventory_id")
               .select("customer_id", "film_id").distinct())
     assert recs.join(rented, ["customer_id", "film_id"]).count() == 0
     assert recs.groupBy("customer_id").count().agg(F.max("count")).first()[0] <= 5
+    assert recs.join(src.patron, "customer_id", "left_anti").count() == 0
+    assert recs.join(src.film, "film_id", "left_anti").count() == 0
     forecast = jobs.monthly_rental_forecast(spark, sf001, horizon=3).collect()
     per_store = Counter(r.store_id for r in forecast)
     assert set(per_store.values()) == {3}
@@ -191,14 +196,17 @@ def test_segments_recommendations_and_forecast(spark, sf001):
 
 
 def test_sketched_groups_stay_within_bounds(spark, sf001):
-    # Force every group through the sketch to check its error, not only the exact path.
     src = jobs.source_for(spark, sf001)
-    exact = {(r.year_month, r.store_id): r.customers for r in
-             analytics.approx_distinct_customers_by_store_month(src.rental, src.inventory,
-                                                                exact_rows=10**9).collect()}
-    sketched = {(r.year_month, r.store_id): r.customers for r in
-                analytics.approx_distinct_customers_by_store_month(src.rental, src.inventory,
-                                                                   exact_rows=0).collect()}
-    assert set(exact) == set(sketched)
-    big = [k for k, n in exact.items() if n >= 50]
-    assert all(abs(sketched[k] - exact[k]) <= 0.10 * exact[k] for k in big)
+    exact = Counter()
+    for r in (src.rental.join(src.inventory, "inventory_id").select(
+            F.date_format("rental_date", "yyyyMM").cast("int").alias("m"), "store_id",
+            "customer_id").distinct().groupBy("m", "store_id").count().collect()):
+        exact[r.m, r.store_id] = r["count"]
+    found = jobs.approx_distinct_customers_by_store_month(spark, sf001).collect()
+    assert {(r.year_month, r.store_id): r.customers for r in found} == exact
+    # Made-up rentals: one store and month with 60,000 customers.
+    many = spark.range(60_000).select(F.lit(1).alias("inventory_id"), F.col("id").alias(
+        "customer_id"), F.lit("2024-05-06").cast("timestamp_ntz").alias("rental_date"))
+    large = analytics.approx_distinct_customers_by_store_month(
+        many, src.inventory.limit(1).withColumn("inventory_id", F.lit(1))).first()
+    assert abs(large.customers - 60_000) <= 0.02 * 60_000

@@ -1,6 +1,7 @@
 """Jobs that write: warehouse rebuilds, publishing, month-partitioned export and ingestion."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -155,18 +156,35 @@ def test_sql_routines_agree_with_the_dataframe_forms(spark, sf0001):
         f"SELECT * FROM film_in_stock({copy.film_id}, {copy.store_id})").collect()} == ins
 
 
-def test_clean_source_builds_the_same_star(spark, sf0001, tmp_path):
-    from reelhouse.plans.star import build_star
-
-    out = str(tmp_path / "landed")
-    ingest.ingest_source_tables(spark, sf0001, out)
+@pytest.mark.parametrize("name", ["sf001", "odd"])
+def test_clean_source_builds_the_same_star(spark, request, tmp_path, name):
+    root, out = request.getfixturevalue(name), str(tmp_path / "landed")
+    ingest.ingest_source_tables(spark, root, out)
     clean = ingest.clean_source(spark, out)
     assert "Deduplicate" not in clean.rental._jdf.queryExecution().optimizedPlan().toString()
-    star = build_star(clean)
-    report = {r.table_name: r for r in ingest.ingest_source_tables(spark, sf0001, out).collect()}
-    if all(r.rows_quarantined == 0 for r in report.values()):
-        assert star.fact_rental.count() == star_for(spark, sf0001).fact_rental.count()
-    assert star.fact_payment.count() > 0
+    landed, again = star_for(spark, root).tables(), star_for(spark, out).tables()
+    assert {n: df.count() for n, df in again.items()} == {n: df.count()
+                                                         for n, df in landed.items()}
+
+
+def test_reports_read_a_published_star_and_see_new_rows(spark, sf0001, tmp_path):
+    out = str(tmp_path / "star")
+    jobs.build_warehouse(spark, sf0001, out)
+    wanted = sorted(map(str, jobs.store_performance(spark, sf0001).collect()))
+    assert sorted(map(str, jobs.store_performance(spark, out).collect())) == wanted
+    patrons, landed = spark.read.parquet(f"{sf0001}/patron.parquet"), str(tmp_path / "more")
+    shutil.copytree(sf0001, landed, ignore=shutil.ignore_patterns("patron.parquet"))
+    patrons.write.parquet(f"{landed}/patron.parquet")
+    before = jobs.source_for(spark, landed).patron.count()
+    patrons.withColumn("customer_id", F.col("customer_id") + 10**9) \
+        .write.mode("append").parquet(f"{landed}/patron.parquet")
+    assert jobs.source_for(spark, landed).patron.count() == 2 * before
+
+
+def test_sql_rewards_refuse_zero_thresholds(spark, sf0001):
+    jobs.register_report_views(spark, sf0001)
+    with pytest.raises(Exception, match="must not be zero"):
+        spark.sql("SELECT * FROM rewards_report(0, 0.00, DATE'2024-12-15')").collect()
 
 
 def test_sql_stock_table_functions_split_a_films_copies(spark, sf0001):
