@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..plans.tables import committed_folders
+from ..plans.tables import committed_folders, has_table
 
 _PART = "_part"
 
@@ -38,9 +38,14 @@ class SummedTable:
         return f"{self.path}/data"
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        found = committed(spark, self.data_path)
+        found = self._current(spark)
         return None if found is None else found.select(*self.keys, *self.sums)
 
+    def _current(self, spark: SparkSession) -> DataFrame | None:
+        """The table's rows. Overwriting single partitions leaves no marker of completion; a write
+        that was cut short is repeated from its completed staging before the next batch."""
+        return spark.read.parquet(self.data_path) if has_table(spark, self.data_path) else None
+
     def apply(self, deltas: DataFrame, batch_id: int) -> None:
         spark = deltas.sparkSession
         staged_path = f"{self.path}/_staging/batch={batch_id}"
@@ -62,7 +67,7 @@ class SummedTable:
         types = {c: deltas.schema[c].dataType for c in self.sums}
         summed = [F.sum(c).cast(types[c]).alias(c) for c in self.sums]
         batch = deltas.groupBy(*self.keys).agg(*summed).withColumn(_PART, part)
-        current = committed(spark, self.data_path)
+        current = self._current(spark)
         if current is None:
             return batch
         touched = current.join(batch.select(_PART).distinct(), _PART, "left_semi")

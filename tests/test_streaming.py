@@ -92,3 +92,25 @@ def test_film_text_sync_survives_a_restart(spark, sf001, tmp_path):
     events = pq.read_table(os.path.join(sf001, "film_change.parquet")).to_pylist()
     rows = [(f["film_id"], f["title"], f["description"]) for f in film]
     assert sorted(tuple(r) for r in got.collect()) == replay(rows, events, ("I", "U", "D"))
+
+
+def test_versions_skip_unfinished_writes_and_keep_an_emptied_table(spark, tmp_path):
+    from reelhouse.streaming.sinks import VersionedTable
+    start = spark.createDataFrame([(1,)], "k long")
+    table = VersionedTable(str(tmp_path / "t"), lambda _: start)
+    # Made-up leftover of a write that never finished: rows without a marker of completion.
+    start.write.parquet(str(tmp_path / "t/versions/batch=0"))
+    (tmp_path / "t/versions/batch=0/_SUCCESS").unlink()
+    assert [r.k for r in table.latest(spark).collect()] == [1]
+    table.apply(start, 0, lambda old, new: old.unionByName(new))
+    assert table.latest(spark).count() == 2
+    table.apply(start, 1, lambda old, new: old.join(new, "k", "left_anti"))
+    assert table.latest(spark).count() == 0
+
+
+def test_feed_can_be_a_folder_of_part_files(spark, sf0001, tmp_path):
+    payments = spark.read.parquet(f"{sf0001}/payment.parquet")
+    payments.repartition(3).write.parquet(str(tmp_path / "feed/payment.parquet"))
+    run = feeds.StreamRun(str(tmp_path / "out"))
+    rollup = feeds.payment_rollup(spark, str(tmp_path / "feed"), run)
+    assert rollup.agg({"total_payments": "sum"}).first()[0] == payments.distinct().count()
