@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,19 @@ def training_rows(documents: DataFrame, labels: DataFrame, most: int) -> DataFra
 
 
 def text_rows(documents: DataFrame, with_rows: bool) -> tuple[DataFrame, str]:
-    """(doc_id, text) of all rows, with the whole row as ``row`` if asked for, and that column's
-    part of a schema. Carrying rows along spares a join back to the documents."""
-    texts = documents.select(F.col("doc_id").cast("long"), "text",
-                             *([F.struct("*").alias("row")] if with_rows else []))
-    return texts, f", row {texts.schema['row'].dataType.simpleString()}" if with_rows else ""
+    """(doc_id, text) of all rows, or doc_id and the whole row as ``row``; and what ``row`` adds
+    to a schema. Carrying rows along spares a join back to the documents."""
+    doc_id = F.col("doc_id").cast("long")
+    if not with_rows:
+        return documents.select(doc_id, "text"), ""
+    rows = documents.select(doc_id, F.struct("*").alias("row"))
+    return rows, f", row {rows.schema['row'].dataType.simpleString()}"
+
+
+def with_text(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A batch of ``text_rows`` as doc_id, text and, where it is there, row; nothing is copied."""
+    if "row" not in batch.schema.names:
+        return batch
+    row = batch.column("row")
+    return pa.RecordBatch.from_arrays([batch.column(0), row.field("text"), row],
+                                      names=["doc_id", "text", "row"])

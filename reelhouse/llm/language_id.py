@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.labelled import held_out, text_rows, training_rows
+from reelhouse.llm.labelled import held_out, text_rows, training_rows, with_text
 from reelhouse.llm.textbatch import CHUNK, LETTERS, SPACES, lower_ascii, slices, utf8, words
 
 TRAINING_TEXTS = 4000  # bound of the labelled rows that the counts are taken from
@@ -147,7 +147,7 @@ def identify_languages(documents: DataFrame, model: Languages,
         names, table, uses = shared.value
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()),
                                    ("lang", pa.string())]))
-        for batch in (part for whole in batches for part in slices(whole, 4 * CHUNK)):
+        for batch in (part for whole in batches for part in slices(with_text(whole), 4 * CHUNK)):
             data, offsets = utf8(batch.column(1))
             starts, ends, first = words(data, offsets)
             scripts = _word_scripts(data, starts, ends)

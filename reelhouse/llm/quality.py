@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.grouping import matrix
-from reelhouse.llm.labelled import held_out, text_rows, training_rows
+from reelhouse.llm.labelled import held_out, text_rows, training_rows, with_text
 from reelhouse.llm.textbatch import hash_runs, slices, utf8, words
 
 TRAINING_TEXTS = 4000  # bound of the labelled rows that the model holds
@@ -101,7 +101,7 @@ def score_quality(documents: DataFrame, model: tuple[np.ndarray, ...],
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mean, axes, known, labels = shared.value
-        for batch in (part for whole in batches for part in slices(whole)):
+        for batch in (part for whole in batches for part in slices(with_text(whole))):
             terms = describe(batch.column(1))
             scores = np.full(len(terms), 0.5)
             if len(known):
