@@ -7,20 +7,19 @@ counts only when the title, description or id really differs; comparisons ignore
 and a comparison with NULL never counts as a difference.
 
 Inserts and deletes alone commute, so they are plain unions and anti joins. Updates must apply in
-``seq`` order and can chain through id moves, so the events are grouped by id lineage (connected
-components of the id-move edges, computed with joins) and each lineage is replayed in order; rows
-that no event touches never leave the JVM.
+``seq`` order and can chain through id moves; where each row ends is found with joins over the
+chains of moves, not by replaying events one at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import insensitive, word_tokens
+from ..session import checkpoint_dir
 from .graph import connected_components
 
 FILM_TEXT_SCHEMA = "film_id long, title string, description string"
@@ -64,52 +63,59 @@ def film_text_delete(film_text: DataFrame, film_change: DataFrame) -> DataFrame:
     return film_text.select("film_id", "title", "description").join(gone, "film_id", "left_anti")
 
 
-def _replay(rows: pd.DataFrame, events: pd.DataFrame) -> pd.DataFrame:
-    """Replay one id lineage's events in seq order over its rows."""
-    state = [list(r) for r in rows[["film_id", "title", "description"]].itertuples(index=False)]
-    for ev in events.sort_values("seq").itertuples(index=False):
-        if ev.op == "I":
-            state.append([ev.new_film_id, ev.new_title, ev.new_description])
-        elif ev.op == "U":
-            for row in state:
-                if row[0] == ev.old_film_id:
-                    row[0], row[1], row[2] = ev.new_film_id, ev.new_title, ev.new_description
-        elif ev.op == "D":
-            state = [row for row in state if row[0] != ev.old_film_id]
-    out = pd.DataFrame(state, columns=["film_id", "title", "description"])
-    return out.astype({"film_id": "Int64"})
-
-
-def _replay_group(rows: pd.DataFrame, events: pd.DataFrame) -> pd.DataFrame:
-    if events.empty:
-        return rows[["film_id", "title", "description"]]
-    return _replay(rows, events)
-
-
 def apply_film_changes(film_text: DataFrame, film_change: DataFrame,
                        ops: tuple[str, ...] = ("I", "U", "D")) -> DataFrame:
     """Apply the events of the given ops in ``seq`` order; events whose target row is absent do
-    nothing. Only rows of ids some event touches are replayed, per id lineage."""
-    events = (change_events(film_change).filter(F.col("op").isin(*ops) & F.col("applies"))
-              .select("seq", "op", "old_film_id", "new_film_id", "new_title", "new_description"))
-    moves = (events.filter((F.col("op") == "U") & (F.col("old_film_id") != F.col("new_film_id")))
-             .select(F.col("old_film_id").alias("src"), F.col("new_film_id").alias("dst")))
-    touched = (events.select(F.col("old_film_id").alias("node"))
-               .unionByName(events.select(F.col("new_film_id").alias("node")))
-               .filter(F.col("node").isNotNull()).distinct())
-    lineage = touched.join(connected_components(moves), "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component"))
-    keyed_events = (events.withColumn("node", F.coalesce("old_film_id", "new_film_id"))
-                    .join(lineage.select(F.col("node").alias("node"),
-                                         F.col("component").alias("grp")), "node")
-                    .drop("node"))
-    rows = film_text.select("film_id", "title", "description")
-    row_lineage = lineage.select(F.col("node").alias("film_id"), F.col("component").alias("grp"))
-    touched_rows = rows.join(row_lineage, "film_id")
-    untouched = rows.join(lineage.select(F.col("node").alias("film_id")), "film_id", "left_anti")
-    replayed = (touched_rows.groupBy("grp").cogroup(keyed_events.groupBy("grp"))
-                .applyInPandas(_replay_group, FILM_TEXT_SCHEMA))
-    return untouched.unionByName(replayed)
+    nothing.
+
+    A row keeps its id until the next event that moves or deletes this id. Each move leads to the
+    next move or deletion of the new id, so moves form chains, and the last event of a chain says
+    where its rows end. Of the updates that leave the id alone, only the last one that a row sees
+    at its final id counts.
+    """
+    checkpoint_dir(film_change.sparkSession)
+    moves = (F.col("op") == "U") & ~F.col("old_film_id").eqNullSafe(F.col("new_film_id"))
+    events = (change_events(film_change)
+              .filter(F.col("op").isin(*ops) & F.col("applies")
+                      & ((F.col("op") == "I") | F.col("old_film_id").isNotNull()))
+              .select("seq", "op", "old_film_id", "new_film_id", F.col("new_title").alias("title"),
+                      F.col("new_description").alias("description"), moves.alias("moves"))
+              .checkpoint())
+
+    exits = events.filter("moves OR op = 'D'").select(
+        F.col("old_film_id").alias("film_id"), "seq", F.col("seq").alias("exit"))
+    arrivals = events.filter("moves OR op = 'I'").select(
+        F.col("new_film_id").alias("film_id"), "seq", "title", "description", "moves")
+    later = (Window.partitionBy("film_id").orderBy(F.desc("seq"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    arrivals = (arrivals.unionByName(exits, allowMissingColumns=True)
+                .withColumn("next_exit", F.min("exit").over(later))
+                .filter(F.col("moves").isNotNull()).drop("exit"))
+
+    chains = connected_components(
+        arrivals.filter(F.col("moves") & F.col("next_exit").isNotNull())
+        .select(F.col("seq").alias("src"), F.col("next_exit").alias("dst")))
+    ends = (chains.join(chains.groupBy("component").agg(F.max("node").alias("end")), "component")
+            .select(F.col("node").alias("next_exit"), "end"))
+
+    first_exit = exits.groupBy("film_id").agg(F.min("exit").alias("next_exit"))
+    rows = (film_text.select("film_id", "title", "description",
+                             F.lit(None).cast("long").alias("seq"))
+            .join(first_exit, "film_id", "left"))
+    rows = rows.unionByName(arrivals.filter(~F.col("moves")).drop("moves"))
+    moved = (rows.filter(F.col("next_exit").isNotNull()).select("next_exit")
+             .join(ends, "next_exit", "left").select(F.coalesce("end", "next_exit").alias("seq"))
+             .join(arrivals.filter("moves").drop("moves", "next_exit"), "seq"))
+    placed = rows.filter(F.col("next_exit").isNull()).drop("next_exit").unionByName(moved)
+
+    edits = (events.filter((F.col("op") == "U") & ~F.col("moves"))
+             .groupBy(F.col("old_film_id").alias("film_id"))
+             .agg(F.max(F.struct("seq", "title", "description")).alias("edit")))
+    edited = F.col("edit").isNotNull() & (F.col("seq").isNull()
+                                          | (F.col("edit.seq") > F.col("seq")))
+    return placed.join(edits, "film_id", "left").select(
+        "film_id", *[F.when(edited, F.col(f"edit.{c}")).otherwise(F.col(c)).alias(c)
+                     for c in ("title", "description")])
 
 
 def film_text_update(film_text: DataFrame, film_change: DataFrame) -> DataFrame:

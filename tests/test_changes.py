@@ -1,6 +1,7 @@
 """Film search copy maintenance: hand-built events and a brute-force replay of the real feed."""
 
 import os
+import random
 import unicodedata
 
 import pyarrow.parquet as pq
@@ -91,6 +92,25 @@ def test_hand_built_feed(spark):
     assert 4 not in full and full[6] == ("ZETA", "newer") and full[5] == ("ÉPSILON", "five")
 
 
+def test_random_moves_between_few_large_ids(spark):
+    # Made-up events: films move in circles, leave, return and share ids, all above 2**53.
+    rng = random.Random(11)
+    base = 2**53 + 1
+    rows = [(base + i % 6, f"START {i}", None) for i in range(8)]
+    events = []
+    for seq in range(60):
+        old = (base + rng.randrange(8), f"OLD {seq}", "x")
+        new = (rng.choice([old[0], base + rng.randrange(8)]), f"NEW {seq}", f"text {seq}")
+        op = rng.choices("IUD", [2, 7, 1])[0]
+        events.append(_event(seq, op, None if op == "I" else old, None if op == "D" else new))
+    text = spark.createDataFrame(rows, Ch.FILM_TEXT_SCHEMA)
+    for count in (20, 60):
+        feed = spark.createDataFrame(events[:count], EVENTS_SCHEMA)
+        for ops in [("U",), ("I", "U", "D")]:
+            got = [tuple(r) for r in Ch.apply_film_changes(text, feed, ops).collect()]
+            assert sorted(got, key=str) == sorted(replay(rows, events[:count], ops), key=str)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_update_job_matches_replay(spark, folder):
     root = os.path.join(os.environ["TEST_DATA_DIR"], folder)
