@@ -8,7 +8,7 @@ without ever joining payments to the bridge tables row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_key
@@ -71,22 +71,23 @@ def store_daily_activity(rental: DataFrame, inventory: DataFrame,
     rentals and their amount. Each measure is tagged with its own day (start, return, payment),
     the three are stacked and summed in one grouped aggregate, so rentals are never paired with
     payments row by row."""
-    copies = rental.select("rental_id", "inventory_id", "rental_date", "return_date") \
-        .join(inventory.select("inventory_id", "store_id"), "inventory_id")
-    zero = F.lit(0).cast("long")
-    started = copies.select("store_id", F.to_date("rental_date").alias("day"),
-                            F.lit(1).cast("long").alias("rentals"), zero.alias("returns"),
-                            zero.alias("payments"),
-                            F.lit(None).cast("decimal(15,2)").alias("amount"))
-    returned = (copies.filter(F.col("return_date").isNotNull())
-                .select("store_id", F.to_date("return_date").alias("day"), zero.alias("rentals"),
-                        F.lit(1).cast("long").alias("returns"), zero.alias("payments"),
-                        F.lit(None).cast("decimal(15,2)").alias("amount")))
+    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+
+    def on_day(moment: str, rentals: Column, returns: Column) -> Column:
+        return F.struct(F.to_date(moment).alias("day"), rentals.alias("rentals"),
+                        returns.alias("returns"))
+
+    days = F.array(on_day("rental_date", one, zero), on_day("return_date", zero, one))
+    moved = (rental.select("inventory_id", "rental_date", "return_date")
+             .join(inventory.select("inventory_id", "store_id"), "inventory_id")
+             .select("store_id", F.inline(days))
+             .filter((F.col("rentals") == 1) | F.col("day").isNotNull())
+             .withColumns({"payments": zero, "amount": F.lit(None).cast("decimal(15,2)")}))
     paid = (paid_rentals(payment, rental, inventory)
             .select("store_id", F.to_date("payment_date").alias("day"), zero.alias("rentals"),
-                    zero.alias("returns"), F.lit(1).cast("long").alias("payments"),
+                    zero.alias("returns"), one.alias("payments"),
                     F.col("amount").cast("decimal(15,2)").alias("amount")))
-    return (started.unionByName(returned).unionByName(paid)
+    return (moved.unionByName(paid)
             .groupBy("store_id", "day")
             .agg(F.sum("rentals").alias("rentals"), F.sum("returns").alias("returns"),
                  F.sum("payments").alias("payments"),
