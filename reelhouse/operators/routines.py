@@ -173,6 +173,13 @@ def rewards_report(payment: DataFrame, patron: DataFrame, min_purchases: int,
     return patron.join(winners, "customer_id", "left_semi")
 
 
+def rewards_count(payment: DataFrame, patron: DataFrame, min_purchases: int,
+                  min_amount: Decimal | float | str, today: dt.date) -> DataFrame:
+    """One row with ``rewarded_customers``, how many patrons ``rewards_report`` returns."""
+    return (rewards_report(payment, patron.select("customer_id"), min_purchases, min_amount, today)
+            .agg(F.count(F.lit(1)).alias("rewarded_customers")))
+
+
 def rewards_every_month(payment: DataFrame, min_purchases: int,
                         min_amount: Decimal | float | str) -> DataFrame:
     """The rewards rule for every calendar month at once: (month, customer) pairs beating both

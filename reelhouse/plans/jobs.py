@@ -215,6 +215,14 @@ def rewards_report(spark: SparkSession, root: str, min_purchases: int = REWARDS_
     return Rt.rewards_report(s.raw["payment"], s.patron, min_purchases, min_amount, today)
 
 
+def rewards_count(spark: SparkSession, root: str, min_purchases: int = REWARDS_MIN_PURCHASES,
+                  min_amount: Decimal = REWARDS_MIN_AMOUNT,
+                  today: dt.date = REWARDS_TODAY) -> DataFrame:
+    """How many customers the rewards report lists."""
+    s = source_for(spark, root)
+    return Rt.rewards_count(s.raw["payment"], s.patron, min_purchases, min_amount, today)
+
+
 def rewards_every_month(spark: SparkSession, root: str,
                         min_purchases: int = REWARDS_MIN_PURCHASES,
                         min_amount: Decimal = REWARDS_MIN_AMOUNT) -> DataFrame:
