@@ -1,10 +1,12 @@
 """Find benchmark items in documents, also with other numbers, names and units in them.
 
-Numbers, units after numbers and capitalised words inside sentences become typed placeholders.
-Five-word windows of the resulting templates are hashed and joined with those of the benchmark.
-Where windows agree, the words behind the placeholders are compared: within one occurrence, a value
-of the item must always stand for the same value in the document. Windows that break this do not
-count. All of it is column expressions and joins.
+Numbers, units after numbers and capitalised words become typed placeholders. Words that commonly
+open a sentence, such as "the" or "what", stay as they are; where a word stands makes no difference,
+so an item gives the same template in any surroundings. Five-word windows of the templates are
+hashed and joined with those of the benchmark. Where windows agree, the words behind the
+placeholders are compared: within one occurrence, a value of the item must always stand for the same
+value in the document. Windows that break this do not count. All of it is column expressions and
+joins.
 """
 
 from __future__ import annotations
@@ -25,13 +27,34 @@ UNITS = ("kg|mg|g|lbs?|oz|tons?|km|cm|mm|m|mi|miles?|ft|feet|in|inch|inches|yard
          "litres?|gallons?|h|hrs?|hours?|min|minutes?|s|sec|seconds?|days?|weeks?|months?|years?|"
          "dollars?|euros?|cents?|percent|degrees?")
 
+# Words that are no names when they begin with a capital: English, German, French and Spanish.
+OPENERS = (
+    "a about after all also although an and another any are as at because before both but by can "
+    "could did do does during each either every few find for from had has have he her here his how "
+    "however i if in into is it its let many more most my no not now of on once one or other our "
+    "she should since so some such than that the their then there these they this those though "
+    "through to under until was we were what when where whether which while who whom whose why "
+    "will with would you your "
+    "aber als am auch auf aus bei das dass dem den der des die dies diese dieser dieses du durch "
+    "ein eine einem einen einer er es für hat ich ihr im ist jede jeder jedes kann mit nach nicht "
+    "nun nur ob oder sein seine sie sind über um und von vor wann warum was welche welcher welches "
+    "wenn wer wie wieviel wir wird wo zu zum zur "
+    "au aux avec car ce cela ces cet cette chaque combien comme comment dans de depuis des donc du "
+    "elle elles en est et il ils je la le les leur lorsque mais ne nous où par pour pourquoi quand "
+    "que quel quelle quelles quels qui quoi sa selon ses si son sont sur tous tout un une vous "
+    "al cada como con cuál cuándo cuántas cuántos cuánto del desde dónde el ella ellos entre es "
+    "esa ese esta este están está hay las lo los más no nos para pero por porque qué quién se según "
+    "ser sin sobre su sus también una unas uno unos y ya").split()
+
 
 def marked(text: Column) -> Column:
     """A text in lower case, with a mark before each name, number and unit."""
-    text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{L}\p{N},;] .)(?=\p{Ll})", f"{NAME}$0")
+    text = F.regexp_replace(text, r"\p{Lu}(?<![\p{L}\p{N}].)(?=\p{Ll})", f"{NAME}$0")
     text = F.regexp_replace(text, r"(?<=\d)[.,](?=\d)", "")
-    text = F.regexp_replace(text, r"\d+", f" {NUMBER}$0 ")
-    return F.regexp_replace(F.lower(text), rf"({NUMBER}\d+) +(?=(?:{UNITS})\b)", f"$1 {UNIT}")
+    text = F.lower(F.regexp_replace(text, r"\d+", f" {NUMBER}$0 "))
+    text = F.regexp_replace(
+        text, rf"{NAME}({'|'.join(sorted(set(OPENERS)))})(?![\p{{L}}\p{{N}}])", "$1")
+    return F.regexp_replace(text, rf"({NUMBER}\d+) +(?=(?:{UNITS})\b)", f"$1 {UNIT}")
 
 
 def words(marked_text: Column) -> Column:

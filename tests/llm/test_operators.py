@@ -209,6 +209,20 @@ def test_benchmark_items_with_other_numbers_and_names(spark, odd, empty):
     assert decontamination.find_benchmark_items(empty, items).count() == 0
 
 
+def test_benchmark_items_that_begin_with_a_name(spark):
+    docs = spark.createDataFrame([
+        (1, "Bela has 45 apples. Bela eats 9."), (2, 'He read:\n"Bela has 45 apples. Bela eats 9."'),
+        (3, "Then Bela has 45 apples. Bela eats 9."), (4, "Bela has 45 apples. Carl eats 9."),
+        (5, "Madrid is the capital of Spain."), (6, "They asked What is the capital of France?")],
+        "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Anna has 12 apples. Anna eats 3."),
+                                   (2, "What is the capital of France?")],
+                                  "item_id long, text string")
+    found = {(r.doc_id, r.item_id)
+             for r in decontamination.find_benchmark_items(docs, items).collect()}
+    assert found == {(1, 1), (2, 1), (3, 1), (6, 2)}
+
+
 def test_edited_counts_equal_a_full_count(spark, odd, empty):
     file = tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
