@@ -38,9 +38,19 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps one document, that with the smallest id, of each group of near-duplicates."""
-    copies = near_texts(docs).filter(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one document, that with the smallest id, of each group of near-duplicates.
+
+    Rows are told apart by their place in the stored table, so that repeated rows and rows without
+    an id are copies like any others.
+    """
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    groups = near_texts(rows.select(F.col("_row").alias("doc_id"), "text")) \
+        .select(F.col("doc_id").alias("_row"), "component_id")
+    members = stored(groups.join(rows.select("_row", "doc_id"), "_row"), "group-members")
+    firsts = members.groupBy("component_id").agg(F.min_by(
+        "_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row"))
+    copies = members.join(firsts, "_row", "left_anti").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

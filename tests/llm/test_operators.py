@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from reelhouse.llm import (decontamination, embedding_dedup, language_id, licenses, minhash_dedup,
                            quality, sentencepiece_codec, sharding, token_codes, token_counts)
+from reelhouse.session import stored
 
 ODD = [(1, "a  b \n\n c"), (2, None), (3, ""), (4, "  lead and tail  "), (5, "é à b　 x"),
        (6, "it's 12.5% of 'this'; <|endoftext|> …"), (7, "same"), (8, "same"),
@@ -167,6 +169,16 @@ def test_near_texts_match_all_pairs(spark, odd, empty):
     assert minhash_dedup.near_texts(empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    same, other, third = (" ".join(prose(seed, 40)) for seed in (21, 22, 23))
+    docs = stored(spark.createDataFrame(
+        [(5, same), (5, same), (3, same), (None, same), (None, other), (None, other), (9, third),
+         (9, third), (1, "alone here")], "doc_id long, text string").repartition(3), "repeated")
+    left = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted(
+        [(3, same), (None, other), (9, third), (1, "alone here")], key=str)
+
+
 def test_near_embeddings_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(6, 16))
