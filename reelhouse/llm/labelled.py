@@ -12,6 +12,22 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def training_rows_of_each(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
+    """(doc_id, text, label) of about ``most`` documents of each label that are not held out, or
+    of all if a label has no more.
+
+    ``labels`` has doc_id and label. Rows are taken in the order of a hash of their id, up to the
+    share of the label's rows that gives ``most``, so a rare label is never crowded out.
+    """
+    usable = labels.filter("label is not null").filter(~held_out(F.col("doc_id"))) \
+        .dropDuplicates(["doc_id"]).select("doc_id", "label")
+    sizes = usable.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(1 << 53))
+    chosen = usable.join(F.broadcast(sizes), "label").filter(place * F.col("n") < most)
+    return documents.select("doc_id", "text").join(
+        F.broadcast(chosen.select("doc_id", "label")), "doc_id")
+
+
 def training_rows(documents: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """(doc_id, text, label) of at most ``most`` labelled documents that are not held out.
 

@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.labelled import held_out, text_rows, training_rows, with_text
+from reelhouse.llm.labelled import held_out, text_rows, training_rows_of_each, with_text
 from reelhouse.llm.textbatch import CHUNK, LETTERS, SPACES, lower_ascii, slices, utf8, words
 
-TRAINING_TEXTS = 4000  # bound of the labelled rows that the counts are taken from
+TRAINING_TEXTS = 4000  # about the most labelled rows of a language that are counted
 BUCKETS = 1 << 15
 SWITCH_PENALTY = 12.0
 WRONG_SCRIPT = 30.0
@@ -70,7 +70,7 @@ def _word_scripts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 def learn_languages(documents: DataFrame, labels: DataFrame) -> Languages:
-    """Counts trigrams and scripts by language in at most ``TRAINING_TEXTS`` labelled texts.
+    """Counts trigrams and scripts by language in about ``TRAINING_TEXTS`` labelled texts of each.
 
     ``labels`` has doc_id and label, the language.
     """
@@ -89,7 +89,7 @@ def learn_languages(documents: DataFrame, labels: DataFrame) -> Languages:
                     [pa.array([name] * len(used), pa.string()), pa.array(used),
                      pa.array(counts[used])], names=["label", "bucket", "n"])
 
-    rows = training_rows(documents, labels, TRAINING_TEXTS).select("text", "label") \
+    rows = training_rows_of_each(documents, labels, TRAINING_TEXTS).select("text", "label") \
         .mapInArrow(count, "label string, bucket long, n long") \
         .groupBy("label", "bucket").agg(F.sum("n").alias("n")).toArrow()
     names = sorted(set(rows["label"].to_pylist()))

@@ -137,6 +137,15 @@ def test_languages_and_spans(spark, odd, empty):
     assert {r.lang_pred for r in language_id.identify_languages(odd, nothing).collect()} == {"und"}
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_TEXTS", 20)
+    rare = F.col("id") % 500 == 3
+    docs = spark.range(3000).select(
+        F.col("id").alias("doc_id"), F.when(rare, "wxyz zyx").otherwise("abcd dcb").alias("text"),
+        F.when(rare, "yz").otherwise("ab").alias("label"))
+    assert language_id.learn_languages(docs, docs.select("doc_id", "label")).names == ["ab", "yz"]
+
+
 def components(ids, links):
     label = {i: i for i in ids}
     for _ in ids:
