@@ -5,7 +5,8 @@ open a sentence, such as "the" or "what", stay as they are; where a word stands
 so an item gives the same template in any surroundings. Five-word windows of the templates are
 hashed and joined with those of the benchmark. Where windows agree, the words behind the
 placeholders are compared: within one occurrence, a value of the item must always stand for the same
-value in the document. Windows that break this do not count. All of it is column expressions and
+value in the document. Windows that break this do not count. Windows of the plain lower-case words
+are looked up as well, so that copies in other case are found. All of it is column expressions and
 joins.
 """
 
@@ -67,21 +68,41 @@ def template(marked_text: Column) -> Column:
     return words(F.regexp_replace(marked_text, rf"([{NAME}-{UNIT}])[\p{{L}}\p{{N}}]+", "$1"))
 
 
-def windows(template_words: Column) -> Column:
-    """A hash of each run of five words; fewer words are one run, no words give none.
+def plain(marked_text: Column) -> Column:
+    """The words of a marked text without any marks, as many as its template has."""
+    return words(F.translate(marked_text, NAME + NUMBER + UNIT, ""))
 
-    Pass a plain column: every window reads it again.
+
+def runs(all_words: Column, length: int) -> Column:
+    """A hash of each run of ``length`` words, none if there are fewer.
+
+    Pass a plain column: every run reads it again.
     """
-    runs = F.transform(template_words, lambda word, i: F.xxhash64(
-        word, *[F.get(template_words, i + k) for k in range(1, WINDOW)]))
-    size = F.size(template_words)
-    short = F.when(size > 0, F.array(F.xxhash64(template_words))).otherwise(F.array())
-    return F.when(size >= WINDOW, F.slice(runs, 1, size - (WINDOW - 1))).otherwise(short)
+    hashes = F.transform(all_words, lambda word, i: F.xxhash64(
+        word, *[F.get(all_words, i + k) for k in range(1, length)]))
+    size = F.size(all_words)
+    return F.when(size >= length, F.slice(hashes, 1, size - (length - 1))).otherwise(F.array())
+
+
+def windows(all_words: Column) -> Column:
+    """A hash of each run of five words; fewer words are one run, no words give none."""
+    size = F.size(all_words)
+    short = F.when(size > 0, F.array(F.xxhash64(all_words))).otherwise(F.array())
+    return F.when(size >= WINDOW, runs(all_words, WINDOW)).otherwise(short)
 
 
 def _placeholders(all_words: Column, at: Column) -> Column:
     """The placeholders among the five words from ``at``."""
-    return F.filter(F.slice(all_words, at + 1, WINDOW), lambda w: w.rlike(f"^[{NAME}-{UNIT}]"))
+    return F.filter(F.array(*[F.get(all_words, at + k) for k in range(WINDOW)]),
+                    lambda w: w.rlike(f"^[{NAME}-{UNIT}]"))
+
+
+def _forms(texts: DataFrame, key: str) -> DataFrame:
+    """The words of each text with marks and values, as a template, and plain; and its ``key``."""
+    text = F.col("text")
+    return texts.select(key, marked(text).alias("text")).select(
+        key, words(text).alias("words"), template(text).alias("template"),
+        plain(text).alias("plain"))
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame,
@@ -90,18 +111,25 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame,
 
     ``documents`` has doc_id and text, ``benchmark`` item_id and text. A pair is returned, as
     doc_id, item_id and found_share, when the document holds at least ``share`` of the item's
-    distinct windows with consistent placeholders. Null texts and texts without words match
-    nothing; an item of fewer than five words matches only a text of just those words. Rows with
-    equal ids count as one document or item. Other columns are ignored.
+    distinct windows, word for word in any case or with consistent placeholders. An item of fewer
+    than five words is one window of its own length; inside a longer text it is found word for
+    word only, as so short a template fits too much. Null texts and texts without words match
+    nothing. Rows with equal ids count as one document or item. Other columns are ignored.
     """
-    items = benchmark.select("item_id", marked(F.col("text")).alias("item_text")) \
-        .select("item_id", words(F.col("item_text")).alias("item_words"),
-                template(F.col("item_text")).alias("item_template"))
-    items = items.select("*", F.posexplode(windows(F.col("item_template")))
-                         .alias("item_at", "window"))
-    items = stored(items.select("item_id", "item_at", "window", _placeholders(
-        F.col("item_words"), F.col("item_at")).alias("item_values")), "benchmark-windows")
+    items = _forms(benchmark, "item_id").select(
+        "item_id", "words", F.size("words").alias("n_words"),
+        F.posexplode(F.arrays_zip(windows(F.col("template")).alias("window"),
+                                  windows(F.col("plain")).alias("plain")))
+        .alias("item_at", "keys"))
+    items = stored(items.select(
+        "item_id", "item_at", "n_words", F.col("keys.window").alias("window"),
+        _placeholders(F.col("words"), F.col("item_at")).alias("item_values"),
+        F.explode(F.array_distinct(F.array("keys.window", "keys.plain"))).alias("key"))
+        .withColumn("verbatim", (F.col("key") != F.col("window")) | (F.size("item_values") == 0)),
+        "benchmark-windows")
     sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("n_windows"))
+    short = [row.n_words for row in
+             items.filter(F.col("n_words") < WINDOW).select("n_words").distinct().collect()]
 
     def shares(found: DataFrame) -> DataFrame:
         return found.groupBy("doc_id", "item_id") \
@@ -109,30 +137,31 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame,
             .withColumn("found_share", F.col("n_found") / F.col("n_windows")) \
             .filter(F.col("found_share") >= share)
 
-    known = broadcast_if_small(items.select("item_id", "window").distinct(), BROADCAST_WINDOWS)
-    seen = documents.select("doc_id", template(marked(F.col("text"))).alias("template")) \
-        .select("doc_id", F.explode(windows(F.col("template"))).alias("window")) \
-        .join(known, "window")
+    known = broadcast_if_small(items.select("item_id", "window", "key").distinct(),
+                               BROADCAST_WINDOWS)
+    forms = [windows(F.col("template")), windows(F.col("plain")),
+             *[runs(F.col("plain"), length) for length in short]]
+    seen = _forms(documents, "doc_id").select("doc_id", F.explode(F.concat(*forms)).alias("key")) \
+        .join(known, "key")
     likely = stored(shares(seen).select("doc_id", "item_id"), "likely-items")
 
     # Only likely documents are read again for the values behind their placeholders.
     ids = broadcast_if_small(likely.select("doc_id").distinct(), BROADCAST_DOCUMENTS)
-    texts = documents.join(ids, "doc_id", "left_semi") \
-        .select("doc_id", marked(F.col("text")).alias("text"))
-    places = texts.select("doc_id", words(F.col("text")).alias("words"),
-                          template(F.col("text")).alias("template")).select("doc_id", "words", F.posexplode(windows(F.col("template")))
-                          .alias("at", "window"))
-    values = places.select("doc_id", "at", "window",
-                           _placeholders(F.col("words"), F.col("at")).alias("values"))
+    texts = _forms(documents.join(ids, "doc_id", "left_semi"), "doc_id")
+    # Each window takes its own values along; with all words of a long text it would not fit.
+    places = [F.transform(form, lambda key, at: F.struct(
+        at.alias("at"), key.alias("key"), _placeholders(F.col("words"), at).alias("values")))
+        for form in forms]
+    values = texts.select("doc_id", F.inline(F.concat(*places)))
     occurrence = ["doc_id", "item_id", "shift"]
-    found = stored(values.join(items, "window").join(likely, ["doc_id", "item_id"], "left_semi")
+    found = stored(values.join(items, "key").join(likely, ["doc_id", "item_id"], "left_semi")
                    .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"),
-                           "window", "item_values", "values"), "benchmark-places")
-    broken = found.select(*occurrence, F.explode(F.arrays_zip("item_values", "values"))
-                          .alias("slot")) \
+                           "window", "verbatim", "item_values", "values"), "benchmark-places")
+    broken = found.filter(~F.col("verbatim")) \
+        .select(*occurrence, F.explode(F.arrays_zip("item_values", "values")).alias("slot")) \
         .groupBy(*occurrence, F.col("slot.item_values").alias("value")) \
         .agg(F.count_distinct("slot.values").alias("meanings")).filter("meanings > 1") \
         .groupBy(*occurrence).agg(F.collect_set("value").alias("broken"))
     sound = found.join(broken, occurrence, "left").filter(
-        ~F.coalesce(F.arrays_overlap("item_values", "broken"), F.lit(False)))
+        F.col("verbatim") | ~F.coalesce(F.arrays_overlap("item_values", "broken"), F.lit(False)))
     return shares(sound).select("doc_id", "item_id", "found_share")

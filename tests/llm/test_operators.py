@@ -244,6 +244,19 @@ def test_benchmark_items_that_begin_with_a_name(spark):
     assert found == {(1, 1), (2, 1), (3, 1), (6, 2)}
 
 
+def test_benchmark_items_copied_in_other_case_or_shorter_than_a_window(spark):
+    item = "Yesterday Anna met Bela and Carl in Paris, where Dora sold 12 apples to Emil."
+    docs = spark.createDataFrame([
+        (1, "so " + item.lower()), (2, item.upper()), (3, "we ask Compute the area of Texas now"),
+        (4, "Some say: who is anna? Nobody knows."), (5, "Some say: who is Bela? Nobody knows."),
+        (6, "Who is Bela?"), (7, "Who was it? Anna is here.")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, "Compute the area of Texas"),
+                                   (3, "Who is Anna?")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id)
+             for r in decontamination.find_benchmark_items(docs, items).collect()}
+    assert found == {(1, 1), (2, 1), (3, 2), (4, 3), (6, 3)}
+
+
 def test_edited_counts_equal_a_full_count(spark, odd, empty):
     file = tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
