@@ -1,6 +1,7 @@
 """Find known licence texts by the digest of their canonical form.
 
-Case, punctuation, white space, copyright lines and equivalent spellings do not change a licence.
+Case, punctuation, white space, line breaks, titles, copyright lines and equivalent spellings do not
+change a licence.
 Texts are brought to one form without them and hashed; whole documents and whole lines are then
 looked up among the digests of known licence texts.
 """
@@ -35,12 +36,31 @@ SPELLINGS = (
 BROADCAST_TEXTS = 100_000
 
 
-def plain(text: Column) -> Column:
-    """Lower-case words with single spaces, without punctuation, "http(s)://" and lines that only
-    state a copyright; empty for a text without letters or digits."""
-    text = F.regexp_replace(
-        F.lower(text), r"(?m)^[^\p{L}\p{N}©(\n]*(?:copyright\b|\(c\)|©).*$", " ")
-    return F.trim(F.regexp_replace(text, r"https?://|[^\p{L}\p{N}]+", " "))
+# What follows "copyright" where a licence speaks of it; in a copyright line, a holder or year does.
+SPEAKS_OF_COPYRIGHT = (
+    r"copyright[^\p{L}\p{N}(©]*(?:$|(?:also|and|are|disclaimer|doctrines?|holders?|if|in|interests?|"
+    r"laws?|licen[sc]es?|like|line|notices?|of|on|or|owners?|ownership|patent|permission|"
+    r"statements?|the (?:library|program|software)|those|to|treaty)\b)")
+COPYRIGHT_LINE = (rf"^[^\p{{L}}\p{{N}}©(]*(?!{SPEAKS_OF_COPYRIGHT})"
+                  r"(?:copyright\b|©|\(c\)\s*(?:copyright\b|\d{4})).*$")
+# Lines that are only the title of a licence whose text does not name itself.
+TITLE_LINE = (r"^(?:all rights reserved|(?:the )?(?:mit|expat|isc|zlib|zlib libpng|zero clause bsd|"
+              r"(?:(?:new|modified|revised|simplified) )?bsd(?: zero clause| [0-3] clause)?|"
+              r"[0-3] clause bsd)(?: new or revised| simplified)? licen[sc]e"
+              r"(?: mit| isc| 0bsd| zlib)?)$")
+
+
+def plain(line: Column) -> Column:
+    """Lower-case words of a line with single spaces, without punctuation and "http(s)://"; empty
+    for a line without letters or digits, or with only a title or a copyright."""
+    line = F.regexp_replace(F.lower(line), COPYRIGHT_LINE, " ")
+    form = F.trim(F.regexp_replace(line, r"https?://|[^\p{L}\p{N}]+", " "))
+    return F.regexp_replace(form, TITLE_LINE, "")
+
+
+def plain_lines(text: Column) -> Column:
+    """The plain form of each line of a text."""
+    return F.transform(F.split(text, r"\r?\n"), plain)
 
 
 def respelled(form: Column) -> Column:
@@ -75,14 +95,15 @@ def find_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
     form all match. A document that is one line is reported as a whole document only. Repeated
     rows are each scanned; other columns are ignored.
     """
-    forms = known.select("license_id", plain(F.col("text")).alias("form")).filter("form != ''")
+    forms = known.select("license_id", F.array_join(F.filter(
+        plain_lines(F.col("text")), lambda form: form != ""), " ").alias("form")) \
+        .filter("form != ''")
     # Never null, so that no check for null makes Spark hash texts of other shapes as well.
     digest = F.coalesce(F.sha2(respelled(F.col("form")), 256), F.lit("")).alias("digest")
     digests = broadcast_if_small(forms.select("license_id", digest).distinct(), BROADCAST_TEXTS)
     shapes = broadcast_if_small(forms.select(*_shape(F.col("form"))).distinct(), BROADCAST_TEXTS)
 
-    lines = documents.select("doc_id", F.transform(F.split("text", r"\r?\n"), plain)
-                             .alias("lines"))
+    lines = documents.select("doc_id", plain_lines(F.col("text")).alias("lines"))
     # The form of a whole text is that of its lines together, so each is worked out once.
     filled = F.filter("lines", lambda form: form != "")
     units = lines.select("doc_id", "lines", filled.alias("filled")).select(

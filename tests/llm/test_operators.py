@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -105,6 +106,21 @@ def test_licences_match_in_other_spelling(spark, odd, empty):
     assert licenses.find_licenses(empty, known).count() == 0
 
 
+def test_whole_licence_files_match_with_title_and_line_wraps(spark):
+    known = licenses.known_licenses(spark)
+    texts = {r.license_id: r.text for r in known.collect() if len(r.text) > 300}
+    titles = {"MIT": "The MIT License (MIT)", "ISC": "ISC License", "Zlib": "zlib License",
+              "0BSD": "BSD Zero Clause License", "BSD-2-Clause": "BSD 2-Clause License"}
+    rows = [(f"{name} {width}", "\n\n".join([
+        title, "Copyright (c) 2001 Somebody\nAll rights reserved.",
+        *(textwrap.fill(part, width) for part in texts[name].split("\n\n"))]))
+        for name, title in titles.items() for width in range(40, 100, 3)]
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    found = licenses.find_licenses(docs, known).filter("whole_document").collect()
+    assert sorted((r.doc_id, r.license_id) for r in found) == sorted(
+        (doc_id, doc_id.split()[0]) for doc_id, _ in rows)
+
+
 def test_quality_votes_on_held_out_texts(spark, odd, empty):
     rows = [(i, " ".join(prose(i, 60)) if i % 2 else " ".join(w + "$$$" for w in prose(i, 60)),
              i % 2) for i in range(400)]
