@@ -79,9 +79,14 @@ def _shape(form: Column) -> list[Column]:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The licence texts and notices that come with the library, as (license_id, text)."""
+    """The licence texts and notices that come with the library, as (license_id, text).
+
+    A text with an appendix after its terms is also there without it, as many files leave it out.
+    """
     texts = resources.files(__package__).joinpath("license_texts.txt").read_text("utf-8")
     rows = [part.split("\n", 1) for part in texts.split("\n==== ")[1:]]
+    end = "END OF TERMS AND CONDITIONS"
+    rows += [(name, text[:text.index(end)] + end) for name, text in rows if end in text]
     return spark.createDataFrame([(name.strip(), text) for name, text in rows],
                                  "license_id string, text string")
 

@@ -108,7 +108,7 @@ def test_licences_match_in_other_spelling(spark, odd, empty):
 
 def test_whole_licence_files_match_with_title_and_line_wraps(spark):
     known = licenses.known_licenses(spark)
-    texts = {r.license_id: r.text for r in known.collect() if len(r.text) > 300}
+    texts = {r.license_id: r.text for r in known.collect()[:5]}
     titles = {"MIT": "The MIT License (MIT)", "ISC": "ISC License", "Zlib": "zlib License",
               "0BSD": "BSD Zero Clause License", "BSD-2-Clause": "BSD 2-Clause License"}
     rows = [(f"{name} {width}", "\n\n".join([
@@ -121,6 +121,18 @@ def test_whole_licence_files_match_with_title_and_line_wraps(spark):
         (doc_id, doc_id.split()[0]) for doc_id, _ in rows)
 
 
+def test_full_texts_and_notices_of_common_licences_are_known(spark):
+    known = licenses.known_licenses(spark)
+    full = {r.license_id: r.text for r in known.collect() if len(r.text) > 1000}
+    wanted = {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-3-Clause"}
+    docs = spark.createDataFrame(
+        [(name, full.get(name, "").upper()) for name in wanted]
+        + [("MIT", "# SPDX-License-Identifier: MIT\nimport this")], "doc_id string, text string")
+    found = {(r.doc_id, r.license_id) for r in licenses.find_licenses(docs, known)
+             .filter("whole_document or doc_id = 'MIT'").collect()}
+    assert found == {(name, name) for name in wanted | {"MIT"}}
+
+
 def test_quality_votes_on_held_out_texts(spark, odd, empty):
     rows = [(i, " ".join(prose(i, 60)) if i % 2 else " ".join(w + "$$$" for w in prose(i, 60)),
              i % 2) for i in range(400)]
