@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm import decontamination, licenses, minhash_dedup, quality, sharding
 from reelhouse.llm import embedding_dedup, language_id, sentencepiece_codec, token_codes
-from reelhouse.llm import token_counts
+from reelhouse.llm import packing, token_counts
 from reelhouse.session import scratch_path
 
 SHARDS = 24
@@ -98,3 +98,13 @@ def identify_document_languages(spark: SparkSession, root: str) -> DataFrame:
     labels = documents.select("doc_id", F.col("lang").alias("label"))
     return language_id.identify_languages(documents,
                                           language_id.learn_languages(documents, labels))
+
+
+def pack_token_sequences(spark: SparkSession, root: str,
+                         tokenizers: str | None = None) -> DataFrame:
+    """Packs the tokens of all documents into full sequences of up to 1024 tokens."""
+    pieces = packing.pack_documents(_table(spark, root, "documents"),
+                                    _tokenizer(tokenizers, "byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset",
+                         "context_size", "step_id")

@@ -8,7 +8,7 @@ bounded by ``CHUNK`` bytes of text at a time, whatever the length of a text.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -108,10 +108,11 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 
 
 def units(data: np.ndarray, offsets: np.ndarray,
-          at_marks: bool = False,
-          spaces: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+          at_marks: bool = False, spaces: np.ndarray = SPACES,
+          unbroken: Sequence[bytes] = ()) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts before each run of white space (the bytes in ``spaces``), and with ``at_marks``
-    also between an ASCII letter and an ASCII punctuation mark other than ``'``.
+    also between an ASCII letter and an ASCII punctuation mark other than ``'``; never inside the
+    strings ``unbroken``.
 
     Byte-level and metaspace tokenizers never build a token over such a cut, so units can be
     encoded one by one. A run of ASCII white space that follows other Unicode white space stays
@@ -129,6 +130,12 @@ def units(data: np.ndarray, offsets: np.ndarray,
     begins[:3] = False
     if at_marks:
         begins[1:] |= MARKS[data[1:]] & LETTERS[data[:-1]]
+    raw = data.tobytes() if unbroken else b""
+    for string in unbroken:
+        found = raw.find(string)
+        while found >= 0:
+            begins[found + 1:found + len(string)] = False
+            found = raw.find(string, found + len(string))
     filled = offsets[:-1][offsets[1:] > offsets[:-1]]
     begins[filled] = True
     starts = np.flatnonzero(begins)

@@ -22,8 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelhouse.llm.textbatch import slices, units, utf8
-from reelhouse.llm.unit_encoding import byte_level_encoder, encode_texts, single_threaded
+from reelhouse.llm.textbatch import slices, utf8
+from reelhouse.llm.unit_encoding import byte_level_encoder, document_ids, single_threaded
 
 RANK_BITS = 512
 SEGMENT_TOKENS = 1_000_000
@@ -94,12 +94,13 @@ def unpack(codes: bytes) -> np.ndarray:
     return ids
 
 
-def write_token_codes(documents: DataFrame, path: str, tokenizer_file: str,
-                      end_id: int = 2) -> None:
+def write_token_codes(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = 2,
+                      special_tokens: bool = True) -> None:
     """Encode ``documents`` (doc_id, text) in ascending doc_id order and write the segments.
 
-    Every text is encoded whole, without special tokens, and followed by ``end_id``; a null text
-    is empty. Documents with equal ids stay next to each other in no fixed order; a null id sorts
+    Every text is encoded whole, without special tokens around it, and followed by ``end_id``; a
+    null text is empty. A text that spells out a special token holds that token, or ordinary text
+    if ``special_tokens`` is false. Documents with equal ids stay next to each other in no fixed order; a null id sorts
     first. An empty table gives no segment. Other columns are ignored.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
@@ -107,7 +108,7 @@ def write_token_codes(documents: DataFrame, path: str, tokenizer_file: str,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         single_threaded()
-        encoder = byte_level_encoder(definition.value)
+        encoder = byte_level_encoder(definition.value, special_tokens)
         part, first = TaskContext.get().partitionId(), 0
         held: list[tuple[list, np.ndarray, np.ndarray]] = []
 
@@ -127,8 +128,7 @@ def write_token_codes(documents: DataFrame, path: str, tokenizer_file: str,
             return out
 
         for batch in (part for whole in batches for part in slices(whole)):
-            data, offsets = utf8(batch.column(1))
-            ids, at = encode_texts(encoder, data, *units(data, offsets, at_marks=True))
+            ids, at = document_ids(encoder, *utf8(batch.column(1)))
             ids, counts = np.insert(ids, at[1:], end_id), np.diff(at) + 1
             ends, docs, begin = np.cumsum(counts), batch.column(0).to_pylist(), 0
             while begin < len(docs):

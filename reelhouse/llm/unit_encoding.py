@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
-from reelhouse.llm.textbatch import hash_runs, spread
+from reelhouse.llm.textbatch import hash_runs, spread, units
 
 CACHED_UNITS = 600_000
 STEP = 150_000
@@ -20,10 +20,15 @@ AT_ONCE = 5_000
 
 
 class UnitEncoder:
-    """Token ids of byte runs, by an ``encode`` function from a list of texts to lists of ids."""
+    """Token ids of byte runs, by an ``encode`` function from a list of texts to lists of ids.
 
-    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]]) -> None:
+    ``unbroken`` are the strings that it takes for one token each.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[Sequence[int]]],
+                 unbroken: Sequence[bytes] = ()) -> None:
         self._encode = encode
+        self.unbroken = unbroken
         self._clear()
 
     def _clear(self) -> None:
@@ -92,21 +97,31 @@ def encode_texts(encoder: UnitEncoder, data: np.ndarray, starts: np.ndarray, end
     return np.concatenate(ids), np.cumsum(np.concatenate(sizes))[first_units]
 
 
+def document_ids(encoder: UnitEncoder, data: np.ndarray,
+                 offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a batch of texts by a byte-level encoder, and the n + 1 offsets of the texts."""
+    return encode_texts(encoder, data, *units(data, offsets, at_marks=True,
+                                              unbroken=encoder.unbroken))
+
+
 @functools.lru_cache(maxsize=1)
-def byte_level_encoder(definition: str) -> UnitEncoder:
+def byte_level_encoder(definition: str, special_tokens: bool = False) -> UnitEncoder:
     """A worker's encoder for a byte-level BPE tokenizer given as the text of its JSON file.
 
-    Strings of special tokens inside a text are ordinary text.
+    The string of a special token inside a text is that token with ``special_tokens``, as the
+    tokenizers library takes it by itself, and ordinary text without.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not special_tokens
+    added = tokenizer.get_added_tokens_decoder().values()
 
     def encode(texts: list[str]) -> list[Sequence[int]]:
         return [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    return UnitEncoder(encode)
+    return UnitEncoder(encode, [t.content.encode() for t in added
+                                if special_tokens or not t.special])
 
 
 def single_threaded() -> None:

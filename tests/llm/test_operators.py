@@ -69,7 +69,6 @@ def test_token_codes_give_back_every_id(spark, odd, empty, tmp_path):
     token_codes.write_token_codes(odd, str(tmp_path / "codes"), file)
     rows = token_codes.read_token_codes(spark, str(tmp_path / "codes")).orderBy("doc_id").collect()
     tokenizer, start = Tokenizer.from_file(file), 0
-    tokenizer.encode_special_tokens = True
     for (doc_id, text), row in zip(ODD, rows, strict=True):
         wanted = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         crc = zlib.crc32(np.array(wanted, "<u4").tobytes())
