@@ -6,8 +6,8 @@ so an item gives the same template in any surroundings. Five-word windows of the
 hashed and joined with those of the benchmark. Where windows agree, the words behind the
 placeholders are compared: within one occurrence, a value of the item must always stand for the same
 value in the document. Windows that break this do not count. Windows of the plain lower-case words
-are looked up as well, so that copies in other case are found. All of it is column expressions and
-joins.
+are looked up as well, so that copies in other case are found; windows of placeholders alone, such
+as five numbers, are looked up only as they are. All of it is column expressions and joins.
 """
 
 from __future__ import annotations
@@ -98,9 +98,10 @@ def _placeholders(all_words: Column, at: Column) -> Column:
 
 
 def _forms(texts: DataFrame, key: str) -> DataFrame:
-    """The words of each text with marks and values, as a template, and plain; and its ``key``."""
+    """The words of each text with marks and values, as a template, and plain; and its ``key``, in a
+    struct, which makes a null key equal to itself."""
     text = F.col("text")
-    return texts.select(key, marked(text).alias("text")).select(
+    return texts.select(F.struct(key).alias(key), marked(text).alias("text")).select(
         key, words(text).alias("words"), template(text).alias("template"),
         plain(text).alias("plain"))
 
@@ -114,7 +115,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame,
     distinct windows, word for word in any case or with consistent placeholders. An item of fewer
     than five words is one window of its own length; inside a longer text it is found word for
     word only, as so short a template fits too much. Null texts and texts without words match
-    nothing. Rows with equal ids count as one document or item. Other columns are ignored.
+    nothing. Rows with equal ids count as one document or item, and so do all rows without an id.
+    Other columns are ignored.
     """
     items = _forms(benchmark, "item_id").select(
         "item_id", "words", F.size("words").alias("n_words"),
@@ -124,7 +126,10 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame,
     items = stored(items.select(
         "item_id", "item_at", "n_words", F.col("keys.window").alias("window"),
         _placeholders(F.col("words"), F.col("item_at")).alias("item_values"),
-        F.explode(F.array_distinct(F.array("keys.window", "keys.plain"))).alias("key"))
+        "keys.plain")
+        .withColumn("key", F.explode(F.when(
+            F.size("item_values") == F.least("n_words", F.lit(WINDOW)), F.array("plain"))
+            .otherwise(F.array_distinct(F.array("window", "plain")))))
         .withColumn("verbatim", (F.col("key") != F.col("window")) | (F.size("item_values") == 0)),
         "benchmark-windows")
     sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("n_windows"))
@@ -147,7 +152,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame,
 
     # Only likely documents are read again for the values behind their placeholders.
     ids = broadcast_if_small(likely.select("doc_id").distinct(), BROADCAST_DOCUMENTS)
-    texts = _forms(documents.join(ids, "doc_id", "left_semi"), "doc_id")
+    chosen = documents.withColumn("doc_id", F.struct("doc_id")).join(ids, "doc_id", "left_semi")
+    texts = _forms(chosen.select("doc_id.doc_id", "text"), "doc_id")
     # Each window takes its own values along; with all words of a long text it would not fit.
     places = [F.transform(form, lambda key, at: F.struct(
         at.alias("at"), key.alias("key"), _placeholders(F.col("words"), at).alias("values")))
@@ -164,4 +170,4 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame,
         .groupBy(*occurrence).agg(F.collect_set("value").alias("broken"))
     sound = found.join(broken, occurrence, "left").filter(
         F.col("verbatim") | ~F.coalesce(F.arrays_overlap("item_values", "broken"), F.lit(False)))
-    return shares(sound).select("doc_id", "item_id", "found_share")
+    return shares(sound).select("doc_id.doc_id", "item_id.item_id", "found_share")

@@ -8,6 +8,7 @@ break a span.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -32,8 +33,9 @@ SCRIPTS = ((0x00, "none"), (0xC0, "latin"), (0x370, "greek"), (0x400, "cyrillic"
            (0x2000, "none"), (0x3040, "kana"), (0x3100, "han"), (0xAC00, "hangul"),
            (0xD7B0, "other"))
 _NAMES = sorted({name for _, name in SCRIPTS} - {"none"})
-_FIRST = np.array([first for first, _ in SCRIPTS])
-_SCRIPT = np.array([0 if name == "none" else 1 + _NAMES.index(name) for _, name in SCRIPTS])
+
+# How many scores of a word's bytes, or of words, for all languages a task holds at once.
+SCORES = 4 << 20
 
 
 class Languages(NamedTuple):
@@ -44,6 +46,16 @@ class Languages(NamedTuple):
     uses: np.ndarray
 
 
+@functools.lru_cache
+def _scripts() -> np.ndarray:
+    """The script of each code point up to U+FFFF, from 1; 0 for what is no letter."""
+    first = np.array([first for first, _ in SCRIPTS])
+    script = np.array([0 if name == "none" else 1 + _NAMES.index(name) for _, name in SCRIPTS])
+    points = np.arange(1 << 16)
+    letter = np.fromiter((chr(p).isalpha() for p in points), bool, len(points))
+    return np.where(letter, script[np.searchsorted(first, points, "right") - 1], 0)
+
+
 def _trigrams(data: np.ndarray) -> np.ndarray:
     """A bucket for each byte with its neighbours; white space is one character."""
     codes = np.where(SPACES[data], np.uint8(32), lower_ascii(data)).astype(np.uint32)
@@ -62,11 +74,8 @@ def _word_scripts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
         point = (padded[at] & (0x3F >> (size - 1))) << 6 | padded[at + 1] & 0x3F
         if size == 3:
             point = point << 6 | padded[at + 2] & 0x3F
-        scripts[at] = _SCRIPT[np.searchsorted(_FIRST, point, "right") - 1]
-    if not len(starts):
-        return scripts[:0]
-    found = np.maximum.reduceat(scripts, starts)
-    return found
+        scripts[at] = _scripts()[point]
+    return np.maximum.reduceat(scripts, starts) if len(starts) else scripts[:0]
 
 
 def learn_languages(documents: DataFrame, labels: DataFrame) -> Languages:
@@ -137,8 +146,9 @@ def identify_languages(documents: DataFrame, model: Languages,
 
     Returns doc_id, held_out, lang_pred, score (the share of the text's word characters in that
     language) and spans, an array of (start, end, lang) in characters; with ``with_rows`` also
-    ``row``, the whole input row. A text that is null or has
-    no letter is "und", with score 0 and no spans, as is every text if no language was learned.
+    ``row``, the whole input row. A text that is null or has no letter (digits and marks of any
+    script are none) is "und", with score 0 and no spans, as is every text if no language was
+    learned.
     Ties go to the alphabetically first language. Other columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -147,15 +157,19 @@ def identify_languages(documents: DataFrame, model: Languages,
         names, table, uses = shared.value
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()),
                                    ("lang", pa.string())]))
-        for batch in (part for whole in batches for part in slices(with_text(whole), 4 * CHUNK)):
+        # Words have six bytes or so, and several numbers are kept for each word and language.
+        most = min(CHUNK, SCORES // max(1, len(names)))
+        step = max(1, most // 8)
+        for batch in (part for whole in batches for part in slices(with_text(whole), most)):
             data, offsets = utf8(batch.column(1))
             starts, ends, first = words(data, offsets)
             scripts = _word_scripts(data, starts, ends)
             scores = np.zeros((len(starts), max(1, len(names))), np.float32)
-            for at in range(0, len(starts), 200_000) if names else ():
-                low, high = starts[at], ends[min(at + 200_000, len(starts)) - 1]
-                part = table[_trigrams(data[low:high])] * ~SPACES[data[low:high]][:, None]
-                scores[at:at + 200_000] = np.add.reduceat(part, starts[at:at + 200_000] - low)
+            for at in range(0, len(starts), step) if names else ():
+                low, high = starts[at], ends[min(at + step, len(starts)) - 1]
+                part = table[_trigrams(data[low:high])]
+                part[SPACES[data[low:high]]] = 0
+                scores[at:at + step] = np.add.reduceat(part, starts[at:at + step] - low)
             if names:
                 scores -= WRONG_SCRIPT * ~uses[scripts]
             labels = viterbi(scores, first, SWITCH_PENALTY)

@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.grouping import matrix
 from reelhouse.llm.labelled import held_out, text_rows, training_rows, with_text
-from reelhouse.llm.textbatch import hash_runs, slices, utf8, words
+from reelhouse.llm.textbatch import CHUNK, hash_runs, slices, utf8, words
 
 TRAINING_TEXTS = 4000  # bound of the labelled rows that the model holds
 DIMENSIONS = 48
 NEIGHBOURS = 15
 ACCEPTED = 0.3
+AT_ONCE = 500  # texts compared with all labelled ones at a time
 
 SHAPES, REPEATS = 1024, 12
 _CLASSES = np.arange(256, dtype=np.int64)
@@ -101,7 +102,8 @@ def score_quality(documents: DataFrame, model: tuple[np.ndarray, ...],
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mean, axes, known, labels = shared.value
-        for batch in (part for whole in batches for part in slices(with_text(whole))):
+        for batch in (part for whole in batches
+                      for part in slices(with_text(whole), CHUNK // 2, AT_ONCE)):
             terms = describe(batch.column(1))
             scores = np.full(len(terms), 0.5)
             if len(known):

@@ -148,13 +148,14 @@ def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
 
 
-def slices(batch: pa.RecordBatch, most: int = 2 * CHUNK) -> Iterator[pa.RecordBatch]:
-    """A batch in parts of at most ``most`` bytes in its column ``text``, or one row, which bounds
-    the memory that work on a part takes."""
+def slices(batch: pa.RecordBatch, most: int = 2 * CHUNK,
+           rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """A batch in parts of at most ``rows`` rows and ``most`` bytes in its column ``text``, or one
+    row, which bounds the memory that work on a part takes."""
     sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
     ends, first = np.cumsum(sizes, dtype=np.int64), 0
     while first < batch.num_rows:
         room = ends[first] - sizes[first] + most
-        last = max(first + 1, int(np.searchsorted(ends, room, "right")))
+        last = max(first + 1, min(first + rows, int(np.searchsorted(ends, room, "right"))))
         yield batch.slice(first, last - first)
         first = last

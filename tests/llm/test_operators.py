@@ -160,6 +160,10 @@ def test_languages_and_spans(spark, odd, empty):
     assert [tuple(s) for s in spans] == [(0, 239, "ab"), (240, 479, "yz")]
     labels = {r.doc_id: r.lang_pred for r in language_id.identify_languages(odd, model).collect()}
     assert [i for i, lang in labels.items() if lang == "und"] == [2, 3, 10]
+    unlettered = spark.createDataFrame([(1, "5 × 7 = 35"), (2, "१२३ ४५"), (3, "・・・"), (4, "÷ ٣")],
+                                       "doc_id long, text string")
+    assert {r.lang_pred for r in language_id.identify_languages(unlettered, model).collect()} \
+        == {"und"}
     nothing = language_id.learn_languages(empty, empty.select("doc_id", "label"))
     assert {r.lang_pred for r in language_id.identify_languages(odd, nothing).collect()} == {"und"}
 
@@ -284,6 +288,19 @@ def test_benchmark_items_copied_in_other_case_or_shorter_than_a_window(spark):
     assert found == {(1, 1), (2, 1), (3, 2), (4, 3), (6, 3)}
 
 
+def test_numbers_match_only_themselves_and_null_ids_are_reported(spark):
+    docs = spark.createDataFrame([
+        (1, "Call 555 123 4567 or 555 765 4321 or 555 111 2222 now"), (2, "so 2, 4, 6, 8, 10, 12, 14"),
+        (None, "Before. The quick brown fox jumps over the lazy dog. After.")],
+        "doc_id long, text string")
+    items = spark.createDataFrame([(1, "2, 4, 6, 8, 10, 12, 14"),
+                                   (2, "The quick brown fox jumps over the lazy dog.")],
+                                  "item_id long, text string")
+    found = {(r.doc_id, r.item_id)
+             for r in decontamination.find_benchmark_items(docs, items).collect()}
+    assert found == {(2, 1), (None, 2)}
+
+
 def test_edited_counts_equal_a_full_count(spark, odd, empty):
     file = tokenizer_file("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(file)
