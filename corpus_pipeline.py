@@ -20,8 +20,20 @@ from reelhouse.session import stored
 SURE_OF_LANGUAGE = 0.5
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, written as a table so that every later read of it finds
+    the same numbers; and the number's column, whose name no column of ``docs`` has."""
+    number = "_row"
+    while number in docs.columns:
+        number += "_"
+    return stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered"), number
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents that the quality classifier rejects."""
+    """Drops documents that the quality classifier rejects, null and empty texts among them.
+
+    Repeated rows share their fate, and a null id makes no difference. An empty table stays empty.
+    """
     labels = spark.read.parquet(f"{root}/labels.parquet") \
         .select("doc_id", F.col("quality").alias("label"))
     scored = quality.score_quality(docs, quality.learn_quality(docs, labels), with_rows=True)
@@ -29,7 +41,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents without a language, or with less than half of the text in any one."""
+    """Drops documents without a letter, or with less than half of the text in any one language.
+
+    Languages are learned from ``docs`` themselves; if none is labelled, no document stays.
+    """
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     found = language_id.identify_languages(docs, language_id.learn_languages(docs, labels),
                                            with_rows=True)
@@ -40,28 +55,33 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, root: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one document, that with the smallest id, of each group of near-duplicates.
 
-    Rows are told apart by their place in the stored table, so that repeated rows and rows without
-    an id are copies like any others.
+    Rows are told apart by their numbers, so that repeated rows and rows without an id are copies
+    like any others. Texts without words are no copies of anything, and stay.
     """
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
-    groups = near_texts(rows.select(F.col("_row").alias("doc_id"), "text")) \
-        .select(F.col("doc_id").alias("_row"), "component_id")
-    members = stored(groups.join(rows.select("_row", "doc_id"), "_row"), "group-members")
+    rows, number = numbered(docs)
+    groups = near_texts(rows.select(F.col(number).alias("doc_id"), "text")) \
+        .select(F.col("doc_id").alias(number), "component_id")
+    members = stored(groups.join(rows.select(number, "doc_id"), number), "group-members")
     firsts = members.groupBy("component_id").agg(F.min_by(
-        "_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("_row"))
-    copies = members.join(firsts, "_row", "left_anti").select("_row")
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+        number, F.struct(F.col("doc_id").isNull(), "doc_id", number)).alias(number))
+    copies = members.join(firsts, number, "left_anti").select(number)
+    return rows.join(copies, number, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drops documents that hold an item of the benchmark."""
-    found = find_benchmark_items(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti") \
-        .select(docs.columns)
+    """Drops documents that hold an item of the benchmark, also those without an id."""
+    rows, number = numbered(docs)
+    found = find_benchmark_items(rows.select(F.col(number).alias("doc_id"), "text"),
+                                 spark.read.parquet(f"{root}/benchmark.parquet"))
+    found = found.select(F.col("doc_id").alias(number)).distinct()
+    return rows.join(found, number, "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Encodes the documents as SentencePiece ids and confirms that they decode to the text."""
+    """Encodes the documents as SentencePiece ids and confirms that they decode to the text.
+
+    Null and empty texts have no ids.
+    """
     return round_trips(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
