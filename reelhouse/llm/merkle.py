@@ -156,6 +156,8 @@ def prove_records(records: DataFrame, group: str, key: str, digest: Column,
     """
     leaves = records.select(F.col(group).alias("tree"), digest.alias("digest"),
                             F.struct(F.col(key), *carried).alias("entry"))
+    # Sorting over tasks samples its input first; the digests are stored so as not to hash twice.
+    leaves = stored(leaves, "merkle-digests")
     trees = _levels(_placed(leaves, [F.col(f"entry.{key}").asc_nulls_first(), F.col("digest")]))
     subroots = trees[-1].select(F.lit(0).alias("tree"), F.col("top").alias("digest"),
                                 F.struct(F.col("tree").alias("group")).alias("entry"))
