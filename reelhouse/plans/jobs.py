@@ -32,8 +32,9 @@ from ..sources import ingest as Ing
 from ..sources.landing import read_source
 from ..streaming import feeds as St
 from . import audit as Au
+from . import versions as V
 from . import warehouse as W
-from .star import source_for, star_for
+from .star import read_star, source_for, star_for
 
 
 # ---- star tables ---------------------------------------------------------------------------
@@ -484,6 +485,23 @@ def build_warehouse(spark: SparkSession, root: str, out: str | None = None) -> D
     return W.build_warehouse(spark, root, out or scratch_path(spark, "warehouse"))
 
 
+def incremental_warehouse_load(spark: SparkSession, root: str, star: str) -> DataFrame:
+    """Bring the star published under ``star`` up to date; returns the changes per fact and month."""
+    return V.update_warehouse(spark, root, star)
+
+
+def compare_warehouse_versions(spark: SparkSession, star: str, old: str, new: str,
+                               out: str | None = None) -> DataFrame:
+    """Rows that differ between two published versions of a star, per table and month."""
+    return V.compare_versions(read_star(spark, star, old), read_star(spark, star, new),
+                              out or scratch_path(spark, "star-differences"))
+
+
+def refresh_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the seven star reports from the star published under ``root``; returns row counts."""
+    return W.refresh_reports(spark, root, out or scratch_path(spark, "reports"))
+
+
 def export_facts_by_month(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the facts as month folders and report each partition."""
     s = star_for(spark, root)

@@ -3,7 +3,8 @@
 :func:`build_star` wires the dimension, fact and rollup builders in dependency order and returns
 lazy DataFrames. Reports take the star of :func:`star_for`, which reads a published warehouse where
 there is one, so that many reports share one load (see
-:func:`reelhouse.plans.warehouse.build_warehouse`).
+:func:`reelhouse.plans.warehouse.build_warehouse`). A published star is one fixed version: whatever
+is published later, its tables stay as they were when it was opened.
 """
 
 from __future__ import annotations
@@ -71,10 +72,64 @@ def build_star(src: Source, persist: bool = False) -> Star:
     )
 
 
+# Columns of the published tables.
+STAR_SCHEMAS = {
+    "dim_date": "date_id int, full_date date, date_day smallint, date_month smallint, "
+                "date_quarter smallint, date_year int, day_name string, month_name string, "
+                "is_weekend boolean",
+    "dim_customer": "customer_key bigint, customer_id bigint, first_name string, last_name string, "
+                    "email string, customer_status string, address string, city string, "
+                    "postal_code string, country string, store_id bigint, "
+                    "date_created timestamp_ntz",
+    "dim_category": "category_key bigint, category_id bigint, category_name string",
+    "dim_film": "film_key bigint, film_id bigint, title string, description string, "
+                "release_year smallint, language_id bigint, rating string, length int, "
+                "rental_duration smallint, rental_rate decimal(4,2), "
+                "replacement_cost decimal(5,2), category string",
+    "dim_actor": "actor_key bigint, actor_id bigint, first_name string, last_name string",
+    "dim_store": "store_key bigint, store_id bigint, address string, city string, country string, "
+                 "manager_name string",
+    "fact_rental": "rental_key bigint, rental_id bigint, rental_date_id int, return_date_id int, "
+                   "customer_key bigint, film_key bigint, store_key bigint, days_rented int, "
+                   "rental_rate decimal(4,2)",
+    "fact_payment": "payment_key bigint, payment_id bigint, payment_date_id int, "
+                    "customer_key bigint, rental_key bigint, amount decimal(5,2)",
+    "fact_film_actor": "film_key bigint, actor_key bigint",
+    "agg_rental_by_film_store_month": "year_month int, film_key bigint, store_key bigint, "
+                                      "rental_count bigint, revenue decimal(10,2), "
+                                      "avg_rental_days decimal(10,2)",
+    "agg_payment_by_customer_month": "year_month int, customer_key bigint, total_payments bigint, "
+                                     "total_amount decimal(10,2), avg_payment decimal(10,2)",
+}
+
+
+def open_table(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
+    """Star table ``name`` from the folders that hold it; without any, it is empty."""
+    if not paths:
+        return spark.createDataFrame([], STAR_SCHEMAS[name])
+    return spark.read.schema(STAR_SCHEMAS[name]).option("recursiveFileLookup", "true") \
+        .parquet(*paths)
+
+
+class PublishedStar(Star):
+    """One published version of the star; a table is opened when it is first asked for."""
+
+    def __init__(self, spark: SparkSession, root: str, version: str) -> None:
+        self.spark, self.root, self.version = spark, root, version
+        self.folders = tables.published_folders(spark, root, version)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in STAR_SCHEMAS:
+            raise AttributeError(name)
+        df = open_table(self.spark, name, [f"{self.root}/{f}" for f in self.folders[name]])
+        setattr(self, name, df)
+        return df
+
+
 def source_for(spark: SparkSession, root: str) -> Source:
     """The source model for ``root``: its newest published ingestion, or the landed tables."""
     version = tables.latest_version(spark, root)
-    if version and tables.has_table(spark, f"{root}/{version}/source/rental"):
+    if version and tables.committed_folders(spark, f"{root}/{version}/source/rental"):
         return clean_source(spark, root)
     return read_source(spark, root)
 
@@ -85,21 +140,16 @@ def star_for(spark: SparkSession, root: str) -> Star:
     It is looked up anew for each call, so rows that another process lands or publishes are seen.
     """
     version = tables.latest_version(spark, root)
-    if version and tables.has_table(spark, f"{root}/{version}/dim_date"):
-        return read_star(spark, root)
+    if version:
+        star = PublishedStar(spark, root, version)
+        if star.folders:
+            return star
     return build_star(source_for(spark, root))
 
 
-def read_star(spark: SparkSession, target_root: str) -> Star:
-    """The newest published star under ``target_root``, with each table's own columns."""
-    version = tables.latest_version(spark, target_root)
+def read_star(spark: SparkSession, target_root: str, version: str | None = None) -> PublishedStar:
+    """A published star under ``target_root``, the newest if no ``version`` is named."""
+    version = version or tables.latest_version(spark, target_root)
     if version is None:
         raise FileNotFoundError(f"no published star under {target_root}")
-    read = {}
-    for name in STAR_TABLES:
-        df = spark.read.parquet(f"{target_root}/{version}/{name}")
-        read[name] = df.drop(tables.PARTITION_COLUMN) if name in FACTS else df
-    for name in ROLLUPS:
-        cols = [c for c in read[name].columns if c != tables.PARTITION_COLUMN]
-        read[name] = read[name].select(tables.PARTITION_COLUMN, *cols)
-    return Star(**read)
+    return PublishedStar(spark, target_root, version)

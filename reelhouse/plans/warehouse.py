@@ -23,40 +23,30 @@ from ..operators import source_views as SV
 from ..sources.landing import Source, read_source
 from . import tables as T
 from .sql_functions import register_routines
-from .star import DIMENSIONS, FACTS, ROLLUPS, Star, read_star
+from .star import DIMENSIONS, Star, open_table, read_star
 from .tables import PARTITION_COLUMN
 
-# Month partition column of the facts (derived from their day key) and of the rollups.
-
-
-def _write(df: DataFrame, path: str, partition: str | None) -> None:
-    if partition == PARTITION_COLUMN:
-        df.hint("rebalance", PARTITION_COLUMN).write.mode("errorifexists") \
-            .partitionBy(PARTITION_COLUMN).parquet(path)
-    elif partition:
-        (df.withColumn(PARTITION_COLUMN, month_of_day_key(partition))
-         .hint("rebalance", PARTITION_COLUMN).write.mode("errorifexists")
-         .partitionBy(PARTITION_COLUMN).parquet(path))
-    else:
-        df.write.mode("errorifexists").parquet(path)
-
-
-def _read(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
 
 def build_warehouse(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
     """Full rebuild of the eleven star tables under a new version of ``target_root``; returns
     ``table_name, row_count`` for each table once the version is published."""
-    src = read_source(spark, source_root)
+    return write_star(spark, read_source(spark, source_root), target_root)
+
+
+def write_star(spark: SparkSession, src: Source, target_root: str) -> DataFrame:
+    """:func:`build_warehouse` from a source model that is open already."""
     version = T.new_version()
     base = f"{target_root}/{version}"
     written: dict[str, DataFrame] = {}
 
     def land(name: str, df: DataFrame, partition: str | None = None) -> DataFrame:
         path = f"{base}/{name}"
-        _write(df, path, partition)
-        written[name] = _read(spark, path, df.columns)
+        if partition:
+            T.write_months(df.withColumn(PARTITION_COLUMN, month_of_day_key(partition))
+                           if partition != PARTITION_COLUMN else df, path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
+        written[name] = open_table(spark, name, [path])
         return written[name]
 
     dims = {
@@ -81,7 +71,7 @@ def build_warehouse(spark: SparkSession, source_root: str, target_root: str) ->
          PARTITION_COLUMN)
     land("agg_payment_by_customer_month",
          R.agg_payment_by_customer_month(fact_payment, written["dim_date"]), PARTITION_COLUMN)
-    T.mark_published(spark, target_root, version)
+    T.mark_published(spark, target_root, version, {name: [f"{version}/{name}"] for name in written})
     return load_report(written)
 
 
@@ -116,18 +106,44 @@ def export_facts_by_month(spark: SparkSession, fact_rental: DataFrame, fact_paym
                                  "amount_total")))
 
 
+def star_reports(s: Star) -> dict[str, DataFrame]:
+    """The seven reports over the star."""
+    by_customer = Rp.customer_lifetime_value_by_id(s.dim_customer, s.fact_rental, s.fact_payment,
+                                                   s.dim_date)
+    by_film = Rp.film_performance_by_id(s.dim_film, s.fact_rental, s.fact_payment, s.dim_store)
+    return {
+        "rental_summary": Rp.rental_summary(s.fact_rental, s.dim_customer, s.dim_film,
+                                            s.dim_store, s.dim_date),
+        "payment_summary": Rp.payment_summary(s.fact_payment, s.dim_customer, s.dim_date),
+        "film_performance": by_film.select(*Rp.FILM_PERFORMANCE_COLUMNS),
+        "customer_lifetime_value": by_customer,
+        "store_performance": Rp.store_performance(s.dim_store, s.fact_rental, s.fact_payment),
+        "top_customers": Rp.top_customers(by_customer),
+        "top_films": Rp.top_films(by_film),
+    }
+
+
+def refresh_reports(spark: SparkSession, star_root: str, target_root: str) -> DataFrame:
+    """Write the seven star reports from the last published star, as one new published version of
+    ``target_root``; returns ``report_name, row_count``.
+
+    The star is not rebuilt, and all reports read the version that was newest when the run began,
+    even if another is published meanwhile. Readers see the reports of a run together.
+    """
+    star, version = read_star(spark, star_root), T.new_version()
+    paths = {name: f"{target_root}/{version}/{name}" for name in star_reports(star)}
+    for name, df in star_reports(star).items():
+        df.write.mode("errorifexists").parquet(paths[name])
+    T.mark_published(spark, target_root, version)
+    return load_report({name: spark.read.parquet(path) for name, path in paths.items()}) \
+        .withColumnRenamed("table_name", "report_name")
+
+
 def report_frames(src: Source, star: Star) -> dict[str, DataFrame]:
     """The twelve reports under the names SQL users query them by, star reports first."""
-    s = star
     return {
-        "vw_rental_summary": Rp.rental_summary(s.fact_rental, s.dim_customer, s.dim_film,
-                                               s.dim_store, s.dim_date),
-        "vw_payment_summary": Rp.payment_summary(s.fact_payment, s.dim_customer, s.dim_date),
-        "vw_film_performance": Rp.film_performance(s.dim_film, s.fact_rental, s.fact_payment,
-                                                   s.dim_store),
-        "vw_customer_lifetime_value": Rp.customer_lifetime_value(
-            s.dim_customer, s.fact_rental, s.fact_payment, s.dim_date),
-        "vw_store_performance": Rp.store_performance(s.dim_store, s.fact_rental, s.fact_payment),
+        **{f"vw_{name}": df for name, df in star_reports(star).items()
+           if not name.startswith("top_")},
         "customer_list": SV.customer_list(src.patron, src.address),
         "film_list": SV.film_list(src.film, src.film_category, src.film_actor, src.actor),
         "nicer_but_slower_film_list": SV.film_list(src.film, src.film_category, src.film_actor,

@@ -163,8 +163,8 @@ def test_clean_source_builds_the_same_star(spark, request, tmp_path, name):
     clean = ingest.clean_source(spark, out)
     assert "Deduplicate" not in clean.rental._jdf.queryExecution().optimizedPlan().toString()
     landed, again = star_for(spark, root).tables(), star_for(spark, out).tables()
-    assert {n: df.count() for n, df in again.items()} == {n: df.count()
-                                                         for n, df in landed.items()}
+    for table in STAR_TABLES:
+        assert_same_rows(_rows(again[table]), _rows(landed[table]))
 
 
 def test_reports_read_a_published_star_and_see_new_rows(spark, sf0001, tmp_path):
@@ -173,7 +173,9 @@ def test_reports_read_a_published_star_and_see_new_rows(spark, sf0001, tmp_path)
     wanted = sorted(map(str, jobs.store_performance(spark, sf0001).collect()))
     assert sorted(map(str, jobs.store_performance(spark, out).collect())) == wanted
     patrons, landed = spark.read.parquet(f"{sf0001}/patron.parquet"), str(tmp_path / "more")
-    shutil.copytree(sf0001, landed, ignore=shutil.ignore_patterns("patron.parquet"))
+    os.makedirs(landed)
+    for name in set(os.listdir(sf0001)) - {"patron.parquet"}:
+        shutil.copyfile(os.path.join(sf0001, name), os.path.join(landed, name))
     patrons.write.parquet(f"{landed}/patron.parquet")
     before = jobs.source_for(spark, landed).patron.count()
     patrons.withColumn("customer_id", F.col("customer_id") + 10**9) \
