@@ -18,9 +18,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import wall_clock_micros_utc
 from ..functions.text import insensitive, word_tokens
 from ..session import checkpoint_dir
 from .graph import connected_components
+from .running import running
 
 FILM_TEXT_SCHEMA = "film_id long, title string, description string"
 
@@ -123,6 +125,78 @@ def film_text_update(film_text: DataFrame, film_change: DataFrame) -> DataFrame:
     return apply_film_changes(film_text, film_change, ops=("U",))
 
 
+EVENTS_AT_ONCE = 100_000
+MICROS_PER_DAY = 86_400_000_000
+
+
+def film_history(film: DataFrame, film_change: DataFrame) -> DataFrame:
+    """Every version of each film's title and description: film_id, from_seq, title, description,
+    valid_from and valid_to.
+
+    A film of the catalogue begins with a version without from_seq and valid_from. An insert or
+    update says what its new id holds from then on; a deletion, or an update that moves the film,
+    ends its old id. A version lasts until the film ends or its text changes; case counts, NULL
+    equals NULL, and resent values change nothing. valid_to is NULL while a version is current.
+    """
+    events = film_change.filter(F.col("op").isin("I", "U", "D")).dropDuplicates(["seq"])
+    moved = (F.col("op") == "D") | (F.col("op") == "U") \
+        & ~F.col("old_film_id").eqNullSafe(F.col("new_film_id"))
+    arrives = F.when(F.col("op") != "D", F.struct(
+        F.col("new_film_id").alias("film_id"), F.lit(True).alias("listed"),
+        F.col("new_title").alias("title"), F.col("new_description").alias("description")))
+    leaves = F.when(moved, F.struct(
+        F.col("old_film_id").alias("film_id"), F.lit(False).alias("listed"),
+        F.lit(None).cast("string").alias("title"), F.lit(None).cast("string").alias("description")))
+    states = events.select("seq", "changed_at", F.explode(F.array(leaves, arrives)).alias("state")) \
+        .select("state.*", "seq", "changed_at").filter(F.col("film_id").isNotNull())
+    first = film.select("film_id", F.lit(True).alias("listed"), "title", "description",
+                        F.lit(-1).cast("long").alias("seq"),
+                        F.lit(None).cast("timestamp").alias("changed_at"))
+    # Texts are long; a digest stands for them where only their equality matters.
+    text = F.when(F.col("listed"), F.sha2(F.to_json(F.struct("title", "description"), {
+        "ignoreNullFields": "false"}), 256)).otherwise(F.lit(""))
+    states = first.unionByName(states).select(
+        "*", F.struct("seq", text.alias("text")).alias("state"),
+        F.floor(F.col("seq") / EVENTS_AT_ONCE).alias("_bucket"))
+    states = running(states, ["film_id"], "_bucket", [F.col("seq")], "state", F.max, "was",
+                     own=False)
+    turns = states.filter(F.coalesce("was.text", F.lit("")) != F.col("state.text")).select(
+        "film_id", "listed", "title", "description", "seq", "changed_at",
+        (-F.col("_bucket")).alias("_bucket"), F.struct(-F.col("seq"), "changed_at").alias("turn"))
+    turns = running(turns, ["film_id"], "_bucket", [F.desc("seq")], "turn", F.max, "next", own=False)
+    return turns.filter("listed").select(
+        "film_id", F.when(F.col("seq") >= 0, F.col("seq")).alias("from_seq"), "title",
+        "description", F.col("changed_at").alias("valid_from"),
+        F.col("next.changed_at").alias("valid_to"))
+
+
+def rental_titles_when_rented(rental: DataFrame, inventory: DataFrame,
+                              history: DataFrame) -> DataFrame:
+    """Every rental of a known copy with the title its film had at that time: rental_id, film_id,
+    title, from_seq and listed, whether the film existed then.
+
+    ``history`` is that of :func:`film_history`; rental times are read as UTC. The version with the
+    highest from_seq that had begun by then counts, also if it had ended. Versions and rentals of a
+    film are one timeline, cut by days, so a film with very many rentals is many tasks.
+    """
+    versions = history.select(
+        "film_id", F.coalesce(F.unix_micros("valid_from"), F.lit(-(1 << 62))).alias("at"),
+        F.struct(F.coalesce("from_seq", F.lit(-1)).alias("seq"), "title",
+                 F.unix_micros("valid_to").alias("until")).alias("version"))
+    rentals = rental.select("rental_id", "inventory_id", "rental_date") \
+        .join(inventory.select("inventory_id", "film_id"), "inventory_id") \
+        .select("film_id", "rental_id", wall_clock_micros_utc("rental_date").alias("at"))
+    line = versions.unionByName(rentals, allowMissingColumns=True) \
+        .withColumn("_day", F.floor(F.col("at") / MICROS_PER_DAY))
+    order = [F.col("at"), F.col("rental_id").asc_nulls_first()]
+    found = running(line, ["film_id"], "_day", order, "version", F.max, "known")
+    listed = F.col("known").isNotNull() & F.coalesce(F.col("known.until") > F.col("at"), F.lit(True))
+    return found.filter(F.col("rental_id").isNotNull()).select(
+        "rental_id", "film_id", F.col("known.title").alias("title"),
+        F.when(F.col("known.seq") >= 0, F.col("known.seq")).alias("from_seq"),
+        listed.alias("listed"))
+
+
 def film_text_search(film_text: DataFrame, terms: list[str]) -> DataFrame:
     """Films whose title or description holds any of ``terms`` as a whole word, with the number
     of distinct terms matched. Matching is on lower-cased runs of letters and digits."""

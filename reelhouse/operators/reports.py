@@ -9,7 +9,7 @@ payment sum by ``max(rentals, 1)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import full_name
@@ -160,6 +160,40 @@ def store_performance(dim_store: DataFrame, fact_rental: DataFrame,
                     .cast("decimal(9,6)").alias("avg_transaction_value")))
 
 
+CUBE_DIMENSIONS = ("date_year", "country", "category")
+
+
+def revenue_cube(fact_payment: DataFrame, fact_rental: DataFrame, dim_store: DataFrame,
+                 dim_film: DataFrame) -> DataFrame:
+    """Payments for rentals, the rentals they paid and their revenue by payment year, store country
+    and film category, with all subtotals and the total.
+
+    ``level`` names the dimensions that a row keeps, or is ``total``; the others are NULL. Only a
+    rental paid in several years could count twice: it is flagged in the first, and levels without
+    the year count the flags. So the facts are grouped once, and the cube is made of the result.
+    """
+    linked = fact_payment.filter(F.col("rental_key").isNotNull()) \
+        .select("rental_key", F.floor(F.col("payment_date_id") / 10000).cast("int")
+                .alias("date_year"), "amount") \
+        .repartition("rental_key").groupBy("rental_key", "date_year") \
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("revenue"))
+    first = F.min("date_year").over(Window.partitionBy("rental_key"))
+    cells = linked.withColumn("is_first", (F.col("date_year") == first).cast("int")) \
+        .join(fact_rental.select("rental_key", "store_key", "film_key"), "rental_key") \
+        .join(dim_store.select("store_key", "country"), "store_key") \
+        .join(dim_film.select("film_key", "category"), "film_key") \
+        .groupBy(*CUBE_DIMENSIONS).agg(
+            F.sum("payments").alias("payments"), F.sum("revenue").alias("revenue"),
+            F.count(F.lit(1)).alias("paid_in_year"), F.sum("is_first").alias("paid"))
+    level = F.concat_ws(",", *[F.when(F.grouping(d) == 0, d) for d in CUBE_DIMENSIONS])
+    rentals = F.when(F.grouping("date_year") == 0, F.sum("paid_in_year")).otherwise(F.sum("paid"))
+    return cells.cube(*CUBE_DIMENSIONS).agg(
+        level.alias("level"), F.sum("payments").alias("payments"), rentals.alias("rentals"),
+        F.sum("revenue").cast("decimal(25,2)").alias("revenue")) \
+        .select(F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"),
+                *CUBE_DIMENSIONS, "payments", "rentals", "revenue")
+
+
 def top_customers(clv_by_id: DataFrame, k: int = 5) -> DataFrame:
     """The k highest lifetime values, NULL lowest, ties to the smaller customer id."""
     return (clv_by_id.orderBy(F.col("lifetime_value").desc_nulls_last(),

@@ -27,12 +27,11 @@ def stock_utilisation_by_month(inventory: DataFrame, rental: DataFrame,
         .filter("start <= end") \
         .select("*", F.explode(F.sequence(F.trunc("start", "month"), F.trunc("end", "month"),
                                           F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    first = F.dayofmonth(F.greatest("start", "month")) - 1
-    last = F.dayofmonth(F.least("end", F.last_day("month")))
-    # Bits first to last - 1, by how far ones are shifted out at the top and back.
-    days = F.call_function("shiftright", F.lit((1 << 31) - 1), F.lit(31) - (last - first))
+    before = F.dayofmonth(F.greatest("start", "month")) - 1
+    n_days = F.dayofmonth(F.least("end", F.last_day("month"))) - before
+    ones = F.call_function("shiftleft", F.lit(1).cast("long"), n_days) - 1
     out = spans.select("inventory_id", "month",
-                       F.call_function("shiftleft", days.cast("long"), first).alias("days")) \
+                       F.call_function("shiftleft", ones, before).alias("days")) \
         .groupBy("inventory_id", "month").agg(F.bit_count(F.bit_or("days")).alias("days_out"))
     copies = inventory.groupBy("store_id").agg(F.count(F.lit(1)).alias("copies"))
     possible = F.col("copies") * F.dayofmonth(F.last_day("month"))

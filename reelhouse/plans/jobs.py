@@ -15,23 +15,28 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ..operators import accounts as Ac
 from ..operators import analytics as An
 from ..operators import changes as Ch
 from ..operators import graph as G
 from ..operators import integrity as I
 from ..operators import keys as K
 from ..operators import models as M
+from ..operators import patrons as P
 from ..operators import quality as Q
 from ..operators import reports as Rp
 from ..operators import routines as Rt
 from ..operators import sales as Sa
 from ..operators import source_views as SV
-from ..session import scratch_path
+from ..operators import usage as U
+from ..session import scratch_path, stored
 from ..sources import ingest as Ing
 from ..sources.landing import read_source
 from ..streaming import feeds as St
 from . import audit as Au
+from . import tables as T
 from . import versions as V
 from . import warehouse as W
 from .star import read_star, source_for, star_for
@@ -278,6 +283,51 @@ def overdue_open_rentals(spark: SparkSession, root: str,
     return Rt.overdue_open_rentals(s.raw["rental"], s.inventory, s.film, as_of)
 
 
+STATEMENT_AS_OF = dt.datetime(2024, 12, 31)
+LAST_STOCK_DAY = dt.date(2024, 12, 31)
+
+
+def customer_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Every charge and payment of each patron with the balance after it."""
+    s = source_for(spark, root)
+    return Ac.customer_statement(Ac.account_entries(s.patron, s.rental, s.inventory, s.film,
+                                                    s.payment))
+
+
+def receivables_ageing(spark: SparkSession, root: str,
+                       as_of: dt.datetime = STATEMENT_AS_OF) -> DataFrame:
+    """What each patron owes at ``as_of``, by the age of the unpaid charges."""
+    s = source_for(spark, root)
+    entries = Ac.account_entries(s.patron, s.rental, s.inventory, s.film, s.payment)
+    return Ac.receivables_ageing(s.patron, entries, as_of)
+
+
+def stock_utilisation_by_month(spark: SparkSession, root: str,
+                               last_day: dt.date = LAST_STOCK_DAY) -> DataFrame:
+    """Share of each store's stock that was out on loan, per month."""
+    s = source_for(spark, root)
+    return U.stock_utilisation_by_month(s.inventory, s.raw["rental"], last_day)
+
+
+def peak_copies_out(spark: SparkSession, root: str) -> DataFrame:
+    """Most copies of each film and store ever out at the same moment."""
+    s = source_for(spark, root)
+    return U.peak_copies_out(s.inventory, s.raw["rental"])
+
+
+def film_payback(spark: SparkSession, root: str) -> DataFrame:
+    """Cost and revenue of each film's copies, and the day they had paid for themselves."""
+    s = source_for(spark, root)
+    return U.film_payback(s.film, s.inventory, s.rental, s.payment)
+
+
+def delete_impact(spark: SparkSession, root: str, table: str = "staff", key: int = 1) -> DataFrame:
+    """Rows of every table that deleting one record would take along or clear."""
+    tables = dict(source_for(spark, root).tables)
+    tables.pop("film_change")
+    return I.delete_impact(tables, table, key)
+
+
 # ---- revenue -------------------------------------------------------------------------------
 
 def monthly_store_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -292,6 +342,12 @@ def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
     return Sa.monthly_category_revenue(s.payment, s.rental, s.inventory, s.film, s.film_category)
 
 
+def revenue_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue by payment year, store country and film category with all subtotals."""
+    s = star_for(spark, root)
+    return Rp.revenue_cube(s.fact_payment, s.fact_rental, s.dim_store, s.dim_film)
+
+
 def actor_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Films, rentals and revenue per actor through the cast links."""
     s = source_for(spark, root)
@@ -396,6 +452,19 @@ def film_text_search(spark: SparkSession, root: str,
     return Ch.film_text_search(Ch.film_text_from_film(s.film), list(terms))
 
 
+def film_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each film's title and description with its period."""
+    s = source_for(spark, root)
+    return Ch.film_history(s.film, s.film_change)
+
+
+def rental_titles_when_rented(spark: SparkSession, root: str) -> DataFrame:
+    """Every rental with the title its film had at that time."""
+    s = source_for(spark, root)
+    return Ch.rental_titles_when_rented(s.rental, s.inventory,
+                                        Ch.film_history(s.film, s.film_change))
+
+
 # ---- co-star graph -------------------------------------------------------------------------
 
 def actor_costar_components(spark: SparkSession, root: str) -> DataFrame:
@@ -448,7 +517,6 @@ def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
 def patron_churn_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Fit the churn model on patrons outside the held-out fifth, save it and the scores of every
     patron under ``out`` (a fresh folder under the checkpoint folder by default)."""
-    from pyspark.sql import functions as F
     s = source_for(spark, root)
     features = M.patron_features(s.patron, s.rental, s.payment)
     model = M.fit_churn_model(features, F.col("customer_id") % 5 != 0)
@@ -519,6 +587,28 @@ def deduplicate_landed_rows(spark: SparkSession, root: str, out: str | None = No
     return Ing.deduplicate_landed_rows(spark, root, out or scratch_path(spark, "deduplicated"))
 
 
+def merge_duplicate_patrons(patron: DataFrame, rental: DataFrame, payment: DataFrame,
+                            out: str) -> DataFrame:
+    """Merge patrons registered more than once, and write patron, rental and payment with the ids
+    that stay under ``out``; returns who was merged and what moved."""
+    merged = stored(P.duplicate_patrons(patron), "merged-patrons")
+    moves = merged.select(F.col("customer_id").alias("old_id"), F.col("kept_id").alias("new_id"))
+    moved = I.cascade_over_references({"rental": rental, "payment": payment}, "patron", moves,
+                                      (("rental", "customer_id", "patron", "customer_id"),
+                                       ("payment", "customer_id", "patron", "customer_id")))
+    version = T.new_version()
+    moved["patron"] = patron.join(merged, "customer_id", "left_anti").select(*patron.columns)
+    for name, df in moved.items():
+        df.write.mode("errorifexists").parquet(f"{out}/{version}/{name}")
+    T.mark_published(patron.sparkSession, out, version)
+    return P.merge_report(merged, rental, payment)
+
+
+def load_film_batch(batch: DataFrame, out: str, now: dt.datetime) -> DataFrame:
+    """Load films that arrive as text into an empty film table; returns the accepted rows."""
+    return Ing.load_text_batch(batch, "film", out, now)
+
+
 def audit_source_integrity(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Run the key, reference and value-rule audits and summarise them."""
     return Au.audit_source_integrity(spark, root, out or scratch_path(spark, "audit"))

@@ -18,8 +18,10 @@ from pyspark.sql.types import DecimalType
 from .schemas import DECLARED_DEFAULTS, SOURCE_SCHEMAS
 
 
-def conform(df: DataFrame, table: str, now: dt.datetime | None = None) -> DataFrame:
-    """``df`` shaped as table ``table``. ``now`` fills an omitted ``last_update``."""
+def conform(df: DataFrame, table: str, now: dt.datetime | None = None,
+            keep: tuple[str, ...] = ()) -> DataFrame:
+    """``df`` shaped as table ``table``. ``now`` fills an omitted ``last_update``; the columns
+    ``keep`` follow those of the table as they are."""
     defaults = DECLARED_DEFAULTS.get(table, {})
     present = set(df.columns)
     cols = []
@@ -34,4 +36,4 @@ def conform(df: DataFrame, table: str, now: dt.datetime | None = None) -> DataFr
         else:
             value = F.lit(None)
         cols.append(value.cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+    return df.select(*cols, *keep)

@@ -10,6 +10,7 @@ nothing visible.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators.integrity import rule_broken
 from ..plans import tables as T
+from .conform import conform
 from .landing import read_raw
 from .schemas import DECLARED_RULES, REDELIVERY_KEYS, SOURCE_SCHEMAS, SOURCE_TABLES, Rule
 
@@ -62,6 +64,36 @@ def ingest_source_tables(spark: SparkSession, root: str, target_root: str,
                                          "rows_written long")
 
 
+def load_text_batch(batch: DataFrame, table: str, target_root: str,
+                    now: dt.datetime) -> DataFrame:
+    """Load rows that arrive as text into an empty ``table``, and return the table.
+
+    Columns may be missing or in another order. Missing ones get their declared defaults, and
+    ``last_update`` gets ``now``; a NULL that the batch holds stays NULL. Rows with a value that is
+    none of the column's type, without a required id, or that break a declared value rule are
+    refused whole. Accepted rows are written as ``source/<table>``, refused ones with the rules they
+    broke as ``quarantine/<table>``, under a new published version of ``target_root``.
+    """
+    given = [f for f in SOURCE_SCHEMAS[table].fields if f.name in batch.columns]
+    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in given}
+    wrong = [F.when(F.col(f.name).isNotNull() & typed[f.name].isNull(), F.lit(f"{f.name}:type"))
+             for f in given]
+    wrong += [F.when(F.col(f.name).isNull(), F.lit(f"{f.name}:not_null"))
+              for f in given if not f.nullable]
+    checked = batch.select(*[value.alias(name) for name, value in typed.items()],
+                           F.filter(F.array(*wrong), lambda x: x.isNotNull()).alias("_wrong"))
+    rows = conform(checked, table, now, keep=("_wrong",))
+    rows = rows.withColumn("broken_rules", F.array_union("_wrong", broken_rules(table)))
+    version = T.new_version()
+    path = f"{target_root}/{version}/source/{table}"
+    rows.filter(F.size("broken_rules") == 0).drop("_wrong", "broken_rules") \
+        .write.mode("errorifexists").parquet(path)
+    rows.filter(F.size("broken_rules") > 0).drop("_wrong") \
+        .write.mode("errorifexists").parquet(f"{target_root}/{version}/quarantine/{table}")
+    T.mark_published(batch.sparkSession, target_root, version)
+    return batch.sparkSession.read.schema(SOURCE_SCHEMAS[table]).parquet(path)
+
+
 def redelivered_keys(spark: SparkSession, root: str) -> DataFrame:
     """Per feed that can repeat: each identifying value carried by more than one row, with its
     number of copies."""

@@ -7,7 +7,7 @@ from reelhouse.plans import jobs
 
 from .compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 
-ORDERED = {"top_films", "top_customers", "table_row_counts", "sales_by_store"}
+ORDERED = {"top_films", "top_customers", "table_row_counts"}
 NAMES = sorted(n for n in plain_sql.names() if hasattr(jobs, n))
 
 
