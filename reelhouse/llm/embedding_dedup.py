@@ -28,6 +28,7 @@ TABLES = 4
 PROBES = 2
 WIDTH = 1.3
 CELL_ROWS = 2000
+COMPARED = 6_400_000  # components of vectors that are compared at once
 
 
 def _roots() -> np.ndarray:
@@ -135,7 +136,7 @@ def near_embeddings(embeddings: DataFrame, cosine: float = 0.98, tables: int = T
             width_of = max(map(len, keys))
             padded = np.array([k + [k[0]] * (width_of - len(k)) for k in keys])
             counts, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
-            for i, j in pairs(batch, 100_000):
+            for i, j in pairs(batch, max(1, COMPARED // max(1, int(lengths.max()) // 8))):
                 cosines = np.zeros(len(i))
                 for size in np.unique(lengths[i]):
                     at = np.flatnonzero((lengths[i] == size) & (lengths[j] == size))

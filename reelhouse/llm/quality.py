@@ -1,8 +1,8 @@
 """Text quality by a vote of the nearest labelled texts in a latent semantic space.
 
-A text is described by how its characters follow each other (letters as classes, marks as
-themselves) and by how soon its words come again. A truncated singular value decomposition of the
-labelled texts gives the latent space. Their vectors are sent to every task, which compares all of
+A text is described by its words, weighted by how few texts have them, by how its characters follow
+each other (letters as classes, marks as themselves), and by how soon its words come again. A
+truncated singular value decomposition of the labelled texts gives the latent space. Their vectors are sent to every task, which compares all of
 its documents with all of them in blocks and lets the nearest vote, weighted by cosine.
 """
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.grouping import matrix
 from reelhouse.llm.labelled import held_out, text_rows, training_rows, with_text
-from reelhouse.llm.textbatch import CHUNK, hash_runs, slices, utf8, words
+from reelhouse.llm.textbatch import CHUNK, hash_runs, lower_ascii, slices, utf8, words
 
 TRAINING_TEXTS = 4000  # bound of the labelled rows that the model holds
 DIMENSIONS = 48
@@ -25,7 +25,9 @@ NEIGHBOURS = 15
 ACCEPTED = 0.3
 AT_ONCE = 500  # texts compared with all labelled ones at a time
 
-SHAPES, REPEATS = 1024, 12
+SHAPES, REPEATS, WORDS = 1024, 12, 2048
+TERMS = SHAPES + REPEATS + WORDS
+WORD_SHARE = 0.5  # length of the words' part of a description; the other parts have length 1
 _CLASSES = np.arange(256, dtype=np.int64)
 _CLASSES[97:123] = _CLASSES[128:] = ord("a")
 _CLASSES[65:91] = ord("A")
@@ -33,9 +35,10 @@ _CLASSES[48:58] = ord("0")
 
 
 def describe(texts: pa.Array) -> np.ndarray:
-    """A row of term weights per text: character shapes, then distances between equal words."""
+    """A row of term weights per text: character shapes, distances between equal words, and how often
+    words of each hash occur."""
     data, offsets = utf8(texts)
-    out = np.zeros((len(texts), SHAPES + REPEATS), np.float32)
+    out = np.zeros((len(texts), TERMS), np.float32)
     if not len(data):
         return out
     lengths = np.diff(offsets)
@@ -48,7 +51,11 @@ def describe(texts: pa.Array) -> np.ndarray:
     shape_part = np.log1p(counts.reshape(len(texts), SHAPES))
     starts, ends, first = words(data, offsets)
     text_of = np.repeat(np.arange(len(texts)), np.diff(first))
-    keys = hash_runs(data, starts, ends) + text_of.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    hashes = hash_runs(lower_ascii(data), starts, ends)
+    counts = np.bincount(text_of * WORDS + (hashes % np.uint64(WORDS)).astype(np.int64),
+                         minlength=len(texts) * WORDS)
+    out[:, SHAPES + REPEATS:] = np.log1p(counts.reshape(len(texts), WORDS))
+    keys = hashes + text_of.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     order = np.argsort(keys, kind="stable")
     same = keys[order[1:]] == keys[order[:-1]]
     bins = np.zeros(len(keys), np.int64)
@@ -66,8 +73,14 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.where(norms == 0, 1, norms)
 
 
+def _weighted(terms: np.ndarray, rarity: np.ndarray) -> np.ndarray:
+    """Descriptions with their words weighted by ``rarity``, the inverse document frequency."""
+    at = SHAPES + REPEATS
+    return np.hstack([terms[:, :at], WORD_SHARE * _unit(terms[:, at:] * rarity)])
+
+
 def learn_quality(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, ...]:
-    """The latent space and the labelled vectors in it: (mean, axes, vectors, labels).
+    """The latent space and the labelled vectors in it: (rarity, mean, axes, vectors, labels).
 
     ``labels`` has doc_id and label (0 or 1); at most ``TRAINING_TEXTS`` rows are used.
     """
@@ -81,12 +94,14 @@ def learn_quality(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray,
         .select("text", F.col("label").cast("double")) \
         .mapInArrow(features, "terms binary, label double").toArrow()
     if not known.num_rows:
-        return np.zeros(SHAPES + REPEATS), np.zeros((SHAPES + REPEATS, 1)), np.zeros((0, 1)), \
-            np.zeros(0)
+        return np.zeros(WORDS), np.zeros(TERMS), np.zeros((TERMS, 1)), np.zeros((0, 1)), np.zeros(0)
     terms = matrix(known["terms"], np.float32)
+    texts_with = (terms[:, SHAPES + REPEATS:] > 0).sum(0)
+    rarity = np.log((1 + len(terms)) / (1 + texts_with)).astype(np.float32)
+    terms = _weighted(terms, rarity)
     mean = terms.mean(0)
     axes = np.linalg.svd(terms - mean, full_matrices=False)[2][:DIMENSIONS].T
-    return mean, axes, _unit((terms - mean) @ axes).astype(np.float32), \
+    return rarity, mean, axes, _unit((terms - mean) @ axes).astype(np.float32), \
         known["label"].to_numpy()
 
 
@@ -101,18 +116,18 @@ def score_quality(documents: DataFrame, model: tuple[np.ndarray, ...],
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mean, axes, known, labels = shared.value
+        rarity, mean, axes, known, labels = shared.value
         for batch in (part for whole in batches
                       for part in slices(with_text(whole), CHUNK // 2, AT_ONCE)):
             terms = describe(batch.column(1))
             scores = np.full(len(terms), 0.5)
             if len(known):
-                cosines = _unit((terms - mean) @ axes).astype(np.float32) @ known.T
+                cosines = _unit((_weighted(terms, rarity) - mean) @ axes).astype(np.float32) @ known.T
                 nearest = np.argpartition(-cosines, min(NEIGHBOURS, len(known)) - 1,
                                           axis=1)[:, :NEIGHBOURS]
                 weights = np.maximum(np.take_along_axis(cosines, nearest, 1), 1e-6)
                 scores = (weights * labels[nearest]).sum(1) / weights.sum(1)
-            scores = np.where(terms[:, SHAPES:].any(1), np.clip(scores, 0, 1), 0.0)
+            scores = np.where(terms[:, SHAPES:SHAPES + REPEATS].any(1), np.clip(scores, 0, 1), 0.0)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()),
                                               *batch.columns[2:]],
                                              names=["doc_id", "score", *batch.schema.names[2:]])

@@ -89,6 +89,9 @@ def test_sentencepiece_parity_and_round_trip(odd, empty):
         whole = sentencepiece_codec.build_tokenizer(sentencepiece_codec.parse_model(model.read()))
     assert all(whole.encode(t).ids == reference.encode(t) for _, t in ODD if t)
     assert sentencepiece_codec.round_trips(empty, file).count() == 0
+    assert sentencepiece_codec.find_mismatches(odd, file).count() == 0
+    decoded = sentencepiece_codec.decode_pieces(sentencepiece_codec.encode_pieces(odd, file), file)
+    assert all(r.decoded == (r.text or "") for r in decoded.collect())
 
 
 def test_licences_match_in_other_spelling(spark, odd, empty):
