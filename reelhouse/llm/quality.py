@@ -25,7 +25,7 @@ NEIGHBOURS = 15
 ACCEPTED = 0.3
 AT_ONCE = 500  # texts compared with all labelled ones at a time
 
-SHAPES, REPEATS, WORDS = 1024, 12, 2048
+SHAPES, REPEATS, WORDS = 1024, 12, 1024
 TERMS = SHAPES + REPEATS + WORDS
 WORD_SHARE = 0.5  # length of the words' part of a description; the other parts have length 1
 _CLASSES = np.arange(256, dtype=np.int64)
@@ -79,6 +79,19 @@ def _weighted(terms: np.ndarray, rarity: np.ndarray) -> np.ndarray:
     return np.hstack([terms[:, :at], WORD_SHARE * _unit(terms[:, at:] * rarity)])
 
 
+def _main_axes(rows: np.ndarray) -> np.ndarray:
+    """The first right singular vectors of ``rows``, as columns.
+
+    A random subspace, a little wider than needed, is turned towards them step by step; unlike a
+    full decomposition this takes no more memory than the rows themselves.
+    """
+    random = np.random.default_rng(1)
+    space = random.normal(size=(rows.shape[1], DIMENSIONS + 12)).astype(np.float32)
+    for _ in range(8):
+        space = np.linalg.qr(rows.T @ (rows @ space))[0]
+    return space @ np.linalg.svd(rows @ space, full_matrices=False)[2][:DIMENSIONS].T
+
+
 def learn_quality(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, ...]:
     """The latent space and the labelled vectors in it: (rarity, mean, axes, vectors, labels).
 
@@ -95,14 +108,16 @@ def learn_quality(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray,
         .mapInArrow(features, "terms binary, label double").toArrow()
     if not known.num_rows:
         return np.zeros(WORDS), np.zeros(TERMS), np.zeros((TERMS, 1)), np.zeros((0, 1)), np.zeros(0)
+    labels = known["label"].to_numpy()
     terms = matrix(known["terms"], np.float32)
+    del known
     texts_with = (terms[:, SHAPES + REPEATS:] > 0).sum(0)
     rarity = np.log((1 + len(terms)) / (1 + texts_with)).astype(np.float32)
     terms = _weighted(terms, rarity)
     mean = terms.mean(0)
-    axes = np.linalg.svd(terms - mean, full_matrices=False)[2][:DIMENSIONS].T
-    return rarity, mean, axes, _unit((terms - mean) @ axes).astype(np.float32), \
-        known["label"].to_numpy()
+    terms -= mean
+    axes = _main_axes(terms)
+    return rarity, mean, axes, _unit(terms @ axes), labels
 
 
 def score_quality(documents: DataFrame, model: tuple[np.ndarray, ...],
