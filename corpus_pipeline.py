@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +19,33 @@ from reelhouse.llm.sentencepiece_codec import round_trips
 from reelhouse.session import stored
 
 SURE_OF_LANGUAGE = 0.5
+MOST_FILES = 50_000
+ROW_BITS = 40  # bits of a row's number that are its place in its file
 
 
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """``docs`` with a number for each row, written as a table so that every later read of it finds
-    the same numbers; and the number's column, whose name no column of ``docs`` has."""
+    """``docs`` with a number for each row, and the number's column, which ``docs`` does not have.
+
+    Every later read finds the same numbers, whatever executors there are: a row is known by its
+    file and its place in it. Other tables than stored ones, and those of very many files, whose
+    list would be too long to send to every task, are written with their numbers instead.
+    """
     number = "_row"
     while number in docs.columns:
         number += "_"
-    return stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered"), number
+    try:
+        place = docs.select("*", F.col("_metadata.file_path").alias(f"{number}file"),
+                            F.col("_metadata.row_index").alias(f"{number}index"))
+        files = place.select(f"{number}file").distinct().limit(MOST_FILES + 1).collect()
+    except AnalysisException:
+        files = []
+    if not 0 < len(files) <= MOST_FILES:
+        return stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered"), number
+    first = docs.sparkSession.createDataFrame(
+        [(path, k << ROW_BITS) for k, (path,) in enumerate(sorted(files))],
+        f"{number}file string, {number} long")
+    rows = place.join(F.broadcast(first), f"{number}file")
+    return rows.select(*docs.columns, (F.col(number) + F.col(f"{number}index")).alias(number)), number
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
