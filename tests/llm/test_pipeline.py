@@ -60,18 +60,22 @@ def test_benchmark_stage_drops_items_in_documents_without_an_id(spark, root):
     assert texts(kept) == texts(docs.filter("_row in ('2', '4') or doc_id = 4"))
 
 
-def test_row_numbers_outlast_a_change_of_cores(spark):
+def test_row_numbers_outlast_a_change_of_cores(spark, monkeypatch):
     docs = stored(spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("t").alias("_row"))
                   .repartition(16), "docs")
-    rows, number = corpus_pipeline.numbered(docs)
-    before = dict(rows.select("doc_id", number).collect())
     split = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
-    try:
-        again = spark.read.schema(rows.schema).parquet(*rows.inputFiles())
-        assert number != "_row" and dict(again.select("doc_id", number).collect()) == before
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    for most in (corpus_pipeline.MOST_FILES, 3):
+        monkeypatch.setattr(corpus_pipeline, "MOST_FILES", most)
+        rows, number = corpus_pipeline.numbered(docs)
+        before = dict(rows.select("doc_id", number).collect())
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1k")
+        try:
+            again = rows.filter("doc_id >= 0").select("doc_id", number)
+            assert again.rdd.getNumPartitions() > 8 and dict(again.collect()) == before
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        assert number != "_row" and len(set(before.values())) == 4000
+    assert corpus_pipeline.numbered(spark.range(5).toDF("doc_id"))[0].count() == 5
 
 
 def test_encoding_stage_gives_ids_for_every_row(spark, root):
