@@ -4,8 +4,8 @@ Actors are linked through the films they share. Rather than emitting every pair
 (quadratic in the cast), the graph is kept bipartite, actor to film, and labels or distances travel
 actor -> film -> actor. Each round is one join and one grouped aggregate with map-side combining,
 so a film with a huge cast is a single hot key that is pre-aggregated, never a pair explosion.
-Rounds continue until nothing changes (bounded by the graph's diameter); lineage is cut with
-``checkpoint()`` into the session's checkpoint folder every round.
+Rounds continue until nothing changes (bounded by the graph's diameter); each one is stored in the
+session's checkpoint folder, which cuts the lineage.
 """
 
 from __future__ import annotations
@@ -13,16 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
-
-CHECKPOINT_EVERY = 1
-
-
-def _cut(df: DataFrame, round_no: int) -> DataFrame:
-    if round_no % CHECKPOINT_EVERY == 0:
-        checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
-    return df
+from ..session import checkpoint_dir, scratch_path, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -87,33 +78,35 @@ def most_prolific_actor(film_actor: DataFrame) -> DataFrame:
             .limit(1).select("actor_id"))
 
 
-def costar_distance(actor: DataFrame, film_actor: DataFrame, source: int | None = None,
-                    max_rounds: int = 10_000) -> DataFrame:
+def costar_distance(actor: DataFrame, film_actor: DataFrame,
+                    source: int | None = None) -> DataFrame:
     """Per actor: least number of shared-film links from ``source`` (default: the most prolific
-    actor); 0 for the source itself and NULL when unreachable. Breadth-first, one hop per round."""
-    links = film_actor.select("actor_id", "film_id").filter(
-        F.col("actor_id").isNotNull() & F.col("film_id").isNotNull()).distinct()
+    actor); 0 for the source itself and NULL when unreachable.
+
+    The search goes one link a round until it meets no new actors. Films and actors next to those of
+    a round were met at most one round before, so each round looks back only that far, and writes
+    only what is new.
+    """
+    spark = actor.sparkSession
+    links = stored(film_actor.select("actor_id", "film_id").dropna().distinct(), "cast-links")
     if source is None:
-        first = most_prolific_actor(film_actor).collect()
+        first = most_prolific_actor(links).collect()
         if not first:
             return actor.select("actor_id", F.lit(None).cast("int").alias("distance"))
         source = first[0]["actor_id"]
-    spark = actor.sparkSession
-    reached = spark.createDataFrame([(int(source), 0)], "actor_id long, distance int")
-    frontier = reached.select("actor_id")
-    seen_films = spark.createDataFrame([], "film_id long")
-    for hop in range(1, max_rounds + 1):
-        films = (links.join(frontier, "actor_id", "left_semi").select("film_id").distinct()
-                 .join(seen_films, "film_id", "left_anti"))
-        nxt = (links.join(films, "film_id", "left_semi").select("actor_id").distinct()
-               .join(reached, "actor_id", "left_anti"))
-        checkpoint_dir(spark)
-        nxt = nxt.checkpoint(eager=True)
-        if nxt.limit(1).count() == 0:
-            break
-        seen_films = _cut(seen_films.unionByName(films), hop)
-        reached = _cut(reached.unionByName(nxt.select("actor_id",
-                                                      F.lit(hop).cast("int").alias("distance"))),
-                       hop)
-        frontier = nxt
+    levels, hop = scratch_path(spark, "costar-levels"), 0
+
+    def write(actors: DataFrame) -> DataFrame:
+        actors.write.parquet(f"{levels}/distance={hop}")
+        return spark.read.schema("actor_id long").parquet(f"{levels}/distance={hop}")
+
+    newest = write(spark.createDataFrame([(int(source),)], "actor_id long"))
+    films = spark.createDataFrame([], "film_id long")
+    while not newest.isEmpty():
+        hop += 1
+        films = stored(links.join(newest, "actor_id", "left_semi").select("film_id").distinct()
+                       .join(films, "film_id", "left_anti"), "costar-films")
+        newest = write(links.join(films, "film_id", "left_semi").select("actor_id").distinct()
+                       .join(newest, "actor_id", "left_anti"))
+    reached = spark.read.schema("actor_id long, distance int").parquet(levels)
     return actor.select("actor_id").join(reached, "actor_id", "left")

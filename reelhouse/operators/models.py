@@ -8,6 +8,10 @@ repeat for the same input.
 
 from __future__ import annotations
 
+import math
+import operator
+import statistics
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -128,7 +132,8 @@ def film_recommendations(patron: DataFrame, film: DataFrame, rental: DataFrame,
     Patrons are clustered by their ALS factors into ``tastes``, and the films ranked once for each
     taste. A patron takes as many films from the top of that ranking as they have rented, and
     ``n`` more, so that ``n`` are left when the rented ones are taken out. The work grows with
-    the rentals, not with patrons times films. Only patrons and films in their tables take part.
+    the rentals, not with patrons times films. Patrons who rented nothing yet get the most rented
+    films, with a score of 0. Only patrons and films in their tables take part.
     """
     plays = (rental.select("customer_id", "inventory_id")
              .join(inventory.select("inventory_id", "film_id"), "inventory_id")
@@ -164,49 +169,49 @@ def film_recommendations(patron: DataFrame, film: DataFrame, rental: DataFrame,
     unseen = places.join(ranked, ["taste", "place"]).join(items, "item") \
         .join(plays.select("customer_id", "film_id"), ["customer_id", "film_id"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
-    return (unseen.withColumn("rank", rank).filter(F.col("rank") <= n)
-            .select("customer_id", "film_id", F.col("rank").cast("int"), "score"))
-
-
-def monthly_rental_forecast(rental: DataFrame, inventory: DataFrame,
-                            horizon: int = 3, half_life: float = 12.0) -> DataFrame:
+    known = (unseen.withColumn("rank", rank).filter(F.col("rank") <= n)
+             .select("customer_id", "film_id", F.col("rank").cast("int"), "score"))
+    favourites = plays.groupBy("film_id").agg(F.sum("plays").alias("plays")) \
+        .orderBy(F.desc("plays"), "film_id").limit(n).collect()
+    new = patron.select("customer_id").join(seen, "customer_id", "left_anti").select(
+        "customer_id", F.inline(F.array(*[
+            F.struct(F.lit(row.film_id).alias("film_id"), F.lit(place).alias("rank"),
+                     F.lit(0.0).alias("score")) for place, row in enumerate(favourites, 1)])))
+    return known.unionByName(new)
+
+
+def monthly_rental_forecast(rental: DataFrame, inventory: DataFrame, horizon: int = 3,
+                            half_life: float = 6.0, trend_months: int = 12) -> DataFrame:
     """Rentals per store for the ``horizon`` months after the last month in the data.
 
-    Per store, a least-squares trend over all months (closed form from grouped sums), in which a
-    month weighs half as much as one ``half_life`` months later, times a month-of-year seasonal
-    index (the month's mean over the store's mean).
-    Everything is grouped aggregates over a table of one row per store and month.
+    A store's level is its mean of rentals per day, in which a month weighs half as much as one
+    ``half_life`` months later. It grows with the trend of the whole chain over the last
+    ``trend_months`` months, as single stores are too noisy to tell theirs, and is multiplied by the
+    days of the month. One row per month of the chain is collected for the trend.
     """
-    monthly = (rental.select("inventory_id", "rental_date")
+    month = F.trunc("rental_date", "month")
+    monthly = (rental.select("inventory_id", month.alias("month"))
                .join(inventory.select("inventory_id", "store_id"), "inventory_id")
-               .groupBy("store_id", month_key("rental_date").alias("year_month"))
-               .agg(F.count(F.lit(1)).cast("double").alias("rentals")))
-    t = (F.floor(F.col("year_month") / 100) * 12 + F.col("year_month") % 100 - 1)
-    monthly = monthly.withColumn("t", t.cast("long")).withColumn("moy", F.col("year_month") % 100)
-    last_t = monthly.agg(F.max("t")).scalar()
-    w = F.pow(F.lit(0.5), (last_t - F.col("t")) / F.lit(half_life))
-    fit = (monthly.withColumn("w", w).groupBy("store_id")
-           .agg(F.sum("w").alias("n"), F.sum(F.col("w") * F.col("t")).alias("st"),
-                F.sum(F.col("w") * F.col("rentals")).alias("sy"),
-                F.sum(F.col("w") * F.col("t") * F.col("t")).alias("stt"),
-                F.sum(F.col("w") * F.col("t") * F.col("rentals")).alias("sty")))
-    denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(F.abs(denom) > 1e-6, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom) \
-        .otherwise(F.lit(0.0))
-    fit = (fit.withColumn("slope", slope)
-           .withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n")))
-    season = (monthly.groupBy("store_id", "moy").agg(F.avg("rentals").alias("moy_mean"))
-              .join(monthly.groupBy("store_id").agg(F.avg("rentals").alias("store_mean")),
-                    "store_id")
-              .select("store_id", "moy",
-                      (F.col("moy_mean") / F.col("store_mean")).alias("seasonal")))
-    steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
-    future = fit.select("store_id", "slope", "intercept", steps)
-    ft = (last_t + F.col("step")).cast("long")
-    future = future.withColumn("t", ft).withColumn("moy", (F.col("t") % 12 + 1).cast("long"))
-    return (future.join(season, ["store_id", "moy"], "left")
-            .select("store_id",
-                    ((F.floor(F.col("t") / 12)) * 100 + F.col("moy")).cast("int")
-                    .alias("year_month"),
-                    F.greatest(F.lit(0.0), (F.col("intercept") + F.col("slope") * F.col("t"))
-                               * F.coalesce("seasonal", F.lit(1.0))).alias("forecast_rentals")))
+               .groupBy("store_id", "month").agg(F.count(F.lit(1)).alias("rentals"))
+               .withColumn("per_day", F.col("rentals") / F.dayofmonth(F.last_day("month"))))
+    chain = monthly.groupBy("month").agg(F.sum("per_day").alias("per_day")).orderBy("month").collect()
+    last = chain[-1].month if chain else None
+    ages = [12 * (last.year - row.month.year) + last.month - row.month.month for row in chain]
+    weights = [0.5 ** (age / half_life) for age in ages]
+    mean_age = sum(map(operator.mul, weights, ages)) / max(sum(weights), 1.0)
+    growth = 0.0
+    if len(chain) > 2:
+        recent = [(-age, math.log(row.per_day)) for age, row in zip(ages, chain, strict=True)
+                  if age < trend_months]
+        growth = statistics.linear_regression(*zip(*recent, strict=True)).slope \
+            if len(recent) > 2 else 0.0
+    age = F.months_between(F.lit(last), "month")
+    levels = monthly.groupBy("store_id").agg(
+        (F.sum(F.col("per_day") * F.pow(F.lit(0.5), age / half_life)) / max(sum(weights), 1.0))
+        .alias("level"))
+    ahead = levels.select("store_id", "level",
+                          F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")) \
+        .withColumn("month", F.add_months(F.lit(last), F.col("step")))
+    expected = F.col("level") * F.exp(growth * (F.col("step") + mean_age))
+    return ahead.select("store_id", month_key("month").alias("year_month"),
+                        (expected * F.dayofmonth(F.last_day("month"))).alias("forecast_rentals"))

@@ -9,7 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from reelhouse.operators import analytics, keys, routines
+from reelhouse.functions.dates import month_key
+from reelhouse.operators import analytics, keys, models, routines
 from reelhouse.plans import jobs
 
 
@@ -210,3 +211,31 @@ def test_sketched_groups_stay_within_bounds(spark, sf001):
     large = analytics.approx_distinct_customers_by_store_month(
         many, src.inventory.limit(1).withColumn("inventory_id", F.lit(1))).first()
     assert abs(large.customers - 60_000) <= 0.02 * 60_000
+
+
+def test_forecast_beats_the_mean_of_the_last_months_on_held_out_quarters(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    src = jobs.source_for(spark, root)
+    monthly = {(r.store_id, r.year_month): r.n for r in src.rental.join(src.inventory, "inventory_id")
+               .groupBy("store_id", month_key("rental_date").alias("year_month"))
+               .agg(F.count(F.lit(1)).alias("n")).collect()}
+    months = sorted({month for _, month in monthly})
+    for end in (0, 3, 6, 9):
+        held_out = months[len(months) - end - 3:len(months) - end]
+        earlier = [m for m in months if m < held_out[0]]
+        known = src.rental.filter(month_key("rental_date") < held_out[0])
+        forecast = {(r.store_id, r.year_month): r.forecast_rentals
+                    for r in models.monthly_rental_forecast(known, src.inventory).collect()}
+        assert {month for _, month in forecast} == set(held_out)
+        mean = {(store, m): sum(monthly.get((store, k), 0) for k in earlier[-3:]) / 3
+                for store, m in forecast}
+        errors = [sum(abs(guess[k] - monthly.get(k, 0)) for k in forecast)
+                  for guess in (forecast, mean)]
+        assert errors[0] < errors[1]
+
+
+def test_patrons_without_rentals_get_the_most_rented_films(spark, sf001):
+    src = jobs.source_for(spark, sf001)
+    new = src.patron.join(src.rental, "customer_id", "left_anti")
+    found = jobs.film_recommendations(spark, sf001, n=5).join(new, "customer_id", "left_semi")
+    assert found.count() == 5 * new.count() > 0 and found.select("film_id").distinct().count() == 5
