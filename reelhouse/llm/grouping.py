@@ -3,11 +3,14 @@
 ``deal`` copies rows to cells so that every pair of one group meets in exactly one cell. A group of
 up to ``limit`` rows is one cell. A larger group is dealt into blocks, and each pair of blocks is a
 cell of its own: no task holds more than about twice ``limit`` rows of a group, however large it is.
+
+``connect`` is for links that only have to connect: it does without most pairs of a large group whose
+rows are connected early.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.textbatch import spread
+from reelhouse.operators.graph import connected_components
+from reelhouse.session import stored
+
+HUBS = 8
 
 
 def deal(rows: DataFrame, group: str, member: str, limit: int) -> DataFrame:
@@ -35,6 +42,56 @@ def deal(rows: DataFrame, group: str, member: str, limit: int) -> DataFrame:
         F.when(F.col("_own") == F.col("_other"), -1).otherwise(F.col("_own")).alias("block"))
 
 
+def connect(rows: DataFrame, compare: Callable[[DataFrame], DataFrame], limit: int) -> DataFrame:
+    """Components (node, component) of the links that ``compare`` finds within each group.
+
+    ``rows`` has the columns group, node and weight (1 for an ordinary row, more for a long one);
+    ``compare`` gets cells (cell, block, node, part) and returns links (src, dst). Nodes of one part
+    are connected already, so it may leave out their pairs.
+
+    A group of up to ``limit`` weight is one cell. The rows of a larger one first meet those of their
+    own block and about ``HUBS`` ordinary rows that visit every block, which connects most of a
+    group of near copies. Then the rows outside the group's largest part meet all rows, so that no
+    link is lost. A row of the largest part is copied once per block of such outsiders.
+    """
+    groups = stored(rows.groupBy("group").agg(
+        F.count(F.lit(1)).alias("n"), F.ceil(F.sum("weight") / limit).alias("blocks"))
+        .filter("n > 1"), "groups")
+    hub = (F.col("weight") == 1) & (F.pmod(F.xxhash64(F.lit(11), "node"), "n") < HUBS)
+    draw = F.xxhash64(F.lit(7), "node")
+    visited = F.when(hub, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)) \
+        .otherwise(F.array(F.pmod(draw, "blocks")))
+    parts = connected_components(compare(
+        rows.join(groups, "group").select("group", "node", F.explode(visited).alias("visited"))
+        .select(F.xxhash64("group", "visited").alias("cell"), F.lit(-1).cast("long").alias("block"),
+                "node", F.col("node").alias("part"))))
+    large = groups.filter("blocks > 1").select("group")
+    if large.isEmpty():
+        return parts
+
+    known = rows.join(large, "group").join(parts, "node", "left") \
+        .select("group", "node", "weight", F.coalesce("component", "node").alias("part"))
+    largest = known.groupBy("group", "part").agg(F.sum("weight").alias("weight")) \
+        .groupBy("group").agg(F.max(F.struct("weight", "part")).alias("main"),
+                              F.sum("weight").alias("total")) \
+        .filter("total > main.weight").select(
+            "group", F.col("main.part").alias("main"),
+            F.ceil(F.col("main.weight") / limit).alias("inner_blocks"),
+            F.ceil((F.col("total") - F.col("main.weight")) / limit).alias("outer_blocks"))
+    inside = F.col("part") == F.col("main")
+    own = F.when(inside, F.col("outer_blocks") + F.pmod(draw, "inner_blocks")) \
+        .otherwise(F.pmod(draw, "outer_blocks"))
+    met = F.col("outer_blocks") + F.when(inside, 0).otherwise(F.col("inner_blocks"))
+    cells = known.join(largest, "group").select(
+        "group", "node", "part", own.alias("own"),
+        F.explode(F.sequence(F.lit(0).cast("long"), met - 1)).alias("other")).select(
+        F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("cell"),
+        F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own")).alias("block"),
+        "node", "part")
+    return connected_components(compare(cells).unionByName(
+        parts.select(F.col("node").alias("src"), F.col("component").alias("dst"))))
+
+
 def gather(dealt: DataFrame) -> DataFrame:
     """Brings the rows of each cell together, for ``whole_cells``."""
     return dealt.repartition("cell").sortWithinPartitions("cell")
@@ -92,6 +149,12 @@ def join_labels(labels: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         labels = labels[labels]
 
 
+def part_labels(parts: np.ndarray) -> np.ndarray:
+    """For ``join_labels``: the first position of each row's part."""
+    _, first, part = np.unique(parts, return_index=True, return_inverse=True)
+    return first[part]
+
+
 def matrix(column: pa.Array, kind: type) -> np.ndarray:
     """A column of equally long binary values as the rows of a matrix."""
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)

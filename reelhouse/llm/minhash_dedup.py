@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.grouping import deal, gather, join_labels, matrix, pairs, whole_cells
-from reelhouse.llm.textbatch import hash_runs, lower_ascii, mix, slices, spread, utf8, words
-from reelhouse.operators.graph import connected_components
+from reelhouse.llm.grouping import (connect, gather, join_labels, matrix, pairs, part_labels,
+                                    whole_cells)
+from reelhouse.llm.textbatch import (CHUNK, hash_runs, lower_ascii, mix, slices, spread, utf8,
+                                     words)
 from reelhouse.session import stored
 
 WORDS = 5
@@ -32,6 +33,7 @@ BANDS, ROWS = 24, 6
 BATCH = 24
 MISS = 1e-5
 BUCKET_ROWS, CLUSTER_ROWS = 2000, 500
+ROW_BYTES = 1 << 15  # a longer text weighs as much as several rows
 
 _RANDOM = np.random.default_rng(144)
 _FACTORS = _RANDOM.integers(0, 2**32, (BANDS * ROWS, 1), dtype=np.uint32) | np.uint32(1)
@@ -139,6 +141,7 @@ def near_texts(documents: DataFrame, percent: int = 85) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole)):
             rows: list[tuple] = []
+            weights = 1 + np.diff(utf8(batch.column(1))[1]) // ROW_BYTES
             for shingles in shingle_sets(batch.column(1)):
                 if not len(shingles):
                     rows.append((0, None, None, None, None))
@@ -154,59 +157,65 @@ def near_texts(documents: DataFrame, percent: int = 85) -> DataFrame:
             kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))
             columns = zip(*rows, strict=True) if rows else ((),) * 5
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *map(pa.array, columns, kinds)],
-                names=["doc_id", "n_shingles", "digest1", "digest2", "signature", "bands"])
+                [batch.column(0), *map(pa.array, columns, kinds), pa.array(weights, pa.int32())],
+                names=["doc_id", "n_shingles", "digest1", "digest2", "signature", "bands", "weight"])
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     sketches = stored(texts.mapInArrow(sketch, (
         "doc_id long, n_shingles long, digest1 long, digest2 long, signature binary, "
-        "bands array<long>")), "sketches")
+        "bands array<long>, weight int")), "sketches")
     digests = ["digest1", "digest2"]
     classes = stored(sketches.filter("n_shingles > 0").groupBy(*digests)
                      .agg(F.min("doc_id").alias("class_id")), "classes")
     firsts = sketches.join(classes.select("class_id", *digests), digests) \
         .filter("doc_id = class_id").dropDuplicates(["doc_id"])
-    firsts = stored(firsts.select("class_id", "signature", "bands"), "class-signatures")
+    firsts = stored(firsts.select("class_id", "signature", "bands", "weight"), "class-signatures")
+
+    def links(batch: pa.RecordBatch, labels: np.ndarray) -> pa.RecordBatch:
+        ids, moved = batch.column("node").to_numpy(), labels != np.arange(batch.num_rows)
+        return pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[labels][moved])],
+                                          names=["src", "dst"])
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_cells(batches):
-            ids = batch.column("class_id").to_numpy()
             signatures = matrix(batch.column("signature"), np.uint16)
-            labels = np.arange(len(ids))
+            labels = part_labels(batch.column("part").to_numpy())
             for i, j in pairs(batch):
-                labels = join_labels(labels, *likely_pairs(signatures, i, j, threshold)[:2])
-            moved = labels != np.arange(len(ids))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[labels][moved])],
-                                             names=["src", "dst"])
-
-    bands = firsts.select("class_id", F.explode("bands").alias("band"))
-    met = gather(deal(bands, "band", "class_id", BUCKET_ROWS)
-                 .join(firsts.select("class_id", "signature"), "class_id"))
-    clusters = connected_components(met.select("cell", "block", "class_id", "signature")
-                                    .mapInArrow(candidates, "src long, dst long"))
+                apart = labels[i] != labels[j]
+                labels = join_labels(labels, *likely_pairs(signatures, i[apart], j[apart],
+                                                           threshold)[:2])
+            yield links(batch, labels)
 
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in whole_cells(batches, 1000):
-            ids = batch.column("node").to_numpy()
-            sets = list(shingle_sets(batch.column("text")))
+        parts = (part for whole in batches for part in slices(whole, 4 * CHUNK))
+        for batch in whole_cells(parts, 1000):
+            sets = [s for part in slices(batch) for s in shingle_sets(part.column("text"))]
             sizes = np.fromiter(map(len, sets), np.int64, len(sets))
             signatures = np.stack([signature(s) for s in sets])
-            labels = np.arange(len(ids))
+            labels = part_labels(batch.column("part").to_numpy())
             for i, j in pairs(batch):
                 near = 100 * np.minimum(sizes[i], sizes[j]) >= percent * np.maximum(sizes[i],
                                                                                     sizes[j])
+                near &= labels[i] != labels[j]
                 i, j, matches = likely_pairs(signatures, i[near], j[near], threshold)
                 order = np.argsort(-matches, kind="stable")
                 labels = _confirm(sets, labels, i[order], j[order], percent)
-            moved = labels != np.arange(len(ids))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[moved]), pa.array(ids[labels][moved])],
-                                             names=["src", "dst"])
-
-    dealt = deal(clusters, "component", "node", CLUSTER_ROWS).join(
-        texts.select(F.col("doc_id").alias("node"), "text"), "node")
-    links = gather(dealt.select("cell", "block", "node", "text")) \
-        .mapInArrow(confirmed, "src long, dst long")
-    components = connected_components(links).withColumnRenamed("node", "class_id")
+            yield links(batch, labels)
+
+    def compare_signatures(cells: DataFrame) -> DataFrame:
+        signed = cells.join(firsts.select(F.col("class_id").alias("node"), "signature"), "node")
+        return gather(signed).mapInArrow(candidates, "src long, dst long")
+
+    def compare_texts(cells: DataFrame) -> DataFrame:
+        whole = cells.join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
+        return gather(whole).mapInArrow(confirmed, "src long, dst long")
+
+    bands = firsts.select(F.explode("bands").alias("group"), F.col("class_id").alias("node"),
+                          F.lit(1).alias("weight"))
+    clusters = connect(bands, compare_signatures, BUCKET_ROWS)
+    weights = firsts.select(F.col("class_id").alias("node"), "weight")
+    members = clusters.withColumnRenamed("component", "group").join(weights, "node")
+    components = connect(members, compare_texts, CLUSTER_ROWS).withColumnRenamed("node", "class_id")
     found_id = F.coalesce("component", "class_id", "doc_id")
     return sketches.select("doc_id", "n_shingles", *digests).join(classes, digests, "left") \
         .join(components, "class_id", "left") \

@@ -212,6 +212,28 @@ def test_near_texts_match_all_pairs(spark, odd, empty):
     assert minhash_dedup.near_texts(empty).count() == 0
 
 
+@pytest.mark.parametrize("limits", [(1, 3), (8, 5)])
+def test_large_groups_of_near_texts_lose_no_link(spark, monkeypatch, limits):
+    """Groups far above the limits: copies of one text, a chain of texts that are only near their
+    neighbours, and texts that look near but are not."""
+    monkeypatch.setattr(minhash_dedup, "BUCKET_ROWS", limits[0] * 5)
+    monkeypatch.setattr(minhash_dedup, "CLUSTER_ROWS", limits[1])
+    monkeypatch.setattr(minhash_dedup, "ROW_BYTES", 700)
+    base, chain, rng = prose(7, 150), prose(8, 260), random.Random(9)
+    rows = []
+    for i in range(60):
+        words = list(base)
+        for _ in range(rng.randint(1, 4)):
+            words[rng.randrange(len(words))] = f"changed{i}"
+        rows.append((i, " ".join(words)))
+    rows += [(100 + i, " ".join(chain[4 * i:4 * i + 120])) for i in range(35)]
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for i, t in rows}
+    links = [(a, b) for a in sets for b in sets if a < b
+             and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    found = minhash_dedup.near_texts(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == components(sets, links)
+
+
 def test_one_row_of_each_group_stays(spark):
     same, other, third = (" ".join(prose(seed, 40)) for seed in (21, 22, 23))
     docs = stored(spark.createDataFrame(
