@@ -11,10 +11,13 @@ node k has the children 2k and 2k + 1.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +27,8 @@ from reelhouse.llm.unit_encoding import UnitEncoder, byte_level_encoder, single_
 LEAF_UNITS = 64
 EDITS = "array<struct<start:int,end:int,replacement:string>>"
 
-CONTACT = r"[\w.+-]+@[\w-]+\.[\w.-]+|\+\d[\d ()-]{7,}\d"
+# The part before the @ of an address has at most 64 characters.
+CONTACT = r"[\w.+-]{1,64}@[\w-]+\.[\w.-]+|\+\d[\d ()-]{7,}\d"
 
 
 def _tree(leaves: np.ndarray) -> np.ndarray:
@@ -67,23 +71,53 @@ def _find(letters: np.ndarray, position: int) -> int:
     return node - count
 
 
+def _regions(letters: np.ndarray, edits: list[dict],
+             length: int) -> Iterator[tuple[int, int, list[tuple[int, int, str]]]]:
+    """The first and last leaf of each region to encode again, and its edits in text order.
+
+    A region reaches one filled leaf beyond its edits; regions that would overlap are one.
+    """
+    leaves, held = len(letters) // 2, None
+    for edit in sorted(edits, key=lambda e: (e["start"], e["end"])):
+        start = min(max(edit["start"], 0), length)
+        end = min(max(edit["end"], start), length)
+        first = max(0, _find(letters, start) - 1) if length else 0
+        last = min(leaves - 1, _find(letters, end) + 1) if length else 0
+        while first and not letters[leaves + first]:
+            first -= 1
+        while last < leaves - 1 and not letters[leaves + last]:
+            last += 1
+        change = (start, end, edit["replacement"] or "")
+        if held and first <= held[1]:
+            held[2].append(change)
+            held = (held[0], max(last, held[1]), held[2])
+            continue
+        if held:
+            yield held
+        held = (first, last, [change])
+    if held:
+        yield held
+
+
 def _apply(count_units: Callable[[str], tuple[np.ndarray, np.ndarray]], text: str,
            letters: np.ndarray, tokens: np.ndarray,
            edits: list[dict]) -> tuple[str, int]:
-    """Apply edits from the last to the first, changing both trees in place.
+    """Apply edits region by region, changing both trees in place.
 
-    Returns the new text and the number of characters encoded for it.
+    Returns the new text, which is put together once, and the number of characters encoded for it.
     """
     encoded, leaves = 0, len(letters) // 2
-    for edit in sorted(edits, key=lambda e: (e["start"], e["end"]), reverse=True):
-        start = min(max(edit["start"], 0), len(text))
-        end = min(max(edit["end"], start), len(text))
-        first = max(0, _find(letters, start) - 1) if text else 0
-        last = min(leaves - 1, _find(letters, end) + 1) if text else 0
-        bounds = np.append(0, np.cumsum(letters[leaves:]))
-        begin, stop = int(bounds[first]), int(bounds[last + 1])
-        region = text[begin:start] + (edit["replacement"] or "") + text[end:stop]
-        text = text[:begin] + region + text[stop:]
+    bounds = np.append(0, np.cumsum(letters[leaves:])).tolist()
+    pieces, done = [], 0
+    for first, last, changes in list(_regions(letters, edits, len(text))):
+        at, parts = bounds[first], []
+        pieces.append(text[done:at])
+        for start, end, replacement in changes:
+            parts += [text[at:start], replacement]
+            at = max(at, end)
+        done = bounds[last + 1]
+        region = "".join([*parts, text[at:done]])
+        pieces.append(region)
         encoded += len(region)
         unit_letters, unit_tokens = count_units(region)
         touched = last - first + 1
@@ -93,9 +127,8 @@ def _apply(count_units: Callable[[str], tuple[np.ndarray, np.ndarray]], text: st
             low, high = leaves + first, leaves + last
             while low > 1:
                 low, high = low // 2, high // 2
-                for node in range(low, high + 1):
-                    tree[node] = tree[2 * node] + tree[2 * node + 1]
-    return text, encoded
+                tree[low:high + 1] = tree[2 * low:2 * high + 2].reshape(-1, 2).sum(1)
+    return "".join([*pieces, text[done:]]), encoded
 
 
 def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -144,20 +177,27 @@ def recount_edited(counted: DataFrame, edits: Column, tokenizer_file: str) -> Da
         def count_units(text: str) -> tuple[np.ndarray, np.ndarray]:
             return _unit_sizes(encoder, pa.array([text]))[:2]
 
-        for batch in batches:
-            rows = batch.to_pylist()
-            for row in rows:
-                row["tokens_before"] = row["tokens"][1]
-                row["n_edits"], row["encoded_letters"] = len(row["edits"]), 0
-                if row["edits"]:
-                    trees = [np.array(row[name]) for name in ("letters", "tokens")]
-                    row["text"], row["encoded_letters"] = _apply(
-                        count_units, row["text"] or "", *trees, row["edits"])
-                    row["letters"], row["tokens"] = trees
-            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
-                ("doc_id", pa.int64()), ("text", pa.string()),
-                ("letters", pa.list_(pa.int64())), ("tokens", pa.list_(pa.int64())),
-                ("tokens_before", pa.int64()), ("n_edits", pa.int32()), ("encoded_letters", pa.int64())]))
+        for batch in (part for whole in batches for part in slices(whole)):
+            before = pc.list_element(batch.column("tokens"), 1)
+            n_edits = pc.list_value_length(batch.column("edits"))
+            texts, encoded = batch.column("text"), np.zeros(batch.num_rows, np.int64)
+            trees = [batch.column("letters"), batch.column("tokens")]
+            edited = np.flatnonzero(n_edits.to_numpy())
+            if len(edited):
+                texts = texts.to_pylist()
+                trees = [list(np.split(tree.flatten().to_numpy(), np.cumsum(
+                    pc.list_value_length(tree).to_numpy())[:-1])) for tree in trees]
+                for row in edited:
+                    letters, tokens = (tree[row].copy() for tree in trees)
+                    texts[row], encoded[row] = _apply(count_units, texts[row] or "", letters,
+                                                      tokens, batch.column("edits")[row].as_py())
+                    trees[0][row], trees[1][row] = letters, tokens
+                texts = pa.array(texts, pa.string())
+                trees = [pa.array(tree, pa.list_(pa.int64())) for tree in trees]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), texts, *trees, before, n_edits, pa.array(encoded)],
+                names=["doc_id", "text", "letters", "tokens", "tokens_before", "n_edits",
+                       "encoded_letters"])
 
     known = F.coalesce(edits.cast(EDITS), F.array().cast(EDITS))
     rows = counted.select("doc_id", "text", "letters", "tokens", known.alias("edits"))
@@ -168,17 +208,12 @@ def recount_edited(counted: DataFrame, edits: Column, tokenizer_file: str) -> Da
 
 def contact_edits(text: Column, placeholder: str = "[contact]") -> Column:
     """The edits that replace e-mail addresses and international phone numbers in ``text``."""
-    parts = F.split(F.coalesce(text, F.lit("")), CONTACT)
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(CONTACT), F.lit(0))
-    sizes = F.transform(found, lambda contact, i: F.struct(
-        F.length(F.get(parts, i)).alias("gap"), F.length(contact).alias("size")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(EDITS).alias("edits"))
-    return F.aggregate(
-        sizes, start,
-        lambda done, next_: F.struct(
-            (done["at"] + next_["gap"] + next_["size"]).alias("at"),
-            F.concat(done["edits"], F.array(F.struct(
-                (done["at"] + next_["gap"]).alias("start"),
-                (done["at"] + next_["gap"] + next_["size"]).alias("end"),
-                F.lit(placeholder).alias("replacement")))).alias("edits")),
-        lambda done: done["edits"])
+    contact = re.compile(CONTACT, re.ASCII)
+
+    @F.pandas_udf(EDITS)
+    def find(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda whole: [
+            {"start": found.start(), "end": found.end(), "replacement": placeholder}
+            for found in contact.finditer(whole or "")])
+
+    return find(text)

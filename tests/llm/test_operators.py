@@ -347,6 +347,39 @@ def test_edited_counts_equal_a_full_count(spark, odd, empty):
     assert token_counts.count_tokens(empty, file).count() == 0
 
 
+def test_random_edits_applied_twice_equal_a_full_count(spark):
+    file, rng = tokenizer_file("byte_bpe_50k.json"), random.Random(12)
+    tokenizer = Tokenizer.from_file(file)
+    inserted = ["", " ", "\n", "  two words ", "é", "x", "a longer text of several new words", None]
+
+    def edits(length):
+        places = sorted(rng.sample(range(length + 1), 2 * rng.randint(1, min(12, length // 2))))
+        return [(a, b, rng.choice(inserted)) for a, b in zip(places[::2], places[1::2], strict=True)]
+
+    def changed(text, changes):
+        for start, end, new in reversed(changes):
+            text = text[:start] + (new or "") + text[end:]
+        return text
+
+    rows = []
+    for i in range(150):
+        text = "".join(w + rng.choice([" ", "  ", "\n\n", " \n"])
+                       for w in prose(i, rng.choice([3, 100, 900])))
+        first = edits(len(text))
+        middle = changed(text, first)
+        second = edits(len(middle)) if len(middle) > 1 else []
+        rows.append((i, text, first, second, changed(middle, second)))
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, first {token_counts.EDITS}, "
+                                       f"second {token_counts.EDITS}, wanted string")
+    found = token_counts.count_tokens(docs, file)
+    for step in ("first", "second"):
+        found = found.join(docs.select("doc_id", step), "doc_id")
+        found = token_counts.recount_edited(found, F.col(step), file)
+    for row in found.collect():
+        assert row.text == rows[row.doc_id][4]
+        assert row.tokens[1] == len(tokenizer.encode(row.text, add_special_tokens=False).ids)
+
+
 def test_batches_are_cut_by_bytes():
     from reelhouse.llm.textbatch import slices
     batch = pa.RecordBatch.from_pydict({"text": ["a" * 10, None, "b" * 50, "c", "d"]})
