@@ -207,12 +207,13 @@ def near_texts(documents: DataFrame, percent: int = 85) -> DataFrame:
         return gather(signed).mapInArrow(candidates, "src long, dst long")
 
     def compare_texts(cells: DataFrame) -> DataFrame:
-        whole = cells.join(texts.select(F.col("doc_id").alias("node"), "text"), "node")
-        return gather(whole).mapInArrow(confirmed, "src long, dst long")
+        return gather(cells.join(clustered, "node")).mapInArrow(confirmed, "src long, dst long")
 
     bands = firsts.select(F.explode("bands").alias("group"), F.col("class_id").alias("node"),
                           F.lit(1).alias("weight"))
     clusters = connect(bands, compare_signatures, BUCKET_ROWS)
+    clustered = stored(texts.withColumnRenamed("doc_id", "node")
+                       .join(clusters.select("node"), "node", "left_semi"), "clustered-texts")
     weights = firsts.select(F.col("class_id").alias("node"), "weight")
     members = clusters.withColumnRenamed("component", "group").join(weights, "node")
     components = connect(members, compare_texts, CLUSTER_ROWS).withColumnRenamed("node", "class_id")
