@@ -87,7 +87,7 @@ def count_tokens_after_redaction(spark: SparkSession, root: str,
     """
     file = _tokenizer(tokenizers, "byte_bpe_50k.json")
     counted = token_counts.count_tokens(_table(spark, root, "documents"), file)
-    edited = token_counts.recount_edited(counted, token_counts.contact_edits(F.col("text")), file)
+    edited = token_counts.recount_edited(counted, token_counts.contact_edits, file)
     return edited.select("doc_id", F.col("tokens_before").alias("n_tokens"), "n_edits",
                          F.get("tokens", F.lit(1)).alias("edited_tokens"), "encoded_letters")
 

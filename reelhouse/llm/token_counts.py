@@ -15,7 +15,6 @@ import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -159,17 +158,20 @@ def count_tokens(documents: DataFrame, tokenizer_file: str) -> DataFrame:
         build, "doc_id long, text string, letters array<long>, tokens array<long>")
 
 
-def recount_edited(counted: DataFrame, edits: Column, tokenizer_file: str) -> DataFrame:
+def recount_edited(counted: DataFrame, edits: Column | Callable[[str], list[dict]],
+                   tokenizer_file: str) -> DataFrame:
     """Applies ``edits`` to the rows of ``count_tokens`` and brings their counts up to date.
 
     ``edits`` is an array of (start, end, replacement), in characters of the old text, that do not
-    overlap; positions past the end count as the end. Rows without edits keep their trees. Returns
+    overlap, or a function that finds them in a text; positions past the end count as the end. Rows without edits keep their trees. Returns
     the columns of ``counted`` for the new texts, with tokens_before (the count of the old text),
     n_edits and encoded_letters, the characters that had to be encoded.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = counted.sparkSession.sparkContext.broadcast(file.read())
 
+    find = None if isinstance(edits, Column) else edits
+
     def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         single_threaded()
         encoder = byte_level_encoder(definition.value)
@@ -179,10 +181,12 @@ def recount_edited(counted: DataFrame, edits: Column, tokenizer_file: str) -> Da
 
         for batch in (part for whole in batches for part in slices(whole)):
             before = pc.list_element(batch.column("tokens"), 1)
-            n_edits = pc.list_value_length(batch.column("edits"))
             texts, encoded = batch.column("text"), np.zeros(batch.num_rows, np.int64)
+            changes = [find(text or "") for text in texts.to_pylist()] if find \
+                else batch.column("edits").to_pylist()
+            n_edits = np.fromiter(map(len, changes), np.int32, len(changes))
             trees = [batch.column("letters"), batch.column("tokens")]
-            edited = np.flatnonzero(n_edits.to_numpy())
+            edited = np.flatnonzero(n_edits)
             if len(edited):
                 texts = texts.to_pylist()
                 trees = [list(np.split(tree.flatten().to_numpy(), np.cumsum(
@@ -190,30 +194,25 @@ def recount_edited(counted: DataFrame, edits: Column, tokenizer_file: str) -> Da
                 for row in edited:
                     letters, tokens = (tree[row].copy() for tree in trees)
                     texts[row], encoded[row] = _apply(count_units, texts[row] or "", letters,
-                                                      tokens, batch.column("edits")[row].as_py())
+                                                      tokens, changes[row])
                     trees[0][row], trees[1][row] = letters, tokens
                 texts = pa.array(texts, pa.string())
                 trees = [pa.array(tree, pa.list_(pa.int64())) for tree in trees]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), texts, *trees, before, n_edits, pa.array(encoded)],
+                [batch.column("doc_id"), texts, *trees, before, pa.array(n_edits), pa.array(encoded)],
                 names=["doc_id", "text", "letters", "tokens", "tokens_before", "n_edits",
                        "encoded_letters"])
 
-    known = F.coalesce(edits.cast(EDITS), F.array().cast(EDITS))
-    rows = counted.select("doc_id", "text", "letters", "tokens", known.alias("edits"))
+    rows = counted.select("doc_id", "text", "letters", "tokens")
+    if not find:
+        known = F.coalesce(edits.cast(EDITS), F.array().cast(EDITS))
+        rows = counted.select(*rows.columns, known.alias("edits"))
     schema = ("doc_id long, text string, letters array<long>, tokens array<long>, "
               "tokens_before long, n_edits int, encoded_letters long")
     return rows.mapInArrow(update, schema)
 
 
-def contact_edits(text: Column, placeholder: str = "[contact]") -> Column:
+def contact_edits(text: str) -> list[dict]:
     """The edits that replace e-mail addresses and international phone numbers in ``text``."""
-    contact = re.compile(CONTACT, re.ASCII)
-
-    @F.pandas_udf(EDITS)
-    def find(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda whole: [
-            {"start": found.start(), "end": found.end(), "replacement": placeholder}
-            for found in contact.finditer(whole or "")])
-
-    return find(text)
+    return [{"start": found.start(), "end": found.end(), "replacement": "[contact]"}
+            for found in re.finditer(CONTACT, text, re.ASCII)]

@@ -336,7 +336,7 @@ def test_edited_counts_equal_a_full_count(spark, odd, empty):
     counted = token_counts.count_tokens(docs, file)
     inserts = F.array(*[F.struct(F.lit(a), F.lit(b), F.lit(t))
                         for a, b, t in ((0, 1, ""), (3, 3, "new \n text"), (2500, 2510, " "))])
-    for edits in (inserts, token_counts.contact_edits(F.col("text")), F.lit(None)):
+    for edits in (inserts, token_counts.contact_edits, F.lit(None)):
         for row in token_counts.recount_edited(counted, edits, file).collect():
             text = row.text or ""
             assert row.tokens[1] == len(tokenizer.encode(text, add_special_tokens=False).ids)
