@@ -218,7 +218,6 @@ def test_large_groups_of_near_texts_lose_no_link(spark, monkeypatch, limits):
     neighbours, and texts that look near but are not."""
     monkeypatch.setattr(minhash_dedup, "BUCKET_ROWS", limits[0] * 5)
     monkeypatch.setattr(minhash_dedup, "CLUSTER_ROWS", limits[1])
-    monkeypatch.setattr(minhash_dedup, "ROW_BYTES", 700)
     base, chain, rng = prose(7, 150), prose(8, 260), random.Random(9)
     rows = []
     for i in range(60):
