@@ -1,10 +1,9 @@
 """Approximate dashboards, repeatable sampling and per-patron behaviour (recency, frequency,
 spend).
 
-The approximate aggregates are mergeable sketches (HyperLogLog++ for distinct counts, Greenwald-
+The approximate aggregates are mergeable sketches (HyperLogLog for distinct counts, Greenwald-
 Khanna summaries for quantiles): each task builds a partial sketch and only sketches are shuffled,
-so a store or month holding a third of all rentals costs no more than any other. Small groups,
-where a sketch's collisions would show and an exact count is cheap, are counted exactly. Sampling decides
+so a store or month holding a third of all rentals costs no more than any other. Sampling decides
 per rental from a seeded hash of its id, so the sample does not depend on partitioning.
 """
 

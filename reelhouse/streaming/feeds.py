@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_key
 from ..operators import changes as Ch
+from ..session import stored
 from ..sources.landing import read_source
 from ..sources.schemas import SOURCE_SCHEMAS
-from .sinks import SummedTable, VersionedTable
+from .sinks import PartedTable, SummedTable
 
 
 def read_feed(spark: SparkSession, folder: str, name: str,
@@ -50,26 +51,41 @@ class StreamRun:
         query.awaitTermination()
 
 
-def _paid_rentals_lookup(spark: SparkSession, lookup_root: str) -> DataFrame:
+def _rental_stores(spark: SparkSession, lookup_root: str) -> DataFrame:
+    """The store of each rental's copy, written once for all batches, in order of rental_id, so that
+    a batch reads only the range of rentals it pays for."""
     src = read_source(spark, lookup_root)
-    return (src.rental.select("rental_id", "inventory_id")
-            .join(src.inventory.select("inventory_id", "store_id"), "inventory_id")
-            .select("rental_id", "store_id"))
+    stores = (src.rental.select("rental_id", "inventory_id")
+              .join(src.inventory.select("inventory_id", "store_id"), "inventory_id")
+              .select("rental_id", "store_id"))
+    return stored(stores.repartitionByRange("rental_id").sortWithinPartitions("rental_id"),
+                  "rental-stores")
 
 
 def store_daily_revenue(spark: SparkSession, feed_folder: str, lookup_root: str,
                         run: StreamRun, files_per_batch: int | None = None) -> DataFrame:
-    """Payments streamed into daily revenue per store of the rented copy."""
+    """Payments streamed into daily revenue per store of the rented copy. Rentals are those known
+    when the job starts."""
     table = SummedTable(f"{run.out}/store_daily_revenue", ["day", "store_id"],
-                        ["revenue", "payments"], partition="day")
+                        ["revenue", "payments"], partition=month_key("day"))
+    stores = _rental_stores(spark, lookup_root)
     payments = (read_feed(spark, feed_folder, "payment", files_per_batch)
                 .dropDuplicates(["payment_id"])
                 .filter(F.col("rental_id").isNotNull())
-                .join(_paid_rentals_lookup(spark, lookup_root), "rental_id")
-                .select(F.to_date("payment_date").alias("day"), "store_id",
+                .select("rental_id", F.to_date("payment_date").alias("day"),
                         F.col("amount").cast("decimal(15,2)").alias("revenue"),
                         F.lit(1).cast("long").alias("payments")))
-    run.run(payments, lambda df, batch_id: table.apply(df, batch_id), "payments")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            first, last = batch.agg(F.min("rental_id"), F.max("rental_id")).first()
+            paid = stores.filter(F.col("rental_id").between(F.lit(first), F.lit(last)))
+            table.apply(batch.join(paid, "rental_id").drop("rental_id"), batch_id)
+        finally:
+            batch.unpersist()
+
+    run.run(payments, handle, "payments")
     return _read_or_empty(spark, table, "day date, store_id long, revenue decimal(15,2), "
                                         "payments long")
 
@@ -136,14 +152,15 @@ def rental_dedup(spark: SparkSession, feed_folder: str, run: StreamRun,
 def sync_film_text(spark: SparkSession, feed_folder: str, film_root: str, run: StreamRun,
                    files_per_batch: int | None = None) -> DataFrame:
     """Keep the film search copy in step with the change feed: each micro-batch's events apply
-    in seq order to the previous version, which is written as a new version per batch."""
-    film_text = VersionedTable(
-        f"{run.out}/film_text",
+    in seq order to the films they name, and only the parts of the copy with such films are
+    written again."""
+    film_text = PartedTable(
+        f"{run.out}/film_text", "film_id", Ch.FILM_TEXT_SCHEMA,
         start=lambda s: Ch.film_text_from_film(read_source(s, film_root).film))
     events = read_feed(spark, feed_folder, "film_change", files_per_batch).dropDuplicates(["seq"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        film_text.apply(batch, batch_id, lambda before, rows: Ch.apply_film_changes(before, rows))
+        film_text.apply(batch, ["old_film_id", "new_film_id"], batch_id, Ch.apply_film_changes)
 
     run.run(events, handle, "film_change")
     return film_text.latest(spark)

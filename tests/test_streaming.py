@@ -5,10 +5,11 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from reelhouse import plain_sql
 from reelhouse.streaming import feeds
-from reelhouse.streaming.sinks import SummedTable
+from reelhouse.streaming.sinks import PartedTable, SummedTable
 
 from .compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from .test_changes import replay
@@ -94,20 +95,36 @@ def test_film_text_sync_survives_a_restart(spark, sf001, tmp_path):
     assert sorted(tuple(r) for r in got.collect()) == replay(rows, events, ("I", "U", "D"))
 
 
-def test_versions_skip_unfinished_writes_and_keep_an_emptied_table(spark, tmp_path):
-    from reelhouse.streaming.sinks import VersionedTable
+def test_parts_skip_unfinished_writes_and_keep_an_emptied_table(spark, tmp_path):
     start = spark.createDataFrame([(1,)], "k long")
-    table = VersionedTable(str(tmp_path / "t"), lambda _: start)
-    # Made-up leftover of a write that never finished: rows without a marker of completion.
-    start.write.parquet(str(tmp_path / "t/versions/batch=0"))
-    (tmp_path / "t/versions/batch=0/_SUCCESS").unlink()
+    table = PartedTable(str(tmp_path / "t"), "k", "k long", lambda _: start)
+    # Made-up leftover of a batch that never finished: rows without a list of parts.
+    start.write.parquet(str(tmp_path / "t/data/batch=0/_part=3"))
     assert [r.k for r in table.latest(spark).collect()] == [1]
-    table.apply(start, 0, lambda old, new: old.unionByName(new))
+    table.apply(start, ["k"], 0, lambda old, new: old.unionByName(new))
     assert table.latest(spark).count() == 2
-    table.apply(start, 1, lambda old, new: old.join(new, "k", "left_anti"))
+    table.apply(start, ["k"], 1, lambda old, new: old.join(new, "k", "left_anti"))
     assert table.latest(spark).count() == 0
 
 
+def test_a_batch_writes_only_the_parts_it_touches_and_only_once(spark, tmp_path):
+    start = spark.range(1000).select(F.col("id").alias("k"), F.lit("old").alias("v"))
+    start = start.unionByName(spark.createDataFrame([(None, "old")], "k long, v string"))
+    table = PartedTable(str(tmp_path / "t"), "k", "k long, v string", lambda _: start, parts=16)
+
+    def replace(old, new):
+        return old.join(new, "k", "left_anti").unionByName(new)
+
+    for batch_id, key in enumerate((5, 5, 2000)):
+        rows = spark.createDataFrame([(key, f"new {batch_id}")], "k long, v string")
+        table.apply(rows, ["k"], batch_id, replace)
+        table.apply(rows, ["k"], batch_id, lambda old, new: old.limit(0))  # a replay
+        assert len(list((tmp_path / f"t/data/batch={batch_id}").glob("_part=*"))) == 1
+    found = table.latest(spark).collect()
+    assert len(found) == 1002
+    assert {(r.k, r.v) for r in found if r.v != "old"} == {(5, "new 1"), (2000, "new 2")}
+
+
 def test_feed_can_be_a_folder_of_part_files(spark, sf0001, tmp_path):
     payments = spark.read.parquet(f"{sf0001}/payment.parquet")
     payments.repartition(3).write.parquet(str(tmp_path / "feed/payment.parquet"))
