@@ -42,17 +42,25 @@ def fact_rental(rental: DataFrame, inventory: DataFrame, dim_customer: DataFrame
 
 
 def fact_payment(payment: DataFrame, dim_customer: DataFrame, fact_rental: DataFrame) -> DataFrame:
-    """One row per payment by a known customer; ``rental_key`` is NULL unless its rental is a fact.
+    """One row per payment by a known customer; ``rental_key`` is NULL unless its rental is a fact."""
+    has = F.col("rental_id").isNotNull()
+    return fact_payment_of_parts(payment.filter(has), payment.filter(~has), dim_customer,
+                                 fact_rental)
+
+
+def fact_payment_of_parts(linked: DataFrame, unlinked: DataFrame, dim_customer: DataFrame,
+                          fact_rental: DataFrame) -> DataFrame:
+    """:func:`fact_payment` from the payments that name a rental and those that do not.
 
     Payments without a rental bypass the rental lookup instead of piling up on one NULL-key
-    shuffle partition.
+    shuffle partition. The lookup comes first, as the payments may lie together by rental already.
     """
     customers = dim_customer.select("customer_id", "customer_key")
-    paid = (payment.select("payment_id", "customer_id", "rental_id", "amount", "payment_date")
-            .join(customers, "customer_id"))
+    given = ["payment_id", "customer_id", "rental_id", "amount", "payment_date"]
     rentals = fact_rental.select("rental_id", "rental_key")
-    linked = paid.filter(F.col("rental_id").isNotNull()).join(rentals, "rental_id", "left")
-    unlinked = (paid.filter(F.col("rental_id").isNull())
+    linked = (linked.select(*given).join(rentals, "rental_id", "left")
+              .join(customers, "customer_id"))
+    unlinked = (unlinked.select(*given).join(customers, "customer_id")
                 .withColumn("rental_key", F.lit(None).cast("long")))
     cols = [F.col("payment_id").alias("payment_key"), "payment_id",
             day_key("payment_date").alias("payment_date_id"), "customer_key", "rental_key",

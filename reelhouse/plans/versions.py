@@ -168,9 +168,10 @@ def update_warehouse(spark: SparkSession, source_root: str, target_root: str) ->
     renew("dim_film", D.dim_film(src.film, src.film_category))
     renew("dim_actor", D.dim_actor(src.actor))
     renew("dim_store", D.dim_store(src.store, src.address, src.staff))
-    renew("fact_rental", Fa.fact_rental(src.rental, src.inventory, now["dim_customer"],
-                                        now["dim_film"], now["dim_store"]))
-    renew("fact_payment", Fa.fact_payment(src.payment, now["dim_customer"], now["fact_rental"]))
+    renew("fact_rental", Fa.fact_rental(src.split_by("rental", "inventory_id")[0], src.inventory,
+                                        now["dim_customer"], now["dim_film"], now["dim_store"]))
+    renew("fact_payment", Fa.fact_payment_of_parts(
+        *src.split_by("payment", "rental_id"), now["dim_customer"], now["fact_rental"]))
     renew("fact_film_actor", Fa.fact_film_actor(src.film_actor, now["dim_film"],
                                                 now["dim_actor"]))
 
