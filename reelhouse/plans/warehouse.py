@@ -59,11 +59,12 @@ def write_star(spark: SparkSession, src: Source, target_root: str) -> DataFrame:
     }
     for name in DIMENSIONS:
         land(name, dims[name])
-    fact_rental = land("fact_rental", Fa.fact_rental(src.rental, src.inventory,
-                                                     written["dim_customer"], written["dim_film"],
-                                                     written["dim_store"]), "rental_date_id")
-    fact_payment = land("fact_payment", Fa.fact_payment(src.payment, written["dim_customer"],
-                                                        fact_rental), "payment_date_id")
+    fact_rental = land("fact_rental", Fa.fact_rental(
+        src.split_by("rental", "inventory_id")[0], src.inventory, written["dim_customer"],
+        written["dim_film"], written["dim_store"]), "rental_date_id")
+    fact_payment = land("fact_payment", Fa.fact_payment_of_parts(
+        *src.split_by("payment", "rental_id"), written["dim_customer"], fact_rental),
+        "payment_date_id")
     land("fact_film_actor", Fa.fact_film_actor(src.film_actor, written["dim_film"],
                                                written["dim_actor"]))
     land("agg_rental_by_film_store_month",
