@@ -13,12 +13,11 @@ from . import tables as T
 def audit_source_integrity(spark: SparkSession, root: str, target_root: str) -> DataFrame:
     """Run the three audits, write ``unique``, ``references``, ``domains`` and ``summary`` and
     return the summary (one row per table and kind of check)."""
-    stored = read_source(spark, root, dedupe=False)
-    clean = read_source(spark, root)
+    stored = read_source(spark, root, dedupe=False).tables
     findings = {
-        "unique": I.check_unique(stored.tables),
-        "references": I.check_references(clean.tables),
-        "domains": I.check_domains(clean.tables),
+        "unique": I.check_unique(stored),
+        "references": I.check_references(stored),
+        "domains": I.check_domains(stored),
     }
     version = T.new_version()
     base = f"{target_root}/{version}"
