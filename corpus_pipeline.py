@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +42,11 @@ def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
         files = []
     if not 0 < len(files) <= MOST_FILES:
         return stored(docs.withColumn(number, F.monotonically_increasing_id()), "numbered"), number
-    first = docs.sparkSession.createDataFrame(
-        [(path, k << ROW_BITS) for k, (path,) in enumerate(sorted(files))],
-        f"{number}file string, {number} long")
+    # As an Arrow table: a list of rows would start further Python workers on every executor, which
+    # keep their memory.
+    first = docs.sparkSession.createDataFrame(pa.table({
+        f"{number}file": pa.array(sorted(path for path, in files), pa.string()),
+        number: pa.array([k << ROW_BITS for k in range(len(files))], pa.int64())}))
     rows = place.join(F.broadcast(first), f"{number}file")
     return rows.select(*docs.columns, (F.col(number) + F.col(f"{number}index")).alias(number)), number
 
